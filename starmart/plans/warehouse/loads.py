@@ -106,9 +106,19 @@ def fact_without_key(spark: SparkSession, source_dir: str) -> tuple[DataFrame, D
     return F_.fact_rows(src, dims), dims
 
 
-def case_fact_rows(spark: SparkSession, source_dir: str, case: str | None = "JA000000") -> DataFrame:
-    """All finished fact rows of one case number, matched exactly."""
+FIRST_CASE = object()  # stands for the smallest case number of the feed
+
+
+def case_fact_rows(spark: SparkSession, source_dir: str, case=FIRST_CASE) -> DataFrame:
+    """All finished fact rows of one case number, matched exactly.
+
+    ``case`` is the case number text; by default the feed's smallest case
+    number is inspected.  A NULL (``None``) case returns no rows.
+    """
     fact, _ = incident_fact(spark, source_dir)
+    if case is FIRST_CASE:
+        first = load_sources(spark, source_dir).crimes.agg(F.min("case_number")).first()[0]
+        case = first
     return filter_case(fact, case)
 
 

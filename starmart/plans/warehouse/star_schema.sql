@@ -17,6 +17,16 @@ parsed_arrests AS (
               THEN try_strptime(arrested_text, '%m/%d/%Y %I:%M:%S %p') END AS arrested_at
   FROM arrests
 ),
+current_crimes AS (
+  SELECT * EXCLUDE (_updated, _rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY crime_id
+                                 ORDER BY _updated IS NOT NULL DESC, _updated DESC, ingested_at DESC, updated_text DESC) AS _rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_text, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]')
+                              AND CAST(substr(updated_text, 12, 2) AS INTEGER) BETWEEN 1 AND 12
+                         THEN try_strptime(updated_text, '%m/%d/%Y %I:%M:%S %p') END AS _updated
+          FROM crimes)
+  ) WHERE _rn = 1
+),
 calendar_days AS (
   SELECT CAST(generate_series AS DATE) AS d
   FROM generate_series(TIMESTAMP '1991-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY)

@@ -54,3 +54,24 @@ def dense_key(df: DataFrame, name: str, order_by: Sequence, partitions: int | No
 def unique_key(df: DataFrame, name: str) -> DataFrame:
     """Append a unique 64-bit id per row with no shuffle; ids have gaps."""
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def extend_dense_key(stored: DataFrame, candidates: DataFrame, name: str, order_by: Sequence[str]) -> DataFrame:
+    """Members of ``candidates`` missing from ``stored``, keyed after its largest key.
+
+    Membership compares every attribute with NULL-safe equality, so tuples
+    with NULL attributes are recognised too.  New members are numbered
+    max+1, max+2, ... in ``order_by`` order; existing keys never change.
+    Returns only the new members (to append to the stored dimension).
+    """
+    attrs = [c for c in stored.columns if c != name]
+    present = stored.select(*[F.col(c).alias(f"_s_{c}") for c in attrs])
+    cond = None
+    for c in attrs:
+        e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        cond = e if cond is None else cond & e
+    new = candidates.select(*attrs).distinct().join(present, cond, "left_anti")
+    base = stored.agg(F.coalesce(F.max(name), F.lit(-1)).alias("_base"))
+    offset = base.first()["_base"] + 1
+    keyed = dense_key(new, "_rank", order_by)
+    return keyed.select(*attrs, (F.lit(offset) + F.col("_rank")).cast("bigint").alias(name))

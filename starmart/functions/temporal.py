@@ -27,18 +27,37 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The parser as one SQL expression over column {c}: after the strict shape
+# check every field sits at a fixed position, so plain substrings suffice.
+_STRICT_12H_SQL = (
+    "CASE WHEN {c} RLIKE '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]$' "
+    "AND try_cast(substr({c}, 12, 2) AS INT) BETWEEN 1 AND 12 "
+    "THEN try_make_timestamp_ntz(try_cast(substr({c}, 7, 4) AS INT), try_cast(substr({c}, 1, 2) AS INT), "
+    "try_cast(substr({c}, 4, 2) AS INT), "
+    "try_cast(substr({c}, 12, 2) AS INT) % 12 + CASE WHEN upper(substr({c}, 21, 2)) = 'PM' THEN 12 ELSE 0 END, "
+    "try_cast(substr({c}, 15, 2) AS INT), try_cast(substr({c}, 18, 2) AS INT)) END"
+)
+
+
 def parse_timestamp(c, fmt: str = DEFAULT_TIME_FORMAT) -> Column:
     """Parse text into a wall-clock ``timestamp_ntz``; NULL when it does not fit.
 
-    For the feed format the fields are cut out with a regular expression and
-    assembled with ``try_make_timestamp_ntz``: no time zone takes part, the
-    hour must be 01-12 ('12 AM' is hour 0, '12 PM' hour 12), and impossible
-    dates such as 02/30 give NULL instead of an error.  Other patterns fall
-    back to ``try_to_timestamp`` read as local wall-clock time.
+    For the feed format the text must match the pattern exactly (two-digit
+    fields, hour 01-12, AM or PM); the fields are assembled with
+    ``try_make_timestamp_ntz``, so no time zone takes part ('12 AM' is hour
+    0, '12 PM' hour 12) and impossible dates such as 02/30 give NULL instead
+    of an error.  Other patterns fall back to ``try_to_timestamp`` read as
+    local wall-clock time.
     """
-    c = _col(c)
     if fmt != DEFAULT_TIME_FORMAT:
-        return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    if isinstance(c, str):
+        return F.expr(_STRICT_12H_SQL.format(c=f"`{c}`"))
+    return _parse_column(c)
+
+
+def _parse_column(c: Column) -> Column:
+    """``parse_timestamp`` for an arbitrary column expression."""
 
     def part(i):
         return F.regexp_extract(c, _STRICT_12H, i).try_cast("int")

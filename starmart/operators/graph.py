@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.storage import checkpoint_root
+from starmart.sources.storage import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -43,15 +43,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ``nodes`` has a column ``id``; ``edges`` has columns ``src`` and ``dst``
     (undirected, ids of the same comparable type).  Returns (id, component).
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     current = edges.select(
         F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
-    ).where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
+    ).where(F.col("u") != F.col("v")).distinct()
+    current = materialize(current, "components")
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-        ).distinct().checkpoint(eager=True)
+        ).distinct()
+        nxt = materialize(nxt, "components")
         before = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         changed = nxt.exceptAll(before).limit(1).count() + before.exceptAll(nxt).limit(1).count()
         current = nxt

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import distance, grid_cell
 from starmart.operators.joins import broadcast_if_small
-from starmart.sources.storage import checkpoint_root
+from starmart.sources.storage import materialize
 
 _OFFSETS = F.array(*[F.lit(i) for i in (-1, 0, 1)])
 
@@ -70,8 +70,6 @@ def nearest_site(
 
     Returns the point columns plus ``nearest`` = struct(distance, *site_fields).
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
     ext = points.agg(F.min(px), F.max(px), F.min(py), F.max(py)).first()
     sext = sites.agg(F.min(sx), F.max(sx), F.min(sy), F.max(sy)).first()
     if ext[0] is None or sext[0] is None:
@@ -89,7 +87,7 @@ def nearest_site(
             .agg(F.collect_list("s").alias("_cands"))
         )
         located = with_cell(remaining, px, py, size)
-        joined = located.join(broadcast_if_small(per_cell, 200_000), ["cx", "cy"], "left").drop("cx", "cy")
+        joined = located.join(broadcast_if_small(per_cell), ["cx", "cy"], "left").drop("cx", "cy")
         scored = F.transform(
             F.coalesce(F.col("_cands"), F.array()),
             lambda s: F.struct(
@@ -103,7 +101,7 @@ def nearest_site(
             results.append(best)
             break
         results.append(best.where(exact))
-        remaining = best.where(~exact | F.col("nearest").isNull()).drop("nearest").checkpoint(eager=True)
+        remaining = materialize(best.where(~exact | F.col("nearest").isNull()).drop("nearest"), "nearest")
         if remaining.limit(1).count() == 0:
             break
         size *= 2.0

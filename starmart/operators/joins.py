@@ -7,20 +7,30 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every executor.  Above
-# it a lookup falls back to a shuffled sort-merge join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side (estimated bytes) shipped whole to every executor.  Above it a
+# lookup falls back to a shuffled sort-merge join.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (no job runs).
 
-    Meant for materialised dimensions, whose count is a cheap scan.  Larger
-    inputs are returned unmarked, so Spark plans a shuffled join and adaptive
-    execution may still broadcast them if their runtime size is small.
+    For materialised dimensions (parquet files written by this package) it is
+    bounded by the files' size; for generated ranges it is exact.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = stats.sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its size estimate is at most ``max_bytes``.
+
+    Larger inputs are returned unmarked, so Spark plans a shuffled join, and
+    adaptive execution may still switch to a broadcast if the runtime size of
+    the shuffled side turns out small.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def attach_by_case(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "case_number") -> DataFrame:

@@ -1,22 +1,26 @@
 """Surrogate keys.
 
 ``dense_key`` numbers rows 0..n-1 in one global order without funnelling the
-data through a single task: rows are range-partitioned on the order, sorted
-within partitions and checkpointed; each row's key is then the number of rows
-in earlier partitions plus its position in its own partition.  The checkpoint
-fixes partition contents, so a recomputed task yields the same keys.
+data through a single task: rows are range-partitioned on the order and
+sorted within partitions; each row records its partition and its position
+in it, and the rows are written once to the checkpoint folder.  A row's key
+is then the number of rows in earlier partitions plus its position.  Keys
+depend only on stored columns, so a recomputed task yields the same keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.storage import checkpoint_root
+from starmart.operators.joins import estimated_bytes
+from starmart.sources.storage import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
 def _ordering(order_by: Sequence) -> list[Column]:
@@ -26,28 +30,33 @@ def _ordering(order_by: Sequence) -> list[Column]:
 def dense_key(df: DataFrame, name: str, order_by: Sequence, partitions: int | None = None) -> DataFrame:
     """Append ``name``: 0..n-1 in ascending ``order_by`` order, NULLs first.
 
-    Equal sort values take consecutive keys in an arbitrary order.
+    Equal sort values take consecutive keys in an arbitrary order.  Only the
+    row count of each range partition (one number per partition) reaches the
+    driver.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     order = _ordering(order_by)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(1, partitions), *order).sortWithinPartitions(*order).checkpoint(eager=True)
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(cap, 1 + estimated_bytes(df) // _BYTES_PER_PARTITION)
     mid = F.monotonically_increasing_id()
-    positioned = ranged.select(
-        "*",
-        F.shiftright(mid, _ROW_BITS).alias("_part"),
-        mid.bitwiseAND((1 << _ROW_BITS) - 1).alias("_pos"),
+    ranged = (
+        df.repartitionByRange(max(1, partitions), *order)
+        .sortWithinPartitions(*order)
+        .select(
+            *[F.col(f"`{c}`") for c in df.columns],
+            F.spark_partition_id().alias("_part"),
+            mid.bitwiseAND((1 << _ROW_BITS) - 1).alias("_pos"),
+        )
     )
-    sizes = positioned.groupBy("_part").count()
-    offsets = sizes.select(
-        "_part",
-        (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_offset"),
-    )
-    return positioned.join(F.broadcast(offsets), "_part").select(
+    stored = materialize(ranged, "keys", name)
+    sizes = dict(stored.groupBy("_part").count().collect())
+    top = max(sizes) + 1 if sizes else 1
+    offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(top)))[:-1]
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
+    return stored.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name),
+        (offset + F.col("_pos")).cast("bigint").alias(name),
     )
 
 

@@ -36,7 +36,7 @@ def crimes_near_stations(spark: SparkSession, source_dir: str, radius: float = 1
     src = load_sources(spark, source_dir)
     points = _located_current(src.crimes).select("x", "y")
     stations = src.stations.select("district_text", "name", F.col("x").alias("sx"), F.col("y").alias("sy"))
-    near = pairs_within(points, broadcast_if_small(stations, 100_000), radius, "x", "y", "sx", "sy")
+    near = pairs_within(points, broadcast_if_small(stations), radius, "x", "y", "sx", "sy")
     counts = near.groupBy("district_text", "name").agg(F.count("*").alias("_n"))
     return src.stations.select("district_text", "name").join(counts, ["district_text", "name"], "left").select(
         "district_text", "name", F.coalesce("_n", F.lit(0).cast("bigint")).alias("crimes_within")

@@ -49,12 +49,12 @@ FACT_COLUMNS = ["case_number", *KEY_COLUMNS, "minutes_to_arrest", "arrest_count"
 
 def occurrence_keys(crimes: DataFrame) -> DataFrame:
     """(case_number, time_key, date_key) of every crime row."""
-    occurred = parse_timestamp("occurred_text")
-    hour, minute = time_parts(occurred)
-    return crimes.select(
+    parsed = crimes.select("case_number", parse_timestamp("occurred_text").alias("_occurred"))
+    hour, minute = time_parts("_occurred")
+    return parsed.select(
         "case_number",
         (hour * 60 + minute).cast("bigint").alias("time_key"),
-        date_to_key(occurred).alias("date_key"),
+        date_to_key("_occurred").alias("date_key"),
     )
 
 

@@ -55,3 +55,15 @@ def stage_complete(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+
+
+def materialize(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` as parquet under the checkpoint root and read it back.
+
+    One pass over the plan (an RDD checkpoint would compute it twice), and
+    the result's lineage starts at the stored files, so a lost executor
+    re-reads files instead of recomputing upstream stages.
+    """
+    path = scratch_path(df.sparkSession, "materialized", *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

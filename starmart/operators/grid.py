@@ -18,7 +18,9 @@ from starmart.functions import distance, grid_cell
 from starmart.operators.joins import broadcast_if_small
 from starmart.sources.storage import materialize
 
-_OFFSETS = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+
+def _offsets():
+    return F.array(*[F.lit(i) for i in (-1, 0, 1)])
 
 
 def with_cell(df: DataFrame, x: str, y: str, size: float, prefix: str = "") -> DataFrame:
@@ -28,8 +30,8 @@ def with_cell(df: DataFrame, x: str, y: str, size: float, prefix: str = "") -> D
 def around_cells(df: DataFrame, x: str, y: str, size: float) -> DataFrame:
     """Repeat each row into the 3 x 3 cells around its own (columns cx, cy)."""
     return (
-        df.withColumn("_dx", F.explode(_OFFSETS))
-        .withColumn("_dy", F.explode(_OFFSETS))
+        df.withColumn("_dx", F.explode(_offsets()))
+        .withColumn("_dy", F.explode(_offsets()))
         .withColumn("cx", grid_cell(x, size) + F.col("_dx"))
         .withColumn("cy", grid_cell(y, size) + F.col("_dy"))
         .drop("_dx", "_dy")

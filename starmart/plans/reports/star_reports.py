@@ -18,11 +18,12 @@ from starmart.plans.warehouse.loads import fact_without_key, incident_fact
 from starmart.sources import write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
 
-KNOWN_CASE = F.col("case_number").isNotNull()
+def _known_case():
+    return F.col("case_number").isNotNull()
 
 
 def _resolved(*keys: str):
-    cond = KNOWN_CASE
+    cond = _known_case()
     for k in keys:
         cond = cond & (F.col(k) != -1)
     return cond
@@ -218,7 +219,7 @@ def station_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_rows_per_case(spark: SparkSession, source_dir: str) -> DataFrame:
     """Histogram of fact rows per case, to watch row multiplication."""
     fact, _ = fact_without_key(spark, source_dir)
-    per_case = fact.where(KNOWN_CASE).groupBy("case_number").agg(F.count("*").alias("rows_per_case"))
+    per_case = fact.where(_known_case()).groupBy("case_number").agg(F.count("*").alias("rows_per_case"))
     return per_case.groupBy("rows_per_case").agg(F.count("*").alias("cases"))
 
 

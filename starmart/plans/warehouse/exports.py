@@ -27,7 +27,11 @@ def read_exports(spark: SparkSession, export_dir: str, keep: tuple[str, ...] = (
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two DataFrames hold the same multiset of rows (NULLs equal)."""
+    """Whether two DataFrames hold the same multiset of rows (NULLs equal).
+
+    Columns are matched by name.
+    """
+    b = b.select(*a.columns)
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 

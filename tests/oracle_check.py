@@ -22,24 +22,31 @@ def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
     return v
 
 
-def _key(row):
-    return tuple((v is None, str(type(v).__name__), v if v is not None else 0) for v in row)
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def assert_matches(df: DataFrame, sql: str, source_dir: str, columns: list[str] | None = None) -> None:
+    """Spark rows equal DuckDB rows as multisets (floats within 1e-9 relative)."""
     cols, expected = duckdb_rows(sql, source_dir)
     columns = columns or df.columns
     assert [c.lower() for c in cols] == [c.lower() for c in columns], (cols, columns)
@@ -47,4 +54,4 @@ def assert_matches(df: DataFrame, sql: str, source_dir: str, columns: list[str]
     want = normalized(expected)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} duckdb {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"first difference: spark {g} duckdb {w}"

@@ -15,7 +15,9 @@ Two plans produce it:
   before any other factor multiplies the rows; then the factor tables are
   joined on case.  All joins share the case-number partitioning, so only each
   new factor is shuffled, and no final DISTINCT is needed because a product of
-  distinct sets is distinct.
+  distinct sets is distinct.  A case with very many rows is salted: its rows
+  spread over several tasks and the other factors of that case are copied
+  to each, so one hot case does not pin the join to one task.
 """
 
 from __future__ import annotations
@@ -239,7 +241,41 @@ def staged_fact(src: Sources, dims: Dimensions, upto: str = "fact_victim_count")
 # The one-plan fact.
 
 
-def fact_rows(src: Sources, dims: Dimensions) -> DataFrame:
+# A case whose (time, date, delay) rows exceed this many is spread over
+# several tasks: its rows are salted and the other factors of that case are
+# copied once per salt value.
+ROWS_PER_TASK = 2_000_000
+MAX_SALT = 1024
+
+
+def salt_hot_cases(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """(case_number, _buckets) of cases with more than ``rows_per_task`` rows.
+
+    The count is a partial aggregate, so even a case holding a third of the
+    table reaches the reducers as one partial count per input partition.
+    """
+    counts = rows.groupBy("case_number").agg(F.count("*").alias("_n"))
+    buckets = F.least(F.lit(MAX_SALT), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int")
+    return counts.where(F.col("_n") > rows_per_task).select("case_number", buckets.alias("_buckets"))
+
+
+def _salted(left: DataFrame, hot: DataFrame, spread_on: list[str]) -> DataFrame:
+    """Give each row of a hot case a salt from its own values (0 elsewhere)."""
+    h = broadcast_if_small(hot.withColumnRenamed("case_number", "_hot_case"))
+    joined = left.join(h, left["case_number"] == h["_hot_case"], "left").drop("_hot_case")
+    salt = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*spread_on), F.col("_buckets")).cast("int"))
+    return joined.withColumn("_salt", salt).drop("_buckets")
+
+
+def _replicated(factor: DataFrame, hot: DataFrame) -> DataFrame:
+    """Copy each row of a hot case once per salt value (salt 0 elsewhere)."""
+    h = broadcast_if_small(hot.withColumnRenamed("case_number", "_hot_case"))
+    joined = factor.join(h, factor["case_number"] == h["_hot_case"], "left").drop("_hot_case")
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
+    return joined.withColumn("_salt", F.explode(salts)).drop("_buckets")
+
+
+def fact_rows(src: Sources, dims: Dimensions, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """All fact rows without the surrogate key (see the module docstring)."""
     crimes, arrests = src.crimes, src.arrests
     pairs = date_time_pairs(crimes)
@@ -267,14 +303,18 @@ def fact_rows(src: Sources, dims: Dimensions) -> DataFrame:
 
     arrests_f = counted(filled(case_arrest_profiles(crimes, arrests, dims.arrest), "arrest_key"), "arrest_key", "arrest_count")
     victims_f = counted(filled(case_victims(crimes, src.victims, dims.victim), "victim_key"), "victim_key", "victim_count")
-
-    known_rows = (
-        delays.join(filled(case_locations(crimes, dims.location), "location_key"), "case_number")
-        .join(arrests_f, "case_number")
-        .join(filled(case_stations(crimes, dims.station), "station_key"), "case_number")
-        .join(filled(case_offenses(crimes, dims.offense), "offense_key"), "case_number")
-        .join(victims_f, "case_number")
-    )
+    factors = [
+        filled(case_locations(crimes, dims.location), "location_key"),
+        arrests_f,
+        filled(case_stations(crimes, dims.station), "station_key"),
+        filled(case_offenses(crimes, dims.offense), "offense_key"),
+        victims_f,
+    ]
+
+    hot = salt_hot_cases(delays, rows_per_task)
+    known_rows = _salted(delays, hot, ["time_key", "date_key", "minutes_to_arrest"])
+    for factor in factors:
+        known_rows = known_rows.join(_replicated(factor, hot), ["case_number", "_salt"])
 
     minus_one = F.lit(-1).cast("bigint")
     unknown_rows = pairs.where(F.col("case_number").isNull()).select(

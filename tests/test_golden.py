@@ -154,3 +154,12 @@ def test_daylight_saving_elapsed_time(spark):
         minutes_between(parse_timestamp("a"), parse_timestamp("b"), tz="America/Chicago").alias("elapsed"),
     ).first()
     assert (row.wall, row.elapsed) == (120.0, 60.0)
+
+
+def test_salted_hot_cases_give_same_rows(golden):
+    from starmart.plans.warehouse.fact import fact_rows
+
+    src, dims = golden
+    plain = [tuple(r) for r in fact_rows(src, dims).collect()]
+    salted = [tuple(r) for r in fact_rows(src, dims, rows_per_task=1).collect()]
+    assert _ordered(salted) == _ordered(plain)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starmart.functions import crime_minute, date_to_key, minutes_between, parse_timestamp, time_parts
 from starmart.operators import dense_key, lookup_key, zero_if_unknown
 from starmart.operators.joins import broadcast_if_small
+from starmart.sources.storage import materialize
 from starmart.plans.warehouse.dimensions import (
     ARREST_ATTRS,
     LOCATION_ATTRS,
@@ -311,10 +312,18 @@ def fact_rows(src: Sources, dims: Dimensions, rows_per_task: int = ROWS_PER_TASK
         victims_f,
     ]
 
-    hot = salt_hot_cases(delays, rows_per_task)
-    known_rows = _salted(delays, hot, ["time_key", "date_key", "minutes_to_arrest"])
-    for factor in factors:
-        known_rows = known_rows.join(_replicated(factor, hot), ["case_number", "_salt"])
+    # Delays are the widest per-case factor: store them once, then find the
+    # hot cases on the stored rows (a short list, broadcast by file size).
+    delays = materialize(delays, "fact", "delays")
+    hot = materialize(salt_hot_cases(delays, rows_per_task), "fact", "hot_cases")
+    if hot.limit(1).count() == 0:
+        known_rows = delays
+        for factor in factors:
+            known_rows = known_rows.join(factor, "case_number")
+    else:
+        known_rows = _salted(delays, hot, ["time_key", "date_key", "minutes_to_arrest"])
+        for factor in factors:
+            known_rows = known_rows.join(_replicated(factor, hot), ["case_number", "_salt"])
 
     minus_one = F.lit(-1).cast("bigint")
     unknown_rows = pairs.where(F.col("case_number").isNull()).select(

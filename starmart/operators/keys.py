@@ -39,6 +39,11 @@ def dense_key(df: DataFrame, name: str, order_by: Sequence, partitions: int | No
     if partitions is None:
         cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = min(cap, 1 + estimated_bytes(df) // _BYTES_PER_PARTITION)
+    if partitions > 1:
+        # Range partitioning samples its input in a separate job first; store
+        # the input once so the sample and the shuffle read files instead of
+        # computing the upstream plan twice.
+        df = materialize(df, "keys", name, "input")
     mid = F.monotonically_increasing_id()
     ranged = (
         df.repartitionByRange(max(1, partitions), *order)

@@ -285,3 +285,32 @@ def incident_wide_view(spark: SparkSession, source_dir: str, database: str = DEF
     """The denormalised star for reporting tools, stored as a table."""
     fact, dims = incident_fact(spark, source_dir)
     return write_table(wide_incidents(fact, dims), "incident_wide_view", database)
+
+
+def arrest_delay_elapsed_time(spark: SparkSession, source_dir: str, tz: str = "America/Chicago") -> DataFrame:
+    """Minutes from crime to arrest on the wall clock and as elapsed real time.
+
+    Both ends are read as local times in ``tz`` for the elapsed figure: a time
+    skipped by the spring change counts one hour later, a repeated autumn time
+    takes its first occurrence.
+    """
+    from starmart.functions import crime_minute, minutes_between, parse_timestamp
+    from starmart.plans.warehouse.fact import date_time_pairs
+    from starmart.sources import load_sources
+
+    src = load_sources(spark, source_dir)
+    pairs = date_time_pairs(src.crimes).where(
+        F.col("case_number").isNotNull() & F.col("time_key").isNotNull() & F.col("date_key").isNotNull()
+    )
+    times = src.arrests.select("case_number", parse_timestamp("arrested_text").alias("arrested_at")).where(
+        F.col("arrested_at").isNotNull()
+    ).distinct()
+    crime = crime_minute("time_key", "date_key")
+    return pairs.join(times, "case_number").select(
+        "case_number",
+        "time_key",
+        "date_key",
+        "arrested_at",
+        minutes_between(crime, "arrested_at").alias("minutes_wall"),
+        minutes_between(crime, "arrested_at", tz=tz).alias("minutes_elapsed"),
+    )

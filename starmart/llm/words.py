@@ -143,3 +143,13 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def text_index(bounds: np.ndarray) -> np.ndarray:
     """For each item of ragged rows with these bounds, the number of its row."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def portions(offsets: np.ndarray, limit: int = 1 << 22) -> list[tuple[int, int]]:
+    """Ranges (first, end) of texts with at most `limit` bytes together, or a single longer text."""
+    found, first = [], 0
+    while first < len(offsets) - 1:
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        found.append((first, end))
+        first = end
+    return found

@@ -1,0 +1,20 @@
+"""Labelled documents to learn from."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.joins import broadcast_if_small
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """(doc_id, text, label) of the documents that have this label and for which `learn` holds.
+
+    Of equal texts one is enough to learn from, the one of smallest id; it has
+    the greatest label where several rows label it.
+    """
+    chosen = labels.where(learn & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(broadcast_if_small(chosen), "doc_id")
+    first = texts.groupBy(F.xxhash64("text").alias("hash"), F.length("text")).agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(broadcast_if_small(first.select("doc_id")), "doc_id", "left_semi")

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side (estimated bytes) shipped whole to every executor.  Above it a
-# lookup falls back to a shuffled sort-merge join.
-BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+# lookup falls back to a shuffled sort-merge join.  The estimate of a stored
+# table is the size of its compressed files, and the rows built from them in
+# memory can take ten times as much.
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:

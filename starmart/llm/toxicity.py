@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import read_table
-from starmart.llm.labelled import labelled_texts
+from starmart.llm.learning import Adam, labelled_texts, sampled, sigmoid
 from starmart.llm.tables import count_cells
 from starmart.llm.words import NOT_ALPHANUMERIC, Texts, Words, find_words, hash_words, portions, text_index, texts_of
 
@@ -53,7 +53,7 @@ class Machine(NamedTuple):
         sums = np.stack([np.bincount(text, x, texts) for x in v.T], axis=1)
         squares = np.bincount(text, (v**2).sum(axis=1), texts)
         logits = self.bias + np.bincount(text, self.weights[terms], texts) + 0.5 * ((sums**2).sum(axis=1) - squares)
-        return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+        return sigmoid(logits)
 
 
 def text_terms(column: pa.Array, number: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -103,14 +103,15 @@ def telling_terms(labelled: DataFrame) -> np.ndarray:
     return number
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, size: int, epochs: int = 12, rate: float = 0.05, decay: float = 1e-4) -> tuple[float, np.ndarray, np.ndarray]:
+def fit(
+    terms: list[np.ndarray], labels: np.ndarray, size: int, epochs: int = 12, rate: float = 0.05, decay: float = 1e-4
+) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and factors that make the labels likely, by Adam on small batches."""
     random = np.random.default_rng(0)
     values = [np.zeros(1), np.zeros(size), random.normal(0, 0.05, (size, FACTORS))]
-    means, squares = ([np.zeros_like(v) for v in values] for _ in range(2))
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     values[0][:] = np.log(share / (1 - share))
-    step = 0
+    adam = Adam(values, rate)
     for _ in range(epochs):
         order = random.permutation(len(labels))
         for at in range(0, len(order), 256):
@@ -121,17 +122,14 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, size: int, epochs: int = 12
             bias, weights, factors = values
             sums = x @ factors
             logits = bias + x @ weights + 0.5 * ((sums**2).sum(axis=1) - x @ (factors**2).sum(axis=1))
-            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[batch]) / len(batch)
-            slopes = [
-                error.sum(keepdims=True),
-                x.T @ error + decay * weights,
-                x.T @ (error[:, None] * sums) - factors * (x.T @ error)[:, None] + decay * factors,
-            ]
-            step += 1
-            for value, slope, mean, square in zip(values, slopes, means, squares):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope**2 - square)
-                value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            error = (sigmoid(logits) - labels[batch]) / len(batch)
+            adam.step(
+                [
+                    error.sum(keepdims=True),
+                    x.T @ error + decay * weights,
+                    x.T @ (error[:, None] * sums) - factors * (x.T @ error)[:, None] + decay * factors,
+                ]
+            )
     return float(values[0][0]), values[1], values[2]
 
 
@@ -150,8 +148,7 @@ def train(labelled: DataFrame) -> Machine:
                 lists = pa.ListArray.from_arrays(bounds, terms.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column(2)[first : first + size], lists], ["label", "terms"])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(SAMPLE_TEXTS)
-    rows = labelled.join(F.broadcast(sample), "doc_id", "left_semi").select("doc_id", "text", "label")
+    rows = sampled(labelled, SAMPLE_TEXTS).select("doc_id", "text", "label")
     table = rows.mapInArrow(select, "label int, terms array<int>").toPandas()
     labels = table["label"].to_numpy(float)
     return Machine(number, *fit([np.asarray(x, int) for x in table["terms"]], labels, max(1, int(number.max()) + 1)))

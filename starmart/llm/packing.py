@@ -30,7 +30,7 @@ from starmart.llm.documents import read_table
 from starmart.llm.tokens import encode_portions
 from starmart.llm.words import texts_of
 from starmart.operators.joins import broadcast_if_small
-from starmart.sources.storage import scratch_path
+from starmart.sources.storage import materialize, scratch_path
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -203,6 +203,7 @@ def pack(
     counts = pieces.groupBy("part", "length").count()
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    before = materialize(before, "ranks")  # stored, its size is known, and only a large one moves the ids
     lengths = dict(pieces.groupBy("length").count().collect())  # `capacity` numbers at most
     runs = places(plan(lengths, capacity))
     keys = (runs.length << 44) + runs.first_rank

@@ -25,7 +25,7 @@ CATEGORICAL = ["primary_type", "secondary_type", "location_type", "domestic", "d
 def arrest_features(crimes: DataFrame) -> DataFrame:
     """Current records with a parsable occurrence, their year and model inputs."""
     occurred = parse_timestamp("occurred_text")
-    rows = current_crimes(crimes).withColumn("_occ", occurred).where(F.col("_occ").isNotNull())
+    rows = current_crimes(crimes, "occurred_text", "arrested", *CATEGORICAL[:-2]).withColumn("_occ", occurred).where(F.col("_occ").isNotNull())
     return rows.select(
         "crime_id",
         F.year("_occ").alias("occurred_year"),

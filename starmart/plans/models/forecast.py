@@ -1,11 +1,10 @@
 """Weekly crime reports per district: forecasts for held-out weeks.
 
 Counts are of current records by ISO week (Monday start).  The forecast of a
-district for a future week is its recent level (mean of the last 8 weeks,
-empty weeks counting 0) scaled by the seasonal ratio observed in earlier
-years: reports in the same calendar weeks relative to the 8 weeks before
-them, pooled over districts and ten years so that it is stable.  Longer
-windows were tried and lose to the recent level when the trend moves.
+district for a future week is its level, a mean of all earlier weeks that fades
+with their age (empty weeks counting 0), scaled by the seasonal ratio observed
+in all earlier years: reports in the same calendar weeks relative to the 8
+weeks before them, pooled over districts so that it is stable.
 All steps are grouped aggregations.
 """
 
@@ -19,54 +18,50 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_timestamp
 from starmart.plans.records.current import current_crimes
 from starmart.sources import read_source
+from starmart.sources.storage import materialize
+
+#: Weight of a week against the week after it.
+FADING = 0.85
 
 
 def weekly_counts(crimes: DataFrame) -> DataFrame:
     """(district, week_start, reports) of current records; empty weeks absent."""
     occurred = parse_timestamp("occurred_text")
-    rows = current_crimes(crimes).where(occurred.isNotNull() & F.col("district").isNotNull())
+    rows = current_crimes(crimes, "occurred_text", "district").where(occurred.isNotNull() & F.col("district").isNotNull())
     return rows.groupBy("district", F.date_trunc("week", occurred).cast("date").alias("week_start")).agg(
         F.count("*").alias("reports")
     )
 
 
-def _window_mean(weekly: DataFrame, start: date, weeks: int, name: str) -> DataFrame:
-    end = start + timedelta(weeks=weeks)
-    inside = weekly.where((F.col("week_start") >= F.lit(start)) & (F.col("week_start") < F.lit(end)))
-    return inside.groupBy("district").agg((F.sum("reports") / F.lit(float(weeks))).alias(name))
-
-
-def seasonal_ratio(weekly: DataFrame, holdout_start: date, weeks: int, years: int = 10) -> float | None:
-    """Pooled ratio of the held-out calendar weeks to the 8 weeks before them."""
-    parts = []
-    for back in range(1, years + 1):
-        same = holdout_start - timedelta(weeks=52 * back)
-        parts.append((same, same - timedelta(weeks=8)))
-    cond_now = F.lit(False)
-    cond_before = F.lit(False)
-    for same, before in parts:
-        cond_now = cond_now | ((F.col("week_start") >= F.lit(same)) & (F.col("week_start") < F.lit(same + timedelta(weeks=weeks))))
-        cond_before = cond_before | ((F.col("week_start") >= F.lit(before)) & (F.col("week_start") < F.lit(same)))
-    sums = weekly.agg(
-        F.sum(F.when(cond_now, F.col("reports"))).alias("now"), F.sum(F.when(cond_before, F.col("reports"))).alias("before")
+def recent_level(weekly: DataFrame, until: date) -> DataFrame:
+    """Mean weekly reports per district before ``until``; each week back weighs ``FADING`` of the next."""
+    weeks_back = F.date_diff(F.lit(until), F.col("week_start")) / 7
+    # The weights of all weeks, empty ones included, sum to FADING / (1 - FADING).
+    level = F.sum(F.col("reports") * F.pow(F.lit(FADING), weeks_back)) * (1 - FADING) / FADING
+    return weekly.where(F.col("week_start") < F.lit(until)).groupBy("district").agg(level.alias("level"))
+
+
+def seasonal_ratio(weekly: DataFrame, until: date, weeks: int) -> float:
+    """Reports in the coming calendar weeks against those in the eight weeks before, over all earlier years."""
+    year_back = F.pmod(F.date_diff(F.lit(until), F.col("week_start")), F.lit(52 * 7))
+    coming = (year_back == 0) | (year_back > (52 - weeks) * 7)
+    earlier_years = F.date_diff(F.lit(until), F.col("week_start")) > (52 - weeks) * 7
+    before = (year_back > 0) & (year_back <= 8 * 7)
+    sums = weekly.where(earlier_years).agg(
+        F.sum(F.when(coming, F.col("reports"))).alias("coming"), F.sum(F.when(before, F.col("reports"))).alias("before")
     ).first()
-    if not sums["now"] or not sums["before"]:
-        return None
-    return (sums["now"] / weeks) / (sums["before"] / 8.0)
+    return (sums["coming"] / weeks) / (sums["before"] / 8) if sums["coming"] and sums["before"] else 1.0
 
 
 def forecast_weeks(crimes: DataFrame, holdout_start: date = date(2024, 11, 4), weeks: int = 8) -> DataFrame:
-    weekly = weekly_counts(crimes).cache()
+    """Forecast the weeks from ``holdout_start`` on: each district's recent level times the season's ratio."""
+    weekly = materialize(weekly_counts(crimes), "weekly-counts")
     training = weekly.where(F.col("week_start") < F.lit(holdout_start))
-    districts = training.select("district").distinct()
-    recent = _window_mean(training, holdout_start - timedelta(weeks=8), 8, "_m8")
-    ratio = seasonal_ratio(training, holdout_start, weeks)
-    ratio = 1.0 if ratio is None else max(0.5, min(1.5, ratio))
     targets = F.array(*[F.lit(holdout_start + timedelta(weeks=i)) for i in range(weeks)])
-    levels = districts.join(recent, "district", "left")
-    level = F.coalesce("_m8", F.lit(0.0))
-    forecast = F.greatest(F.lit(0.0), level * F.lit(ratio))
-    return levels.withColumn("week_start", F.explode(targets)).select("district", "week_start", forecast.alias("forecast"))
+    forecast = F.col("level") * F.lit(seasonal_ratio(training, holdout_start, weeks))
+    return recent_level(training, holdout_start).select(
+        "district", F.explode(targets).alias("week_start"), forecast.alias("forecast")
+    )
 
 
 def weekly_case_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

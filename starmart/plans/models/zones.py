@@ -18,7 +18,7 @@ def crime_zones(crimes: DataFrame, k: int = 25, seed: int = 7) -> DataFrame:
     data on the driver are the ``k`` centres.  Coordinates are in feet on
     both axes, so no scaling is needed.
     """
-    points = current_crimes(crimes).where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("crime_id", "x", "y")
+    points = current_crimes(crimes, "x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("crime_id", "x", "y")
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
         points.withColumns({"x": F.col("x").cast("double"), "y": F.col("y").cast("double")})
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_timestamp
 from starmart.operators import unique_key
 from starmart.operators.versions import latest_per_key, upsert_latest, validity_intervals
-from starmart.sources import read_source, scratch_path, write_table
+from starmart.sources import read_source, read_table, write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
 
 
@@ -25,9 +25,18 @@ def version_order(df: DataFrame | None = None) -> Column:
     return F.struct(updated.isNotNull(), updated, F.col("ingested_at"), F.col("updated_text"))
 
 
-def current_crimes(crimes: DataFrame) -> DataFrame:
-    """One row per crime_id: its current version, values unchanged."""
-    return latest_per_key(crimes, "crime_id", version_order())
+def current_crimes(crimes: DataFrame, *columns: str) -> DataFrame:
+    """One row per crime_id: its current version, values unchanged.
+
+    With ``columns``, only those are kept beside ``crime_id``, and only they and
+    what orders the versions are read and shuffled.
+    """
+    if not columns:
+        return latest_per_key(crimes, "crime_id", version_order())
+    kept = [c for c in dict.fromkeys(columns) if c != "crime_id"]
+    narrow = crimes.select("crime_id", F.struct(*kept).alias("_kept"), version_order().alias("_version"))
+    latest = narrow.groupBy("crime_id").agg(F.max_by("_kept", "_version").alias("_kept"))
+    return latest.select("crime_id", "_kept.*")
 
 
 def crimes_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,16 +83,8 @@ def merge_crimes(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_table(spark: SparkSession, batch: DataFrame, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Merge ``batch`` into the stored current-records table in place.
-
-    The merged state is staged under the checkpoint folder first and then
-    replaces the table, so the table is never read and overwritten in one job.
-    """
-    stored = spark.table(f"`{database}`.`{table}`")
-    merged = merge_crimes(stored, batch)
-    staged_path = scratch_path(spark, "merge", table)
-    merged.write.mode("overwrite").parquet(staged_path)
-    return write_table(spark.read.parquet(staged_path), table, database)
+    """Merge ``batch`` into the stored current-records table in place."""
+    return write_table(merge_crimes(read_table(spark, table, database), batch), table, database)
 
 
 def tag_rows(crimes: DataFrame) -> DataFrame:

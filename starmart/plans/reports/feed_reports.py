@@ -43,7 +43,7 @@ def arrest_charge_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def domestic_share_by_location_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of current crime records that are domestic, per kind of place."""
-    current = current_crimes(read_source(spark, source_dir, "crimes"))
+    current = current_crimes(read_source(spark, source_dir, "crimes"), "location_type", "domestic")
     return (
         current.groupBy("location_type")
         .agg(F.count("*").alias("records"), F.count_if("domestic").alias("domestic_records"))
@@ -60,7 +60,7 @@ def case_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min(parse_timestamp("occurred_text")).alias("first_occurred"),
     )
     flags = (
-        current_crimes(src.crimes)
+        current_crimes(src.crimes, "case_number", "arrested")
         .where(F.col("case_number").isNotNull())
         .groupBy("case_number")
         .agg(F.bool_or("arrested").alias("flagged_arrest"))
@@ -87,7 +87,7 @@ def arrest_flag_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cases flagged without any arrest record, or with arrests but never flagged."""
     src = load_sources(spark, source_dir)
     flags = (
-        current_crimes(src.crimes)
+        current_crimes(src.crimes, "case_number", "arrested")
         .where(F.col("case_number").isNotNull())
         .groupBy("case_number")
         .agg(F.bool_or("arrested").alias("flagged"))

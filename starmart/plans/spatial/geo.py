@@ -15,7 +15,7 @@ from starmart.sources import load_sources, read_source
 
 
 def _located_current(crimes: DataFrame) -> DataFrame:
-    return current_crimes(crimes).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return current_crimes(crimes, "x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def block_day_islands(rows: DataFrame) -> DataFrame:
 def series_components(crimes: DataFrame) -> DataFrame:
     occurred = parse_timestamp("occurred_text")
     rows = (
-        current_crimes(crimes)
+        current_crimes(crimes, "case_number", "block_address", "occurred_text")
         .where(F.col("case_number").isNotNull() & F.col("block_address").isNotNull() & occurred.isNotNull())
         .select("case_number", "block_address", occurred.cast("date").alias("day"))
         .distinct()

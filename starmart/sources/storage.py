@@ -1,38 +1,41 @@
 """Reliable staging storage for checkpoints and persisted stages.
 
 Everything that outlives a task is written under the shared folder the
-cluster names in ``spark.checkpoint.dir``.  Only a local-mode session without
-that setting gets a private temporary folder, so laptop runs work unchanged.
+cluster names in ``spark.checkpoint.dir``, or else beside the session's
+warehouse folder, which all executors share as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Base folder for checkpoints and staged data of this session."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        app = sc.applicationId
-        if app not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="starmart-")
-        root = _LOCAL_ROOTS[app]
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-staging"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever store ``path`` names."""
+    store, hadoop_path = file_system(spark, path)
+    return bool(store.exists(hadoop_path))
+
+
 def scratch_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     """A path under the checkpoint root; a fresh sub-folder when ``unique``."""
     tail = list(parts) + ([uuid.uuid4().hex] if unique else [])
@@ -51,10 +54,7 @@ def checkpoint_stage(df: DataFrame, path: str) -> DataFrame:
 
 def stage_complete(spark: SparkSession, path: str) -> bool:
     """Whether a persisted stage finished writing (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def materialize(df: DataFrame, *parts: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.schemas import SOURCE_SCHEMAS
+from starmart.sources.storage import path_exists
 
 
 def crime_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -32,15 +32,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier batches (all, or those before ``before``)."""
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return None
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(path)
-    except Exception as exc:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # the first batch was stopped before it wrote a row
             return None
         raise
     if before is not None:

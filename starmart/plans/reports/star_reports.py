@@ -9,6 +9,9 @@ needs the dimension's attributes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +21,18 @@ from starmart.plans.warehouse.loads import fact_without_key, incident_fact
 from starmart.sources import write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
 
+
 def _known_case():
     return F.col("case_number").isNotNull()
 
 
+def _have(*keys: str):
+    """Whether all these keys are resolved."""
+    return reduce(and_, [F.col(k) != -1 for k in keys])
+
+
 def _resolved(*keys: str):
-    cond = _known_case()
-    for k in keys:
-        cond = cond & (F.col(k) != -1)
-    return cond
+    return _known_case() & _have(*keys)
 
 
 def _with(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -35,20 +41,20 @@ def _with(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFr
 
 
 def season_hour_cases(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
-    rows = fact.where(_resolved("date_key", "time_key")).select("case_number", "date_key", "time_key")
+    rows = fact.where(_have("date_key", "time_key")).select("case_number", "date_key", "time_key")
     rows = _with(_with(rows, dim_date, "date_key", ["season"]), dim_time, "time_key", ["hour"])
     return rows.groupBy("season", "hour").agg(F.count_distinct("case_number").alias("cases"))
 
 
 def cases_by_season_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct cases per season and hour of day: the warehouse's first question."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "date_key", "time_key")
     return season_hour_cases(fact, dims.date, dims.time)
 
 
 def cases_by_district_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct cases per district (of the location) and year."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "location_key", "date_key")
     rows = fact.where(_resolved("location_key", "date_key")).select("case_number", "location_key", "date_key")
     rows = _with(_with(rows, dims.location, "location_key", ["district"]), dims.date, "date_key", ["year"])
     return rows.groupBy("district", "year").agg(F.count_distinct("case_number").alias("cases"))
@@ -56,7 +62,7 @@ def cases_by_district_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrest_rate_by_primary_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of cases with a resolved arrest, per offense primary type."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "offense_key", "arrest_count")
     rows = _with(fact.where(_resolved("offense_key")), dims.offense, "offense_key", ["primary_type"])
     per_case = rows.groupBy("primary_type", "case_number").agg(F.max(F.col("arrest_count") > 0).alias("arrested"))
     return (
@@ -75,7 +81,7 @@ def _type_delays(fact: DataFrame, dims) -> DataFrame:
 
 def arrest_delay_stats_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, minimum and maximum minutes to arrest per primary type."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "offense_key", "minutes_to_arrest")
     return _type_delays(fact, dims).groupBy("primary_type").agg(
         F.count("*").alias("delays"),
         F.avg("minutes_to_arrest").alias("mean_minutes"),
@@ -90,7 +96,7 @@ def approx_delay_quantiles_by_type(spark: SparkSession, source_dir: str, accurac
     ``percentile_approx`` keeps a bounded summary per group (rank error at most
     n/accuracy), so a dominant type costs no more memory than a rare one.
     """
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "offense_key", "minutes_to_arrest")
     q = F.percentile_approx("minutes_to_arrest", [0.5, 0.9, 0.99], accuracy)
     return (
         _type_delays(fact, dims)
@@ -125,7 +131,7 @@ def exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
 
 def median_arrest_delay_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median minutes to arrest per district of the location."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "location_key", "minutes_to_arrest")
     rows = fact.where(_resolved("location_key") & (F.col("minutes_to_arrest") != -1))
     rows = _with(rows.select("case_number", "location_key", "minutes_to_arrest"), dims.location, "location_key", ["district"])
     pairs = rows.select("district", "case_number", "minutes_to_arrest").distinct()
@@ -135,7 +141,7 @@ def median_arrest_delay_by_district(spark: SparkSession, source_dir: str) -> Dat
 
 def top_blocks_by_cases(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` (block, street) groups with the most cases; ties by block, street."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "location_key")
     rows = _with(fact.where(_resolved("location_key")).select("case_number", "location_key"), dims.location, "location_key", ["block", "street"])
     counts = rows.groupBy("block", "street").agg(F.count_distinct("case_number").alias("cases"))
     top = counts.orderBy(F.desc("cases"), F.asc_nulls_first("block"), F.asc_nulls_first("street")).limit(n)
@@ -156,7 +162,7 @@ def _monthly(fact: DataFrame, dims, with_district: bool) -> DataFrame:
 
 def monthly_cases_yoy(spark: SparkSession, source_dir: str, first_year: int = 1991) -> DataFrame:
     """Cases per month beside the same month a year earlier, and the change."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "date_key")
     months = _monthly(fact, dims, with_district=False)
     prev = months.select((F.col("year") + 1).alias("year"), "month", F.col("cases").alias("_prev"))
     joined = months.join(prev, ["year", "month"], "left")
@@ -168,7 +174,7 @@ def monthly_cases_yoy(spark: SparkSession, source_dir: str, first_year: int = 19
 
 def district_monthly_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cases per district with the running total over the months."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "location_key", "date_key")
     months = _monthly(fact, dims, with_district=True)
     w = Window.partitionBy("district").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return months.withColumn("running_cases", F.sum("cases").over(w))
@@ -176,7 +182,7 @@ def district_monthly_running_total(spark: SparkSession, source_dir: str) -> Data
 
 def offense_rank_by_district(spark: SparkSession, source_dir: str, top: int = 3) -> DataFrame:
     """Top primary types per district by cases; equal counts share a rank."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "location_key", "offense_key")
     rows = fact.where(_resolved("location_key", "offense_key")).select("case_number", "location_key", "offense_key")
     rows = _with(_with(rows, dims.location, "location_key", ["district"]), dims.offense, "offense_key", ["primary_type"])
     counts = rows.groupBy("district", "primary_type").agg(F.count_distinct("case_number").alias("cases"))
@@ -186,16 +192,16 @@ def offense_rank_by_district(spark: SparkSession, source_dir: str, top: int = 3)
 
 def hour_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cases per ISO weekday (Monday 1) and hour of day."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "date_key", "time_key")
     days = dims.date.select("date_key", (F.weekday(F.make_date("year", "month", "day")) + 1).cast("int").alias("weekday"))
-    rows = fact.where(_resolved("date_key", "time_key")).select("case_number", "date_key", "time_key")
+    rows = fact.where(_have("date_key", "time_key")).select("case_number", "date_key", "time_key")
     rows = _with(_with(rows, days, "date_key", ["weekday"]), dims.time, "time_key", ["hour"])
     return rows.groupBy("weekday", "hour").agg(F.count_distinct("case_number").alias("cases"))
 
 
 def repeat_locations(spark: SparkSession, source_dir: str, threshold: int = 25) -> DataFrame:
     """Location members reached by at least ``threshold`` distinct cases."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "location_key")
     counts = (
         fact.where(_resolved("location_key"))
         .groupBy("location_key")
@@ -209,7 +215,7 @@ def repeat_locations(spark: SparkSession, source_dir: str, threshold: int = 25)
 
 def station_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct cases per police station, stations without cases at 0."""
-    fact, dims = fact_without_key(spark, source_dir)
+    fact, dims = fact_without_key(spark, source_dir, "station_key")
     counts = fact.where(_resolved("station_key")).groupBy("station_key").agg(F.count_distinct("case_number").alias("_cases"))
     return dims.station.join(counts, "station_key", "left").select(
         "station_key", "district", "name", F.coalesce("_cases", F.lit(0).cast("bigint")).alias("cases")

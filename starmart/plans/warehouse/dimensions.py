@@ -10,6 +10,7 @@ the same input always yields the same keys.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,8 +136,17 @@ def dim_victim(victims: DataFrame) -> DataFrame:
     return keyed.select(*VICTIM_ATTRS, F.lit(True).alias("is_victim"), "victim_key")
 
 
+class Star:
+    """The seven dimensions by table name, for any class that has them as attributes."""
+
+    NAMES = ("date", "time", "station", "location", "offense", "arrest", "victim")
+
+    def as_tables(self) -> dict[str, DataFrame]:
+        return {f"dim_{name}": getattr(self, name) for name in self.NAMES}
+
+
 @dataclass(frozen=True)
-class Dimensions:
+class Dimensions(Star):
     """The seven dimensions of one load."""
 
     date: DataFrame
@@ -147,29 +157,45 @@ class Dimensions:
     arrest: DataFrame
     victim: DataFrame
 
-    def as_tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_date": self.date,
-            "dim_time": self.time,
-            "dim_station": self.station,
-            "dim_location": self.location,
-            "dim_offense": self.offense,
-            "dim_arrest": self.arrest,
-            "dim_victim": self.victim,
-        }
-
-
-def build_dimensions(spark: SparkSession, sources) -> Dimensions:
-    """All seven dimensions of the feeds in ``sources``."""
-    return Dimensions(
-        date=dim_date(spark),
-        time=dim_time(spark),
-        station=dim_station(sources.stations),
-        location=dim_location(sources.crimes),
-        offense=dim_offense(sources.crimes),
-        arrest=dim_arrest(sources.crimes, sources.arrests),
-        victim=dim_victim(sources.victims),
-    )
+
+class FeedDimensions(Star):
+    """The dimensions of some feeds, each built when it is first used."""
+
+    def __init__(self, spark: SparkSession, sources) -> None:
+        self._spark, self._sources = spark, sources
+
+    @cached_property
+    def date(self) -> DataFrame:
+        return dim_date(self._spark)
+
+    @cached_property
+    def time(self) -> DataFrame:
+        return dim_time(self._spark)
+
+    @cached_property
+    def station(self) -> DataFrame:
+        return dim_station(self._sources.stations)
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return dim_location(self._sources.crimes)
+
+    @cached_property
+    def offense(self) -> DataFrame:
+        return dim_offense(self._sources.crimes)
+
+    @cached_property
+    def arrest(self) -> DataFrame:
+        return dim_arrest(self._sources.crimes, self._sources.arrests)
+
+    @cached_property
+    def victim(self) -> DataFrame:
+        return dim_victim(self._sources.victims)
+
+
+def build_dimensions(spark: SparkSession, sources) -> FeedDimensions:
+    """The dimensions of the feeds in ``sources``; only those that are used cost anything."""
+    return FeedDimensions(spark, sources)
 
 
 # Jobs: build one dimension from a source folder and replace its catalog table.

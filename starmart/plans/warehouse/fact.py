@@ -22,6 +22,8 @@ Two plans produce it:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ from starmart.plans.warehouse.dimensions import (
     OFFENSE_ATTRS,
     VICTIM_ATTRS,
     Dimensions,
+    Star,
     arrest_pairs,
     build_dimensions,
     location_tuples,
@@ -246,7 +249,6 @@ def staged_fact(src: Sources, dims: Dimensions, upto: str = "fact_victim_count")
 # several tasks: its rows are salted and the other factors of that case are
 # copied once per salt value.
 ROWS_PER_TASK = 2_000_000
-MAX_SALT = 1024
 
 
 def salt_hot_cases(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -256,7 +258,7 @@ def salt_hot_cases(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     table reaches the reducers as one partial count per input partition.
     """
     counts = rows.groupBy("case_number").agg(F.count("*").alias("_n"))
-    buckets = F.least(F.lit(MAX_SALT), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int")
+    buckets = F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int")
     return counts.where(F.col("_n") > rows_per_task).select("case_number", buckets.alias("_buckets"))
 
 
@@ -276,66 +278,80 @@ def _replicated(factor: DataFrame, hot: DataFrame) -> DataFrame:
     return joined.withColumn("_salt", F.explode(salts)).drop("_buckets")
 
 
-def fact_rows(src: Sources, dims: Dimensions, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """All fact rows without the surrogate key (see the module docstring)."""
+def fact_rows(
+    src: Sources, dims: Star, rows_per_task: int = ROWS_PER_TASK, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
+    """All fact rows without the surrogate key (see the module docstring).
+
+    With fewer ``columns``, the rows are the distinct combinations of just
+    these.  Every known case has a row in each factor, so a factor that gives
+    none of them is left out, and its dimension is never built.
+    """
+    columns = [c for c in FACT_COLUMNS if c == "case_number" or c in columns]
     crimes, arrests = src.crimes, src.arrests
+    minus_one = F.lit(-1).cast("bigint")
     pairs = date_time_pairs(crimes)
 
-    known = pairs.where(F.col("case_number").isNotNull())
-    times = case_arrest_times(crimes, arrests)
-    delay = minutes_between(crime_minute("time_key", "date_key"), "arrested_at")
-    delays = (
-        known.join(times, "case_number", "left")
-        .select(
-            "case_number",
-            F.coalesce("time_key", F.lit(-1).cast("bigint")).alias("time_key"),
-            F.coalesce("date_key", F.lit(-1).cast("bigint")).alias("date_key"),
-            F.coalesce(delay, F.lit(-1.0)).alias("minutes_to_arrest"),
+    times = pairs.where(F.col("case_number").isNotNull())
+    if "minutes_to_arrest" in columns:
+        delay = minutes_between(crime_minute("time_key", "date_key"), "arrested_at")
+        times = times.join(case_arrest_times(crimes, arrests), "case_number", "left").withColumn(
+            "minutes_to_arrest", F.coalesce(delay, F.lit(-1.0))
         )
-        .distinct()
-    )
+    times = times.withColumns({k: F.coalesce(k, minus_one) for k in ("time_key", "date_key")})
+    of_times = [c for c in ("time_key", "date_key", "minutes_to_arrest") if c in columns]
+    times = times.select("case_number", *of_times).distinct()
 
     def filled(factor: DataFrame, key: str) -> DataFrame:
-        return factor.select("case_number", F.coalesce(key, F.lit(-1).cast("bigint")).alias(key)).distinct()
+        return factor.select("case_number", F.coalesce(key, minus_one).alias(key)).distinct()
 
     def counted(factor: DataFrame, key: str, name: str) -> DataFrame:
         sizes = factor.groupBy("case_number").agg(F.count("*").alias(name))
         return factor.join(sizes, "case_number").withColumn(name, zero_if_unknown(name, key))
 
-    arrests_f = counted(filled(case_arrest_profiles(crimes, arrests, dims.arrest), "arrest_key"), "arrest_key", "arrest_count")
-    victims_f = counted(filled(case_victims(crimes, src.victims, dims.victim), "victim_key"), "victim_key", "victim_count")
-    factors = [
-        filled(case_locations(crimes, dims.location), "location_key"),
-        arrests_f,
-        filled(case_stations(crimes, dims.station), "station_key"),
-        filled(case_offenses(crimes, dims.offense), "offense_key"),
-        victims_f,
-    ]
-
-    # Delays are the widest per-case factor: store them once, then find the
+    makers = {
+        ("location_key",): lambda: filled(case_locations(crimes, dims.location), "location_key"),
+        ("arrest_key", "arrest_count"): lambda: counted(
+            filled(case_arrest_profiles(crimes, arrests, dims.arrest), "arrest_key"), "arrest_key", "arrest_count"
+        ),
+        ("station_key",): lambda: filled(case_stations(crimes, dims.station), "station_key"),
+        ("offense_key",): lambda: filled(case_offenses(crimes, dims.offense), "offense_key"),
+        ("victim_key", "victim_count"): lambda: counted(
+            filled(case_victims(crimes, src.victims, dims.victim), "victim_key"), "victim_key", "victim_count"
+        ),
+    }
+    factors = []
+    for gives, make in makers.items():
+        if kept := [c for c in gives if c in columns]:
+            factor = make().select("case_number", *kept)
+            factors.append(factor if len(kept) == len(gives) else factor.distinct())
+
+    # Times are the widest per-case factor: store them once, then find the
     # hot cases on the stored rows (a short list, broadcast by file size).
-    delays = materialize(delays, "fact", "delays")
-    hot = materialize(salt_hot_cases(delays, rows_per_task), "fact", "hot_cases")
-    if hot.limit(1).count() == 0:
-        known_rows = delays
+    times = materialize(times, "fact", "times")
+    hot = materialize(salt_hot_cases(times, rows_per_task), "fact", "hot_cases")
+    if hot.isEmpty():
+        known_rows = times
         for factor in factors:
             known_rows = known_rows.join(factor, "case_number")
     else:
-        known_rows = _salted(delays, hot, ["time_key", "date_key", "minutes_to_arrest"])
+        known_rows = _salted(times, hot, of_times or ["case_number"])
         for factor in factors:
             known_rows = known_rows.join(_replicated(factor, hot), ["case_number", "_salt"])
 
-    minus_one = F.lit(-1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    without_case = {
+        "case_number": F.col("case_number"),
+        "time_key": F.coalesce("time_key", minus_one),
+        "date_key": F.coalesce("date_key", minus_one),
+        "minutes_to_arrest": F.lit(-1.0),
+        "arrest_count": zero,
+        "victim_count": zero,
+    }
     unknown_rows = pairs.where(F.col("case_number").isNull()).select(
-        "case_number",
-        F.coalesce("time_key", minus_one).alias("time_key"),
-        F.coalesce("date_key", minus_one).alias("date_key"),
-        *[minus_one.alias(k) for k in KEY_COLUMNS[2:]],
-        F.lit(-1.0).alias("minutes_to_arrest"),
-        F.lit(0).cast("bigint").alias("arrest_count"),
-        F.lit(0).cast("bigint").alias("victim_count"),
+        *[without_case.get(c, minus_one).alias(c) for c in columns]
     )
-    return known_rows.select(*FACT_COLUMNS).unionByName(unknown_rows.select(*FACT_COLUMNS))
+    return known_rows.select(*columns).unionByName(unknown_rows if len(of_times) > 1 else unknown_rows.distinct())
 
 
 def with_incident_key(rows: DataFrame) -> DataFrame:

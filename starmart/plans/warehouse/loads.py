@@ -8,7 +8,9 @@ checkpoint folder, and return what they stored.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from starmart.operators import filter_case, preview
 from starmart.plans.warehouse import fact as F_
 from starmart.plans.warehouse.dimensions import (
     Dimensions,
+    Star,
     build_dimensions,
     dim_arrest,
     dim_date,
@@ -26,13 +29,13 @@ from starmart.plans.warehouse.dimensions import (
     dim_time,
     dim_victim,
 )
-from starmart.sources import checkpoint_stage, load_sources, scratch_path, write_table
+from starmart.sources import SOURCE_SCHEMAS, checkpoint_stage, load_sources, scratch_path, write_table
 from starmart.sources.catalog import DEFAULT_DATABASE, ensure_database
-from starmart.sources.storage import stage_complete
+from starmart.sources.storage import file_system, path_exists, stage_complete
 from starmart.sources.tables import Sources
 
 
-def load_star(spark: SparkSession, source_dir: str) -> tuple[Sources, Dimensions]:
+def load_star(spark: SparkSession, source_dir: str) -> tuple[Sources, Star]:
     """The feeds of ``source_dir`` and their seven dimensions."""
     src = load_sources(spark, source_dir)
     return src, build_dimensions(spark, src)
@@ -94,16 +97,19 @@ def fact_incident(spark: SparkSession, source_dir: str, database: str = DEFAULT_
     return write_table(F_.fact_incident(src, dims), "fact_incident", database)
 
 
-def incident_fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dimensions]:
+def incident_fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Star]:
     """The finished fact (not stored) and its dimensions, for reports."""
     src, dims = load_star(spark, source_dir)
     return F_.fact_incident(src, dims), dims
 
 
-def fact_without_key(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dimensions]:
-    """Fact rows without ``incident_key`` and the dimensions: enough for counts."""
+def fact_without_key(spark: SparkSession, source_dir: str, *columns: str) -> tuple[DataFrame, Star]:
+    """Distinct fact rows without ``incident_key``, and the dimensions.
+
+    With ``columns``, the rows hold just these beside the case number.
+    """
     src, dims = load_star(spark, source_dir)
-    return F_.fact_rows(src, dims), dims
+    return F_.fact_rows(src, dims, columns=columns or F_.FACT_COLUMNS), dims
 
 
 FIRST_CASE = object()  # stands for the smallest case number of the feed
@@ -170,6 +176,27 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str = DEFAUL
     return out
 
 
+FINISHED = "_FINISHED"
+
+
+def _unfinished_load(spark: SparkSession, source_dir: str) -> str:
+    """Stage folder of the unfinished load of these input files, or of a new one.
+
+    The folder depends on the path, size and change time of every input file,
+    so changed inputs never meet stages of older ones.
+    """
+    files = []
+    for name in SOURCE_SCHEMAS:
+        store, path = file_system(spark, os.path.join(source_dir, f"{name}.parquet"))
+        found = store.listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    inputs = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:24]
+    loads = (scratch_path(spark, "fact_load", f"{inputs}-{n}", unique=False) for n in count())
+    return next(path for path in loads if not path_exists(spark, os.path.join(path, FINISHED)))
+
+
 def checkpointed_fact_load(
     spark: SparkSession,
     source_dir: str,
@@ -179,15 +206,17 @@ def checkpointed_fact_load(
 ) -> DataFrame:
     """Load the fact through persisted stages, resuming after a stop.
 
-    Each stage is written under ``stage_root/<stage>``; a stage whose folder
-    holds a completion marker is read back instead of recomputed, and a folder
+    Each stage is written under ``stage_root/<stage>``.  By default, that is a
+    folder that belongs to these very input files: an unfinished load of them
+    goes on where it stopped, in this session or a later one, and once a load
+    has finished the next starts afresh.  A stage whose folder holds a completion marker is read back instead of recomputed, and a folder
     without one (a stage cut off midway) is rewritten.  Dimensions are staged
     the same way, so a resumed load looks up the very same keys.  ``stop_after``
     ends the run after the named stage (to rehearse a stop).  The finished
     fact gets its dense key and replaces ``fact_incident``.
     """
     if stage_root is None:
-        stage_root = scratch_path(spark, "fact_load")
+        stage_root = _unfinished_load(spark, source_dir)
     src = load_sources(spark, source_dir)
 
     def staged(name: str, make) -> DataFrame:
@@ -211,4 +240,7 @@ def checkpointed_fact_load(
         previous = staged(name, lambda n=name, p=previous: F_.run_stage(n, p, src, dims))
         if name == stop_after:
             return previous
-    return write_table(F_.with_incident_key(previous), "fact_incident", database)
+    fact = write_table(F_.with_incident_key(previous), "fact_incident", database)
+    store, marker = file_system(spark, os.path.join(stage_root, FINISHED))
+    store.create(marker, True).close()
+    return fact

@@ -19,6 +19,8 @@ def read_csv(
     schema: StructType,
     headers: dict[str, str] | None = None,
     keep: tuple[str, ...] = (),
+    empty_as_null: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headered CSV into ``schema``, binding columns by header name.
 
@@ -28,7 +30,9 @@ def read_csv(
     ``headers`` maps declared column names to the export's headers (default:
     the column names).  Unknown columns are ignored; a declared column missing
     from the file reads as NULL.  ``keep`` names extra headers to pass through
-    as text.
+    as text.  With ``empty_as_null`` a quoted empty field reads as NULL too.
+    Fields may hold line breaks unless ``multi_line`` is off, which lets
+    several tasks read one large file.
     """
     raw = (
         spark.read.option("header", True)
@@ -36,7 +40,7 @@ def read_csv(
         .option("nullValue", _READ_NULL_MARKER)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .options(**_WHITESPACE_KEPT)
         .csv(path)
     )
@@ -47,6 +51,7 @@ def read_csv(
         header = headers.get(field.name, field.name).lower()
         if header in by_lower:
             src = F.col(f"`{by_lower[header]}`")
+            src = F.nullif(src, F.lit("")) if empty_as_null else src
             cols.append(src.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import broadcast_if_small
 from starmart.plans.warehouse.fact import KEY_COLUMNS
-from starmart.plans.warehouse.loads import fact_without_key, incident_fact
-from starmart.sources import write_table
+from starmart.plans.warehouse.loads import build_warehouse, fact_without_key, incident_fact
+from starmart.sources import read_table, write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
+from starmart.sources.storage import materialize
 
 
 def _known_case():
@@ -222,6 +223,50 @@ def station_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def station_response_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cases and median minutes to arrest per police station."""
+    fact, dims = fact_without_key(spark, source_dir, "station_key", "minutes_to_arrest")
+    reached = materialize(fact.where(_resolved("station_key")), "station-delays")
+    cases = reached.groupBy("station_key").agg(F.count_distinct("case_number").alias("_cases"))
+    delays = exact_median(reached.where(F.col("minutes_to_arrest") != -1), "station_key", "minutes_to_arrest")
+    zero = F.lit(0).cast("bigint")
+    return (
+        dims.station.join(cases, "station_key", "left")
+        .join(delays, "station_key", "left")
+        .select(
+            "station_key",
+            "district",
+            "name",
+            F.coalesce("_cases", zero).alias("cases"),
+            F.coalesce("_total", zero).alias("delays"),
+            F.col("_median").alias("median_minutes"),
+        )
+    )
+
+
+def yearbook_totals(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Cases and arrested cases by year, district and offense type, with every subtotal.
+
+    Stores the warehouse and answers from its tables.  Unknown years, districts
+    and types are NULL, like the attributes that do not split a row's total;
+    the `by_` columns tell them apart.
+    """
+    build_warehouse(spark, source_dir, database)
+    rows = read_table(spark, "fact_incident", database).where(_known_case())
+    rows = rows.select("case_number", "date_key", "location_key", "offense_key", (F.col("arrest_count") > 0).alias("_arrest"))
+    for name, key, attribute in (("date", "date_key", "year"), ("location", "location_key", "district"), ("offense", "offense_key", "primary_type")):
+        dim = read_table(spark, f"dim_{name}", database).select(key, attribute)
+        rows = rows.join(broadcast_if_small(dim), key, "left")
+    split = ("year", "district", "primary_type")
+    by_case = rows.groupBy("case_number", *split).agg(F.bool_or("_arrest").alias("_arrested"))
+    totals = by_case.cube(*split).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(split, ("year", "district", "type"))],
+        F.count_distinct("case_number").alias("cases"),
+        F.count_distinct(F.when(F.col("_arrested"), F.col("case_number"))).alias("arrested_cases"),
+    )
+    return totals.select("by_year", "by_district", "by_type", *split, "cases", "arrested_cases")
+
+
 def fact_rows_per_case(spark: SparkSession, source_dir: str) -> DataFrame:
     """Histogram of fact rows per case, to watch row multiplication."""
     fact, _ = fact_without_key(spark, source_dir)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import filter_case, preview
+from starmart.plans.records.current import current_crimes
 from starmart.plans.warehouse import fact as F_
 from starmart.plans.warehouse.dimensions import (
     Dimensions,
@@ -31,7 +33,7 @@ from starmart.plans.warehouse.dimensions import (
 )
 from starmart.sources import SOURCE_SCHEMAS, checkpoint_stage, load_sources, scratch_path, write_table
 from starmart.sources.catalog import DEFAULT_DATABASE, ensure_database
-from starmart.sources.storage import file_system, path_exists, stage_complete
+from starmart.sources.storage import file_system, materialize, path_exists, stage_complete
 from starmart.sources.tables import Sources
 
 
@@ -97,6 +99,17 @@ def fact_incident(spark: SparkSession, source_dir: str, database: str = DEFAULT_
     return write_table(F_.fact_incident(src, dims), "fact_incident", database)
 
 
+def fact_incident_current(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The incident fact of the current version of each crime record, stored under its own name.
+
+    Corrected reports leave no superseded time, place or offense behind.  The
+    dimensions are those of all versions, so keys mean the same in both facts.
+    """
+    src, dims = load_star(spark, source_dir)
+    current = replace(src, crimes=materialize(current_crimes(src.crimes), "current"))
+    return write_table(F_.fact_incident(current, dims), "fact_incident_current", database)
+
+
 def incident_fact(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Star]:
     """The finished fact (not stored) and its dimensions, for reports."""
     src, dims = load_star(spark, source_dir)

@@ -147,13 +147,15 @@ def late_reports_stream(
         rows = batch.select("crime_id", "updated_text", "ingested_at", parse_timestamp("occurred_text").alias("occ")).where(
             F.col("occ").isNotNull()
         ).persist()
-        prior = read_batches(spark, seen_path, before=batch_id)
-        carried = None if prior is None else prior.agg(F.max("seen")).first()[0]
+        # Earlier batches leave their newest events with their times of arrival, because a batch
+        # boundary may part rows of one arrival time, and only strictly earlier arrivals count.
         per_arrival = rows.groupBy("ingested_at").agg(F.max("occ").alias("_max"))
+        prior = read_batches(spark, seen_path, before=batch_id)
+        if prior is not None:
+            per_arrival = per_arrival.unionByName(prior.select("ingested_at", F.col("seen").alias("_max")))
+            per_arrival = per_arrival.groupBy("ingested_at").agg(F.max("_max").alias("_max"))
         order = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
         running = per_arrival.withColumn("_before", F.max("_max").over(order))
-        if carried is not None:
-            running = running.withColumn("_before", F.greatest("_before", F.lit(carried)))
         seen = rows.join(running.select("ingested_at", "_before"), "ingested_at")
         late = seen.where(F.col("_before").isNotNull() & (F.col("occ") < F.col("_before") - F.expr(f"INTERVAL {days} DAYS")))
         write_batch(
@@ -166,9 +168,14 @@ def late_reports_stream(
             late_path,
             batch_id,
         )
-        newest = rows.agg(F.max("occ").alias("seen"))
-        if carried is not None:
-            newest = newest.select(F.greatest("seen", F.lit(carried)).alias("seen"))
+        # Two rows are enough for later batches: the newest event before the last arrival, and at it.
+        last = F.max("ingested_at").over(Window.partitionBy())
+        newest = (
+            per_arrival.withColumn("_last", F.col("ingested_at") == last)
+            .groupBy("_last")
+            .agg(F.max("ingested_at").alias("ingested_at"), F.max("_max").alias("seen"))
+            .drop("_last")
+        )
         write_batch(newest, seen_path, batch_id)
         rows.unpersist()
 

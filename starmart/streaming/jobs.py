@@ -12,11 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from starmart.functions import parse_timestamp
 from starmart.operators.versions import latest_per_key
 from starmart.plans.quality.checks import crime_rule_violations
 from starmart.plans.records.current import current_crimes, version_order
+from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.streaming.feed import crime_stream, read_batches, run_to_end, write_batch
 
 
@@ -186,6 +188,54 @@ def late_reports_stream(
     )
 
 
+#: Per feed: the id of its records, when a row arrived, and what the case's row calls their number and first arrival.
+CASE_FEEDS = {
+    "crimes": ("crime_id", "ingested_at", "reports", "reported_at"),
+    "arrests": ("arrest_id", "arrived_at", "arrests", "first_arrest_at"),
+    "victims": ("victim_id", "arrived_at", "victims", "first_victim_at"),
+}
+
+
+def case_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per case with all that has arrived so far; may be read while the streams run."""
+    cases = None
+    for name, (record_id, _, number, first) in CASE_FEEDS.items():
+        seen = read_batches(spark, os.path.join(out_dir, name), f"case_number string, {record_id} bigint, first timestamp, batch_id bigint")
+        if seen is None:
+            seen = spark.createDataFrame([], f"case_number string, {record_id} bigint, first timestamp")
+        counts = seen.groupBy("case_number").agg(F.count_distinct(record_id).alias(number), F.min("first").alias(first))
+        cases = counts if cases is None else cases.join(counts, "case_number", "full")
+    numbers = [number for _, _, number, _ in CASE_FEEDS.values()]
+    return cases.select(
+        "case_number",
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in numbers],
+        *[first for _, _, _, first in CASE_FEEDS.values()],
+    )
+
+
+def case_status_stream(spark: SparkSession, feed_dirs: dict[str, str], out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Follow crime, arrest and victim rows as they arrive, and keep each case's numbers up to date.
+
+    ``feed_dirs`` names the folder of each feed in ``CASE_FEEDS``.  Every feed is
+    a stream of its own with its own checkpoint, so none waits for another.  A
+    batch leaves each record of a case once, with its first arrival; counting
+    distinct records over all batches makes copies, replays and batch
+    boundaries harmless.
+    """
+    for name, (record_id, arrival, _, _) in CASE_FEEDS.items():
+        schema = SOURCE_SCHEMAS[name]
+        if arrival not in schema.fieldNames():
+            schema = StructType([*schema.fields, StructField(arrival, TimestampType())])
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed_dirs[name])
+
+        def handle(batch: DataFrame, batch_id: int, name=name, record_id=record_id, arrival=arrival) -> None:
+            known = batch.where(F.col("case_number").isNotNull())
+            write_batch(known.groupBy("case_number", record_id).agg(F.min(arrival).alias("first")), os.path.join(out_dir, name), batch_id)
+
+        run_to_end(rows.writeStream.foreachBatch(handle), os.path.join(checkpoint_dir, name))
+    return case_status(spark, out_dir)
+
+
 def hot_block_stream(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, threshold: int = 10
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = ("crimes", "arrests", "victims", "stations")
+SOURCE_TABLES = ("crimes", "arrests", "victims", "stations", "arrest_arrivals", "victim_arrivals")
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,45 +1,28 @@
 """Reusable DataFrame operators for dimensional modelling and analysis."""
 
 from starmart.operators.transforms import (
-    project,
-    rename_columns,
-    drop_columns,
-    derive_columns,
-    cast_columns,
     filter_case,
     recode,
-    when_present,
-    fill_unknown,
     zero_if_unknown,
 )
 from starmart.operators.joins import (
-    attach_by_case,
     lookup_key,
     expand_dimension,
     attach_group_measure,
     broadcast_if_small,
 )
-from starmart.operators.aggregates import distinct_rows, distinct_on, count_distinct_by
+from starmart.operators.aggregates import distinct_on, count_distinct_by
 from starmart.operators.keys import dense_key, unique_key
 from starmart.operators.preview import preview
 
 __all__ = [
-    "project",
-    "rename_columns",
-    "drop_columns",
-    "derive_columns",
-    "cast_columns",
     "filter_case",
     "recode",
-    "when_present",
-    "fill_unknown",
     "zero_if_unknown",
-    "attach_by_case",
     "lookup_key",
     "expand_dimension",
     "attach_group_measure",
     "broadcast_if_small",
-    "distinct_rows",
     "distinct_on",
     "count_distinct_by",
     "dense_key",

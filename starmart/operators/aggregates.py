@@ -1,4 +1,4 @@
-"""Duplicate removal and exact distinct counts."""
+"""One row per key, and exact distinct counts."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove whole-row duplicates; NULLs compare equal."""
-    return df.distinct()
-
-
 def distinct_on(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order_by`` values.
 

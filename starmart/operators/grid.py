@@ -75,7 +75,8 @@ def nearest_site(
     ext = points.agg(F.min(px), F.max(px), F.min(py), F.max(py)).first()
     sext = sites.agg(F.min(sx), F.max(sx), F.min(sy), F.max(sy)).first()
     if ext[0] is None or sext[0] is None:
-        return points.withColumn("nearest", F.lit(None))
+        types = "".join(f", {f}: {sites.schema[f].dataType.simpleString()}" for f in site_fields)
+        return points.withColumn("nearest", F.lit(None).cast(f"struct<distance: double{types}>"))
     span = math.hypot(max(ext[1], sext[1]) - min(ext[0], sext[0]), max(ext[3], sext[3]) - min(ext[2], sext[2]))
     site_struct = F.struct(F.col(sx).cast("double").alias("sx"), F.col(sy).cast("double").alias("sy"), *[F.col(f) for f in site_fields])
     results = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +35,6 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def attach_by_case(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "case_number") -> DataFrame:
-    """Left-join rows of the same business key; NULL keys never match."""
-    return left.join(right, on=on, how="left")
-
-
-
-
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
@@ -64,7 +57,7 @@ def lookup_key(
 
 def expand_dimension(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
     """Fetch dimension attributes by surrogate key (left join)."""
-    return fact.join(dim.select(key, *attrs), on=key, how="left")
+    return fact.join(broadcast_if_small(dim.select(key, *attrs)), on=key, how="left")
 
 
 def attach_group_measure(df: DataFrame, by: str | Sequence[str], agg: Column) -> DataFrame:

@@ -1,39 +1,13 @@
-"""Row-wise projections, renames, casts and replacements."""
+"""Row filters and replacements."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep and order columns; names match ignoring case."""
-    by_lower = {c.lower(): c for c in df.columns}
-    return df.select(*[F.col(f"`{by_lower[c.lower()]}`").alias(c) for c in cols])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Map source names to warehouse names."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove helper columns."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed and constant columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str], safe: bool = True) -> DataFrame:
-    """Cast columns; with ``safe`` a value that does not fit becomes NULL."""
-    return df.withColumns({c: (F.col(c).try_cast(t) if safe else F.col(c).cast(t)) for c, t in types.items()})
-
-
 def filter_case(df: DataFrame, case_number: str | None, column: str = "case_number") -> DataFrame:
     """Rows of one case, matched exactly; a NULL case matches nothing."""
     if case_number is None:
@@ -50,20 +24,6 @@ def recode(c, mapping: Mapping[object, object]) -> Column:
     return c if out is None else out.otherwise(c)
 
 
-def when_present(inputs: Iterable, expr: Column) -> Column:
-    """``expr`` when every input is non-NULL, else NULL."""
-    cond = None
-    for i in inputs:
-        i = F.col(i) if isinstance(i, str) else i
-        cond = i.isNotNull() if cond is None else cond & i.isNotNull()
-    return expr if cond is None else F.when(cond, expr)
-
-
-def fill_unknown(df: DataFrame, cols: Iterable[str], value: int = -1) -> DataFrame:
-    """Replace NULL by the placeholder ``value`` in numeric columns."""
-    return df.fillna(value, subset=list(cols))
-
-
 def zero_if_unknown(measure, key) -> Column:
     """A measure that is 0 on rows whose key is the -1 placeholder."""
     measure = F.col(measure) if isinstance(measure, str) else measure

@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators import broadcast_if_small
+from starmart.operators import broadcast_if_small, count_distinct_by, expand_dimension
 from starmart.plans.warehouse.fact import KEY_COLUMNS
 from starmart.plans.warehouse.loads import build_warehouse, fact_without_key, incident_fact
 from starmart.sources import read_table, write_table
@@ -44,7 +44,7 @@ def _with(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFr
 def season_hour_cases(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
     rows = fact.where(_have("date_key", "time_key")).select("case_number", "date_key", "time_key")
     rows = _with(_with(rows, dim_date, "date_key", ["season"]), dim_time, "time_key", ["hour"])
-    return rows.groupBy("season", "hour").agg(F.count_distinct("case_number").alias("cases"))
+    return count_distinct_by(rows, ["season", "hour"], "case_number", "cases")
 
 
 def cases_by_season_hour(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def cases_by_district_year(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, dims = fact_without_key(spark, source_dir, "location_key", "date_key")
     rows = fact.where(_resolved("location_key", "date_key")).select("case_number", "location_key", "date_key")
     rows = _with(_with(rows, dims.location, "location_key", ["district"]), dims.date, "date_key", ["year"])
-    return rows.groupBy("district", "year").agg(F.count_distinct("case_number").alias("cases"))
+    return count_distinct_by(rows, ["district", "year"], "case_number", "cases")
 
 
 def arrest_rate_by_primary_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def top_blocks_by_cases(spark: SparkSession, source_dir: str, n: int = 10) -> Da
     """The ``n`` (block, street) groups with the most cases; ties by block, street."""
     fact, dims = fact_without_key(spark, source_dir, "location_key")
     rows = _with(fact.where(_resolved("location_key")).select("case_number", "location_key"), dims.location, "location_key", ["block", "street"])
-    counts = rows.groupBy("block", "street").agg(F.count_distinct("case_number").alias("cases"))
+    counts = count_distinct_by(rows, ["block", "street"], "case_number", "cases")
     top = counts.orderBy(F.desc("cases"), F.asc_nulls_first("block"), F.asc_nulls_first("street")).limit(n)
     w = Window.orderBy(F.desc("cases"), F.asc_nulls_first("block"), F.asc_nulls_first("street"))
     return top.select(F.row_number().over(w).alias("rank"), "block", "street", "cases")
@@ -186,7 +186,7 @@ def offense_rank_by_district(spark: SparkSession, source_dir: str, top: int = 3)
     fact, dims = fact_without_key(spark, source_dir, "location_key", "offense_key")
     rows = fact.where(_resolved("location_key", "offense_key")).select("case_number", "location_key", "offense_key")
     rows = _with(_with(rows, dims.location, "location_key", ["district"]), dims.offense, "offense_key", ["primary_type"])
-    counts = rows.groupBy("district", "primary_type").agg(F.count_distinct("case_number").alias("cases"))
+    counts = count_distinct_by(rows, ["district", "primary_type"], "case_number", "cases")
     ranked = counts.withColumn("rank", F.rank().over(Window.partitionBy("district").orderBy(F.desc("cases"))).cast("int"))
     return ranked.where(F.col("rank") <= top)
 
@@ -197,7 +197,7 @@ def hour_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     days = dims.date.select("date_key", (F.weekday(F.make_date("year", "month", "day")) + 1).cast("int").alias("weekday"))
     rows = fact.where(_have("date_key", "time_key")).select("case_number", "date_key", "time_key")
     rows = _with(_with(rows, days, "date_key", ["weekday"]), dims.time, "time_key", ["hour"])
-    return rows.groupBy("weekday", "hour").agg(F.count_distinct("case_number").alias("cases"))
+    return count_distinct_by(rows, ["weekday", "hour"], "case_number", "cases")
 
 
 def repeat_locations(spark: SparkSession, source_dir: str, threshold: int = 25) -> DataFrame:
@@ -227,7 +227,7 @@ def station_response_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct cases and median minutes to arrest per police station."""
     fact, dims = fact_without_key(spark, source_dir, "station_key", "minutes_to_arrest")
     reached = materialize(fact.where(_resolved("station_key")), "station-delays")
-    cases = reached.groupBy("station_key").agg(F.count_distinct("case_number").alias("_cases"))
+    cases = count_distinct_by(reached, ["station_key"], "case_number", "_cases")
     delays = exact_median(reached.where(F.col("minutes_to_arrest") != -1), "station_key", "minutes_to_arrest")
     zero = F.lit(0).cast("bigint")
     return (
@@ -310,7 +310,7 @@ def wide_incidents(fact: DataFrame, dims) -> DataFrame:
         (dims.victim, "victim_key", ["age_range", "sex"]),
         (dims.station.select("station_key", F.col("name").alias("station_name")), "station_key", ["station_name"]),
     ]:
-        rows = rows.join(broadcast_if_small(dim.select(key, *attrs)), key, "left")
+        rows = expand_dimension(rows, dim, key, attrs)
     return rows.select(
         "incident_key",
         "case_number",

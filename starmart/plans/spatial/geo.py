@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import distance
 from starmart.operators.graph import connected_components
-from starmart.operators.grid import around_cells, nearest_site, pairs_within, with_cell
+from starmart.operators.grid import nearest_site, pairs_within
 from starmart.operators.joins import broadcast_if_small
 from starmart.plans.records.current import current_crimes
 from starmart.plans.warehouse.dimensions import dim_location

@@ -24,7 +24,7 @@ from starmart.functions import (
     season,
     split_block,
 )
-from starmart.operators import dense_key
+from starmart.operators import dense_key, recode
 from starmart.sources import date_spine, load_sources, minute_spine, write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
 
@@ -63,7 +63,7 @@ def dim_time(spark: SparkSession) -> DataFrame:
 def station_district(district_text) -> F.Column:
     """District number of a station: 'Headquarters' is 0, other text an integer."""
     c = F.col(district_text) if isinstance(district_text, str) else district_text
-    return F.when(c == F.lit("Headquarters"), F.lit(0)).otherwise(c.try_cast("int"))
+    return recode(c, {"Headquarters": "0"}).try_cast("int")
 
 
 def dim_station(stations: DataFrame) -> DataFrame:

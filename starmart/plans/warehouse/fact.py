@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import crime_minute, date_to_key, minutes_between, parse_timestamp, time_parts
-from starmart.operators import dense_key, lookup_key, zero_if_unknown
+from starmart.operators import attach_group_measure, dense_key, lookup_key, zero_if_unknown
 from starmart.operators.joins import broadcast_if_small
 from starmart.sources.storage import materialize
 from starmart.plans.warehouse.dimensions import (
@@ -39,7 +39,6 @@ from starmart.plans.warehouse.dimensions import (
     Dimensions,
     Star,
     arrest_pairs,
-    build_dimensions,
     location_tuples,
 )
 from starmart.sources.tables import Sources
@@ -306,8 +305,8 @@ def fact_rows(
         return factor.select("case_number", F.coalesce(key, minus_one).alias(key)).distinct()
 
     def counted(factor: DataFrame, key: str, name: str) -> DataFrame:
-        sizes = factor.groupBy("case_number").agg(F.count("*").alias(name))
-        return factor.join(sizes, "case_number").withColumn(name, zero_if_unknown(name, key))
+        sized = attach_group_measure(factor, "case_number", F.count("*").alias(name))
+        return sized.withColumn(name, zero_if_unknown(name, key))
 
     makers = {
         ("location_key",): lambda: filled(case_locations(crimes, dims.location), "location_key"),

@@ -24,7 +24,6 @@ from starmart.plans.warehouse.dimensions import (
     arrest_pairs,
     location_tuples,
 )
-from starmart.sources import write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
 from starmart.sources.tables import Sources
 
@@ -95,8 +94,3 @@ def refresh_fact_rows(stored: DataFrame, everything: Sources, new: Sources, dims
     )
     fresh = F_.fact_rows(scoped, dims)
     return _except_cases(stored.select(*F_.FACT_COLUMNS), touched).unionByName(fresh.select(*F_.FACT_COLUMNS))
-
-
-def store_refresh(rows: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Write refreshed fact rows (without the dense key) as ``fact_incident_rows``."""
-    return write_table(rows, "fact_incident_rows", database)

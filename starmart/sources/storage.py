@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +69,23 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
     path = scratch_path(df.sparkSession, "materialized", *parts)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores tables as ``materialize`` does, and removes them at the end.
+
+    What is needed longer must be stored elsewhere before the block ends.
+    """
+    root = scratch_path(spark, "temporary", name)
+
+    def store(df: DataFrame) -> DataFrame:
+        path = os.path.join(root, uuid.uuid4().hex)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield store
+    finally:
+        files, path = file_system(spark, root)
+        files.delete(path, True)

@@ -315,7 +315,7 @@ def fact_maintenance_stream(
     """
     from starmart.plans.warehouse import fact as fact_plan
     from starmart.plans.warehouse.dimensions import Dimensions, build_dimensions, dim_date, dim_time, dim_station
-    from starmart.plans.warehouse.incremental import _only, _touched_cases, extend_dimensions, refresh_fact_rows
+    from starmart.plans.warehouse.incremental import _only, extend_dimensions, refresh_fact_rows
     from starmart.sources.tables import Sources
 
     crimes_path = os.path.join(out_dir, "crimes")

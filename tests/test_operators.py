@@ -8,49 +8,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions import convert_epoch, join_parts, timestamp_from_parts
 from starmart.operators import (
-    attach_by_case,
     attach_group_measure,
-    cast_columns,
     count_distinct_by,
-    derive_columns,
-    distinct_rows,
-    drop_columns,
     expand_dimension,
-    fill_unknown,
     filter_case,
     lookup_key,
     preview,
-    project,
     recode,
-    rename_columns,
-    when_present,
     zero_if_unknown,
 )
 from starmart.sources import checkpoint_stage, date_spine, minute_spine, read_csv, write_csv
 from starmart.sources.storage import stage_complete
 
 
-def test_projection_family(spark):
-    df = spark.createDataFrame([("A1", "5", None)], "`Case Number` string, n string, v int")
-    assert project(df, ["case number", "N"]).columns == ["case number", "N"]
-    renamed = rename_columns(df, {"Case Number": "case_number"})
-    assert renamed.columns[0] == "case_number"
-    assert drop_columns(renamed, ["v"]).columns == ["case_number", "n"]
-    derived = derive_columns(renamed, {"flag": F.lit(True)})
-    assert derived.first().flag is True
-    cast = cast_columns(spark.createDataFrame([("7",), ("x",)], "n string"), {"n": "int"})
-    assert [r.n for r in cast.collect()] == [7, None]
-
-
 def test_filters_and_recodes(spark):
     df = spark.createDataFrame([("A1", "Headquarters"), ("a1", "3"), (None, None)], "case_number string, d string")
     assert filter_case(df, "A1").count() == 1
     assert filter_case(df, None).count() == 0
     assert [r[0] for r in df.select(recode("d", {"Headquarters": "0"})).collect()] == ["0", "3", None]
-    nums = spark.createDataFrame([(1, 2), (None, 2)], "a int, b int")
-    assert [r[0] for r in nums.select(when_present(["a", "b"], F.col("a") + F.col("b"))).collect()] == [3, None]
-    filled = fill_unknown(spark.createDataFrame([(None, "s")], "k bigint, t string"), ["k"])
-    assert filled.first().k == -1
     zeroed = spark.createDataFrame([(-1, 5), (3, 5)], "key bigint, m bigint").select(zero_if_unknown("m", "key"))
     assert [r[0] for r in zeroed.collect()] == [0, 5]
 
@@ -58,7 +33,6 @@ def test_filters_and_recodes(spark):
 def test_joins(spark):
     left = spark.createDataFrame([("A", "x", None), ("B", "y", "q"), (None, "x", "p")], "case_number string, a string, b string")
     right = spark.createDataFrame([("A", 1), ("A", 2)], "case_number string, n int")
-    assert attach_by_case(left, right).count() == 4
     dim = spark.createDataFrame([("x", None, 10), ("y", "q", 11)], "a string, b string, key bigint")
     keys = {(r.case_number, r.key) for r in lookup_key(left, dim, ["a", "b"], "key").collect()}
     assert keys == {("A", None), ("B", 11), (None, None)}
@@ -70,7 +44,6 @@ def test_joins(spark):
 
 def test_aggregates_and_preview(spark):
     df = spark.createDataFrame([("A", 1), ("A", 1), ("A", None), ("B", 2)], "c string, k int")
-    assert distinct_rows(df).count() == 3
     counts = {r.c: r.distinct_k for r in count_distinct_by(df, "c", "k").collect()}
     assert counts == {"A": 1, "B": 1}
     assert [r.k for r in preview(spark.range(100).withColumnRenamed("id", "k"), ["k"], 3).collect()] == [0, 1, 2]

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from starmart.functions import parse_timestamp
+from starmart.operators.grid import nearest_site
 from starmart.plans.records.current import current_crimes
 from starmart.plans.spatial import geo, series
 from starmart.plans.warehouse.dimensions import dim_location
@@ -103,3 +104,10 @@ def test_case_series_components(spark):
     want = sorted(map(tuple, comp[comp.series_size >= 2][["case_number", "series_id", "series_size"]].to_numpy().tolist()))
     got = sorted(map(tuple, series.case_series_components(spark, ODD).collect()))
     assert got == want
+
+
+def test_nearest_station_without_any_located_record(spark):
+    points = spark.createDataFrame([(1, None, None)], "crime_id bigint, x int, y int")
+    sites = spark.createDataFrame([("1", 5.0, 5.0)], "name string, x double, y double")
+    (row,) = nearest_site(points, sites, ["name"]).select("crime_id", "nearest.name", "nearest.distance").collect()
+    assert tuple(row) == (1, None, None)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.documents import read_table
 from starmart.llm.tables import count_cells
-from starmart.llm.words import LOWER, NOT_ALPHANUMERIC, Texts, portions, text_index, texts_of
+from starmart.llm.words import LOWER, NOT_ALPHANUMERIC, portions, text_index, texts_of
 from starmart.operators.joins import broadcast_if_small
 from starmart.sources.storage import materialize
 
@@ -35,6 +35,8 @@ GRAM_BITS = 14
 INDEPENDENT_GRAMS = 40
 #: Documents that a smaller group borrows from a larger one.
 BORROWED = 5.0
+#: How likely a text is in no known language before it is read; a few odd words are no proof.
+UNKNOWN_SHARE = 1e-9
 #: A language needs this many documents that declare it.
 LEAST_DOCUMENTS = 10
 
@@ -49,10 +51,12 @@ class Profiles(NamedTuple):
 def _grams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first text, number of texts, hashed sequences, text of each) for portions of the texts.
 
-    Letters count in lower case.  Sequences without a letter or digit are left out.
+    Letters count in lower case.  Digits say nothing about a language, so they
+    count as blanks, and sequences of blanks are left out.
     """
     texts = texts_of(column)
     plain = np.where(NOT_ALPHANUMERIC, np.uint8(0x20), LOWER).astype(np.uint32)
+    plain[ord("0") : ord("9") + 1] = 0x20
     for first, end in portions(texts.offsets, 1 << 20):
         offsets = texts.offsets[first : end + 1] - texts.offsets[first]
         data = plain[texts.data[texts.offsets[first] : texts.offsets[end]]]
@@ -105,6 +109,7 @@ def _text_evidence(evidence: DataFrame, profiles: Profiles) -> DataFrame:
                 found = np.maximum(np.bincount(text, minlength=size), 1)
                 weight = np.minimum(found, INDEPENDENT_GRAMS) / found
                 logs = np.stack([np.bincount(text, x[grams], size) * weight for x in shared.value], axis=1)
+                logs[np.bincount(text, minlength=size) > 0, -1] += np.log(UNKNOWN_SHARE)
                 lists = pa.ListArray.from_arrays(np.arange(0, logs.size + 1, logs.shape[1], np.int32), logs.ravel())
                 yield pa.RecordBatch.from_arrays([*(x[first : first + size] for x in kept), lists], [*others, "chances"])
 
@@ -128,7 +133,7 @@ def identify(evidence: DataFrame, profiles: Profiles) -> DataFrame:
     """Language of each row of (doc_id, text, declared, suffix, host, domain).
 
     Returns (doc_id, language, probability, text_language).  `text_language` is
-    what the text says alone; it is null for a text without letters or digits,
+    what the text says alone; it is null for a text without letters,
     which gets its language from the rest.  Missing evidence, null in any
     column, counts for no language.  Each row gives one row, repeated or without an id.
     """
@@ -205,7 +210,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """`docs` without those whose text is in no known language, or has no letters or digits."""
+    """`docs` without those whose text is in no known language, or has no letters."""
     found = identify(document_evidence(docs), train_profiles(docs))
     rejected = found.where((F.col("language") == UNDETERMINED) | F.col("text_language").isNull()).select("doc_id")
     rejected = materialize(rejected, "no-language")

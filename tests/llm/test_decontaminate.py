@@ -1,7 +1,15 @@
 from starmart.llm.decontaminate import drop_contaminated, shared_spans
 from tests.llm.texts import ALPHANUMERIC_WORDS, ODD_TEXTS, made_up, with_odd_columns, words
 
-ITEMS = [(1, made_up(1, 30)), (2, made_up(2, 12)), (3, "only Three words"), (4, made_up(1, 30)), (5, None), (6, "..."), (7, "one one one one one one one one one one one one")]
+ITEMS = [
+    (1, made_up(1, 30)),
+    (2, made_up(2, 12)),
+    (3, "only Three words"),
+    (4, made_up(1, 30)),
+    (5, None),
+    (6, "..."),
+    (7, "one one one one one one one one one one one one"),
+]
 
 
 def _docs():

@@ -24,8 +24,8 @@ def test_texts_outweigh_and_other_evidence_decides_where_they_say_nothing(spark)
         (100, _text("aa", 1), "bb-BB", "bb", "bb.example", "bb.example"),
         (101, None, "bb", None, None, None),
         (102, "", None, None, "aa.example", "aa.example"),
-        (103, "...", None, "bb", None, None),
-        (104, "4711 0815 1234 5678 9999 0000 31415 27182 16180 14142 17320 " * 3, None, None, None, None),
+        (103, "4711 ... 0815", None, "bb", None, None),
+        (104, "qjx zwqj xxq jwz zjqx wqx jjq xzw qzj wjx zqq xjw " * 3, None, None, None, None),
     ]
     evidence = spark.createDataFrame(rows, "doc_id bigint, text string, declared string, suffix string, host string, domain string")
     found = {r.doc_id: r for r in identify(evidence, profiles).where("doc_id >= 100").collect()}
@@ -35,13 +35,13 @@ def test_texts_outweigh_and_other_evidence_decides_where_they_say_nothing(spark)
 
 
 def test_only_texts_in_no_known_language_go(spark):
-    extra = [(200, None, "aa", "x"), (201, _text("bb", 7, 5), None, None), (202, "12345 67890 " * 30, None, None)]
+    extra = [(200, None, "aa", "x"), (201, _text("bb", 7, 5), None, None), (202, "qjxz wqzj xjqw " * 30, None, None), (203, "12 345 " * 9, None, None)]
     docs = _corpus(spark).where("lang = 'aa' OR doc_id < 30").unionByName(
         spark.createDataFrame(extra, "doc_id bigint, text string, lang string, source string")
     )
     kept = keep_known_languages(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {200, 202}
+    assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {200, 202, 203}
 
 
 def test_evidence_of_pages(spark):

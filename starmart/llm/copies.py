@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.documents import identified, read_table
 from starmart.operators.joins import broadcast_if_small
-from starmart.sources.storage import materialize
+from starmart.sources.storage import materialize, temporary_tables
 
 FIRST_BLOCK_BYTES = 64
 BLOCK_GROWTH = 4
@@ -39,40 +39,36 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     no_group = F.lit(None).cast(texts.schema["doc_id"].dataType)
     rest = texts.select("doc_id", no_group.alias("keep_id"), F.col("text").cast("binary").alias("rest"))
     ended, size = [], FIRST_BLOCK_BYTES
-    while True:
-        split = rest.select(
-            "doc_id",
-            F.col("keep_id").alias("parent"),
-            F.substring("rest", 1, size).alias("block"),
-            (F.length("rest") <= size).alias("ended"),
-            F.expr(f"substring(rest, {size + 1})").alias("rest"),
-        )
-        groups = materialize(
-            split.groupBy("parent", "block", "ended")
-            .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-            .where("group_size > 1"),
-            "copies",
-        )
-        members = materialize(
-            split.alias("s")
-            .join(
-                broadcast_if_small(groups).alias("g"),
-                F.expr("s.parent <=> g.parent AND s.block = g.block AND s.ended = g.ended"),
+    with temporary_tables(docs.sparkSession, "copies") as store:
+        while not ended or not rest.isEmpty():
+            split = rest.select(
+                "doc_id",
+                F.col("keep_id").alias("parent"),
+                F.substring("rest", 1, size).alias("block"),
+                (F.length("rest") <= size).alias("ended"),
+                F.expr(f"substring(rest, {size + 1})").alias("rest"),
             )
-            .select("doc_id", "g.keep_id", "group_size", "s.ended", "rest"),
-            "copies",
-        )
-        ended.append(members.where("ended").select("doc_id", "keep_id", "group_size"))
-        rest = members.where("NOT ended").select("doc_id", "keep_id", "rest")
-        if rest.isEmpty():
-            return reduce(DataFrame.unionByName, ended)
-        size = min(size * BLOCK_GROWTH, LARGEST_BLOCK_BYTES)
+            groups = store(
+                split.groupBy("parent", "block", "ended")
+                .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                .where("group_size > 1")
+            )
+            same = F.expr("s.parent <=> g.parent AND s.block = g.block AND s.ended = g.ended")
+            members = store(
+                split.alias("s")
+                .join(broadcast_if_small(groups).alias("g"), same)
+                .select("doc_id", "g.keep_id", "group_size", "s.ended", "rest")
+            )
+            ended.append(members.where("ended").select("doc_id", "keep_id", "group_size"))
+            rest = members.where("NOT ended").select("doc_id", "keep_id", "rest")
+            size = min(size * BLOCK_GROWTH, LARGEST_BLOCK_BYTES)
+        return materialize(reduce(DataFrame.unionByName, ended), "copies")
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """`docs` without the rows whose text a document of larger id repeats exactly."""
     groups = copy_groups(docs, id_column, text_column)
-    dropped = groups.where("doc_id <> keep_id").select(F.col("doc_id").alias(id_column))
+    dropped = materialize(groups.where("doc_id <> keep_id").select(F.col("doc_id").alias(id_column)), "dropped")
     return docs.join(broadcast_if_small(dropped), id_column, "left_anti")
 
 

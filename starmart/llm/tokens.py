@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from starmart.llm.words import WHITE_SPACE, Texts, Words, hash_words, portions, text_index
 
 #: Pieces remembered by a worker at most; it starts anew beyond them.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 800_000
 
 
 def _other_white_space(texts: Texts) -> np.ndarray:
@@ -102,7 +102,7 @@ def encoder(path: str) -> PieceEncoder:
 
 def encode_portions(path: str, texts: Texts, end_id: int):
     """Yields (first text, end text, ids, bounds) for portions of the texts, so that memory stays bounded."""
-    for first, end in portions(texts.offsets):
+    for first, end in portions(texts.offsets, 1 << 20):
         begin = texts.offsets[first]
         part = Texts(texts.data[begin : texts.offsets[end]], texts.offsets[first : end + 1] - begin)
         yield first, end, *encoder(path).encode(part, end_id)

@@ -5,9 +5,10 @@ documents are joined on a prefix of each set in rare-first order.  Length,
 positional and suffix filters remove most of the joined pairs; what is left is
 verified once per pair, on the sets themselves.
 
-Groups of near copies may be large, and all their pairs are not needed to know
-what hangs together.  First every document is compared with a few leads of each
-n-gram it shares.  Then, for each n-gram, only the documents outside its largest
+Most n-grams are shared by few documents, whose pairs are all looked at.  Groups
+of near copies may be large, though, and all their pairs are not needed to know
+what hangs together.  Where an n-gram has many documents, each is compared with
+a few leads first.  Then only the documents outside the n-gram's largest
 component so far are compared with the rest.  Every pair that could still join
 two components is looked at, so the components are exact.
 
@@ -17,7 +18,7 @@ documents.  Any order gives the same links; this one gives few candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import identified, read_table
+from starmart.llm.tables import count_cells
 from starmart.llm.words import WHITE_SPACE, Texts, chain, find_words, hash_words, mix, portions, texts_of
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import broadcast_if_small
-from starmart.sources.storage import materialize
+from starmart.sources.storage import materialize, temporary_tables
+
+#: Stores a table for as long as a search lasts.
+Store = Callable[[DataFrame], DataFrame]
 
 GRAM_WORDS = 5
 #: Links have at least this many hundredths of their n-grams in common.
 SIMILAR_PERCENT = 80
 
 _CELL_BITS = 20  # size of the table of counts
-_ROW_CELLS = 1 << 10  # cells in one row while counts are added up
 _RANGES = 16  # parts of a set that the suffix filter counts
-_LEADS = 6  # documents of each n-gram that all others of it are compared with first
+_LEADS = 16  # where more documents share an n-gram, all are compared with so many of them first
 
 
 def _sets(column: pa.Array, gram: int) -> Iterator[np.ndarray]:
@@ -67,36 +71,12 @@ def _cells(grams: np.ndarray) -> np.ndarray:
 
 def gram_rarity(texts: DataFrame, gram: int) -> np.ndarray:
     """For each cell of the table, the magnitude of the number of documents with an n-gram in it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << _CELL_BITS, np.int64)
-        for batch in batches:
-            for grams in _sets(batch.column(1), gram):
-                np.add.at(table, _cells(grams), 1)
-        if table.any():
-            yield rows(enumerate(table.reshape(-1, _ROW_CELLS)))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[row] = totals.get(row, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield rows(totals.items())
-
-    def rows(items) -> pa.RecordBatch:
-        items = list(items)
-        blobs = pa.array([x.tobytes() for _, x in items], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in items], pa.int32()), blobs], ["row", "counts"])
-
-    schema = "row int, counts binary"
-    table = np.zeros((1 << _CELL_BITS) // _ROW_CELLS * _ROW_CELLS, np.int64).reshape(-1, _ROW_CELLS)
-    for row in texts.mapInArrow(count, schema).repartition("row").mapInArrow(add, schema).collect():  # of fixed size
-        table[row["row"]] = np.frombuffer(row["counts"], np.int64)
-    return np.log2(table.reshape(-1) + 1).astype(np.uint8)
+    counts = count_cells(texts, lambda batch: map(_cells, _sets(batch.column(1), gram)), 1 << _CELL_BITS)
+    return np.log2(counts + 1).astype(np.uint8)
 
 
 def gram_sets(texts: DataFrame, gram: int, percent: int) -> DataFrame:
-    """Store per document the size of its set, a signature, its members by range, and its rarest members."""
+    """Per document the size of its set, a signature, its members by range, and its rarest members."""
     rarity = texts.sparkSession.sparkContext.broadcast(gram_rarity(texts, gram))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +110,7 @@ def gram_sets(texts: DataFrame, gram: int, percent: int) -> DataFrame:
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, size int, sum bigint, xor bigint, ranges array<int>, prefix array<bigint>"
-    return materialize(texts.mapInArrow(describe, schema), "gram-sets")
+    return texts.mapInArrow(describe, schema)
 
 
 def _least_shared(a: Column, b: Column, percent: int) -> Column:
@@ -147,21 +127,20 @@ def _could_match(a: str, b: str, percent: int) -> Column:
     )
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, gram: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, gram: int, percent: int, store: Store) -> DataFrame:
     """Those of the distinct pairs (src, dst) whose sets are similar enough; stored."""
     sides = {x: sets.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("ranges").alias(f"{x}_ranges")) for x in ("src", "dst")}
     common = F.aggregate(
         F.zip_with("src_ranges", "dst_ranges", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x
     )
     # Suffix filter: sets share no more members than the smaller part of each range has.
-    pairs = materialize(
+    pairs = store(
         pairs.join(sides["src"], "src")
         .join(sides["dst"], "dst")
         .where(common >= _least_shared(F.col("src_size"), F.col("dst_size"), percent))
-        .select("src", "dst"),
-        "candidates",
+        .select("src", "dst")
     )
-    needed = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    needed = store(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,14 +157,13 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, gram: int, per
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    grams = materialize(
-        texts.join(broadcast_if_small(needed), "doc_id", "left_semi").mapInArrow(members, f"doc_id {id_type}, grams binary"), "grams"
-    )
+    needed_texts = texts.join(broadcast_if_small(needed), "doc_id", "left_semi")
+    grams = store(needed_texts.mapInArrow(members, f"doc_id {id_type}, grams binary"))
     both = pairs.join(grams.withColumnsRenamed({"doc_id": "src", "grams": "src_grams"}), "src").join(
         grams.withColumnsRenamed({"doc_id": "dst", "grams": "dst_grams"}), "dst"
     )
     both = both.select("src", "dst", "src_grams", "dst_grams")
-    return materialize(both.mapInArrow(compare, f"src {id_type}, dst {id_type}"), "links")
+    return store(both.mapInArrow(compare, f"src {id_type}, dst {id_type}"))
 
 
 def _pairs(a: str, b: str) -> list[Column]:
@@ -209,60 +187,57 @@ def near_copy_groups(
     table gives no rows.  Returns (doc_id, n_shingles, component_id).
     """
     texts = identified(docs, id_column, text_column)
-    sets = gram_sets(texts, gram, percent)
-    # Equal sets form one class, for which its smallest id stands.
-    classes = materialize(
-        sets.where("size > 0").groupBy("size", "sum", "xor").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"),
-        "classes",
+    with temporary_tables(docs.sparkSession, "near-copies") as store:
+        sets = store(gram_sets(texts, gram, percent))
+        # Equal sets form one class, for which its smallest id stands.
+        alike = ["size", "sum", "xor"]
+        classes = sets.where("size > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+        classes = store(classes.where("n > 1").drop("n"))
+        members = sets.select("doc_id", *alike).join(broadcast_if_small(classes), alike, "left")
+        members = materialize(members.select("doc_id", "size", F.coalesce("first_id", "doc_id").alias("first_id")), "members")
+        links = _links(texts, sets, members.where("first_id <> doc_id").select("doc_id"), gram, percent, store)
+        linked = links.select(F.explode(F.array("src", "dst")).alias("id"))
+        groups = materialize(connected_components(linked, links), "groups")
+    return members.join(broadcast_if_small(groups), F.col("first_id") == F.col("id"), "left").select(
+        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "first_id").alias("component_id")
     )
-    members = sets.select("doc_id", "size", "sum", "xor").join(broadcast_if_small(classes.drop("n")), ["size", "sum", "xor"], "left")
-    members = materialize(members.select("doc_id", "size", F.coalesce("first_id", "doc_id").alias("first_id")), "members")
-    repeats = members.where("first_id <> doc_id").select("doc_id")
 
+
+def _links(texts: DataFrame, sets: DataFrame, repeats: DataFrame, gram: int, percent: int, store: Store) -> DataFrame:
+    """Links (src, dst) between different sets, enough to connect all that hang together."""
     grams = sets.join(broadcast_if_small(repeats), "doc_id", "left_anti").select(
         "doc_id", "size", F.posexplode("prefix").alias("position", "gram")
     )
-    shared = materialize(grams.groupBy("gram").count().where("count > 1").select("gram"), "shared")
-    entries = materialize(grams.join(broadcast_if_small(shared), "gram"), "entries")
+    shared = store(grams.groupBy("gram").count().where("count > 1"))
+    entries = store(grams.join(shared, "gram"))
+    few, many = entries.where(F.col("count") <= _LEADS + 1), entries.where(F.col("count") > _LEADS + 1)
+    same_gram = F.col("a.gram") == F.col("b.gram")
 
-    entry = F.struct("doc_id", "size", "position")
-    leads = materialize(
-        entries.groupBy("gram").agg(
-            F.array_distinct(F.array(*[F.min_by(entry, F.xxhash64("doc_id", F.lit(i))) for i in range(_LEADS)])).alias("leads")
-        ),
-        "leads",
+    of_few = few.alias("a").join(
+        few.alias("b"), same_gram & (F.col("a.doc_id") < F.col("b.doc_id")) & _could_match("a", "b", percent)
     )
-    with_leads = entries.join(broadcast_if_small(leads), "gram").select(entry.alias("a"), F.explode("leads").alias("b"))
-    with_leads = with_leads.where("a.doc_id <> b.doc_id").where(_could_match("a", "b", percent))
-    first = materialize(with_leads.select(*_pairs("a", "b")).distinct(), "first-pairs")
-    links = verified(first, sets, texts, gram, percent)
-
-    found = connected_components(entries.select(F.col("doc_id").alias("id")), links)
-    found = materialize(found, "found")
-    placed = materialize(entries.join(broadcast_if_small(found), F.col("doc_id") == F.col("id")).drop("id"), "placed")
-    apart = (
-        placed.groupBy("gram", "component")
-        .count()
-        .groupBy("gram")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    apart = materialize(apart.drop("n"), "apart")
-    open_entries = materialize(placed.join(broadcast_if_small(apart), "gram"), "open")
-    outside = open_entries.where("component <> largest")
-    rest = (
-        open_entries.alias("a")
-        .join(outside.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & _could_match("a", "b", percent))
-        .select(*_pairs("a", "b"))
-        .distinct()
-        .join(first, ["src", "dst"], "left_anti")
-    )
-    more = verified(rest, sets, texts, gram, percent)
-    groups = materialize(connected_components(found.select("id"), links.unionByName(more)), "groups")
-    return (
-        members.join(broadcast_if_small(groups), F.col("first_id") == F.col("id"), "left")
-        .select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "first_id").alias("component_id"))
+    entry = F.struct("doc_id", "size", "position")
+    leads = F.array_distinct(F.array(*[F.min_by(entry, F.xxhash64("doc_id", F.lit(i))) for i in range(_LEADS)]))
+    leads = store(many.groupBy("gram").agg(leads.alias("leads")))
+    of_many = many.join(leads, "gram").select(entry.alias("a"), F.explode("leads").alias("b"))
+    of_many = of_many.where("a.doc_id <> b.doc_id").where(_could_match("a", "b", percent))
+    first = store(of_few.select(*_pairs("a", "b")).unionByName(of_many.select(*_pairs("a", "b"))).distinct())
+    links = verified(first, sets, texts, gram, percent, store)
+    if many.isEmpty():
+        return links
+
+    found = store(connected_components(many.select(F.col("doc_id").alias("id")), links))
+    placed = store(many.join(broadcast_if_small(found), F.col("doc_id") == F.col("id")).drop("id"))
+    sizes = placed.groupBy("gram", "component").agg(F.count("*").alias("n"))
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    apart = store(sizes.groupBy("gram").agg(largest, F.count("*").alias("components")).where("components > 1"))
+    placed = store(placed.join(apart, "gram"))
+    rest = placed.alias("a").join(
+        placed.where("component <> largest").alias("b"),
+        same_gram & (F.col("a.component") != F.col("b.component")) & _could_match("a", "b", percent),
     )
+    rest = store(rest.select(*_pairs("a", "b")).distinct().join(first, ["src", "dst"], "left_anti"))
+    return links.unionByName(verified(rest, sets, texts, gram, percent, store))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

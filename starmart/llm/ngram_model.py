@@ -40,11 +40,11 @@ from starmart.sources.storage import materialize, scratch_path
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Bytes of text for each shard of pairs.
-SHARD_TEXT_BYTES = 24 << 20
+SHARD_TEXT_BYTES = 16 << 20
 #: Pairs that a task gathers before it sends their counts.
-BUFFERED_PAIRS = 4_000_000
+BUFFERED_PAIRS = 2_000_000
 #: The pairs of a first word that occurs so often are spread over all shards.
-SPREAD_COUNT = 750_000
+SPREAD_COUNT = 500_000
 
 #: What the numbers of a block are: occurrences of a word, different words before it, different
 #: words after it that followed once, twice or more often, or how many pairs occur 1 to 4 times.
@@ -125,7 +125,7 @@ def _count_words(texts: DataFrame, shards: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, tokens, _ in _tokens(batch.column(0), 16 << 20):
+            for _, tokens, _ in _tokens(batch.column(0), 4 << 20):
                 yield _blocks(WORD_COUNTS, *np.unique(tokens, return_counts=True), shards)
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
@@ -347,7 +347,7 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, tokens, bounds in _tokens(batch.column(1), 8 << 20):
+            for first, tokens, bounds in _tokens(batch.column(1), 4 << 20):
                 counts, chances = _probabilities(model, tokens)
                 base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.known + 1)))
                 add = lambda x: np.add.reduceat(x, bounds[:-1])

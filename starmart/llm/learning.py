@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small
+from starmart.sources.storage import materialize
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
@@ -15,10 +16,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column
     Of equal texts one is enough to learn from, the one of smallest id; it has
     the greatest label where several rows label it.
     """
+    # The small tables are stored, so that their sizes are known and the texts need not move.
     chosen = labels.where(learn & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    chosen = materialize(chosen, "labels")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(broadcast_if_small(chosen), "doc_id")
     first = texts.groupBy(F.xxhash64("text").alias("hash"), F.length("text")).agg(F.min("doc_id").alias("doc_id"))
-    return texts.join(broadcast_if_small(first.select("doc_id")), "doc_id", "left_semi")
+    return texts.join(broadcast_if_small(materialize(first.select("doc_id"), "first-texts")), "doc_id", "left_semi")
 
 
 def sampled(rows: DataFrame, size: int) -> DataFrame:

@@ -18,7 +18,7 @@ from starmart.sources.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that the corpus knows."""
+    """Drop documents without letters, and noise that fits no language of the corpus."""
     return language.keep_known_languages(docs)
 
 

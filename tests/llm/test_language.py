@@ -1,6 +1,8 @@
 import random
 
-from starmart.llm.language import identify, keep_known_languages, page_evidence, train_profiles
+from pyspark.sql import functions as F
+
+from starmart.llm.language import identify, keep_known_languages, page_evidence, page_languages, train_profiles
 
 #: Made-up syllables for two invented languages.
 SYLLABLES = {"aa": ["ba", "lo", "mi", "ne", "su"], "bb": ["krz", "ght", "schp", "ürt", "vlk"]}
@@ -57,3 +59,34 @@ def test_no_documents(spark):
     docs = _corpus(spark).limit(0)
     assert train_profiles(docs).languages == ["und"]
     assert keep_known_languages(docs).count() == 0
+
+
+#: Sentences made up for these tests, in languages that the corpus above lacks.
+SENTENCES = {
+    "el": "Ο καιρός σήμερα είναι καλός και τα παιδιά παίζουν στην αυλή του σχολείου μέχρι το μεσημέρι.",
+    "ru": "Сегодня хорошая погода, и дети играют во дворе школы до самого обеда, а потом идут домой.",
+    "fi": "Sää on tänään hyvä ja lapset leikkivät koulun pihalla puoleenpäivään asti ja menevät sitten kotiin.",
+    "pl": "Pogoda jest dzisiaj dobra, a dzieci bawią się na podwórku szkolnym do południa i potem idą do domu.",
+}
+
+
+def test_rare_and_undeclared_languages_stay(spark):
+    schema = "doc_id bigint, text string, lang string, source string"
+    rare = [(300 + i, t, x if declared else None, None) for declared in (0, 1) for i, (x, t) in enumerate(SENTENCES.items(), 10 * declared)]
+    rare.append((400, _text("aa", 400), "cc", None))
+    docs = _corpus(spark).unionByName(spark.createDataFrame(rare, schema))
+    assert keep_known_languages(docs).count() == docs.count()
+    # The second invented language has hardly any vowels, so only its declared texts show that it is one.
+    undeclared = docs.where("lang IS NULL OR lang <> 'bb'").withColumn("lang", F.lit(None).cast("string"))
+    for few in (docs.where("doc_id < 4"), undeclared):
+        assert keep_known_languages(few).count() == few.count()
+
+
+def test_pages_in_a_language_of_their_own(spark, scratch_dir):
+    _corpus(spark).write.parquet(f"{scratch_dir}/documents.parquet")
+    html = [f'<html lang="{x}"><p>{t}</p></html>' for x, t in SENTENCES.items()]
+    html += [f'<html lang="cc"><p>{_text("aa", 500)}</p></html>']
+    rows = [(i, f"https://{i}.example/", x) for i, x in enumerate(html)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = page_languages(spark, scratch_dir).orderBy("page_id").collect()
+    assert [r.language for r in found] == [*SENTENCES, "aa"]

@@ -1,20 +1,23 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus.
-
-Each task counts the word pairs of its documents and sends every different pair
-once, as arrays of 64-bit word hashes, to one of many shards.  A shard holds all
-pairs of a first word; those of very frequent first words are spread over all
-shards, so that none outgrows the others.  Each shard is stored as sorted arrays
-in a shared folder.  Workers map these files into memory to score texts, so the
-model may be larger than their memory, and only the pages that a batch of texts
-needs are read.
-
-The probability of word w after word v is
-
-    (c(v w) - D(c(v w))) / c(v) + gamma(v) * p(w)
-
-where p(w) follows in the same way from the number of different words seen
-before w, and shares what its discounts leave equally among all known words and
-one unknown word.
+"""Interpolated modified Kneser-Ney trigram model of a corpus.
+
+Each task counts the word triples of its documents and sends every different
+triple once, as arrays of 64-bit word hashes, to one of many shards.  A shard
+holds all triples that begin with the same two words; where both are very
+frequent, their triples are spread over all shards, so that none outgrows the
+others.  The different triples then tell how many words were seen before each
+pair, and the different pairs how many before each word.  Each shard is stored as
+sorted arrays in a shared folder.  Workers map these files into memory to score
+texts, so the model may be larger than their memory, and only the pages that a
+batch of texts needs are read.
+
+The probability of word w after the words u v is
+
+    (c(u v w) - D(c(u v w))) / c(u v) + gamma(u v) * p(w | v)
+
+where p(w | v) follows in the same way from the number of different words seen
+before v w, and p(w) from the number of different words seen before w.  The
+latter shares what its discounts leave equally among all known words and one
+unknown word.
 """
 
 from __future__ import annotations
@@ -39,18 +42,24 @@ from starmart.sources.storage import materialize, scratch_path
 
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Bytes of text for each shard of pairs.
+#: Bytes of text for each shard.
 SHARD_TEXT_BYTES = 16 << 20
-#: Pairs that a task gathers before it sends their counts.
-BUFFERED_PAIRS = 2_000_000
-#: The pairs of a first word that occurs so often are spread over all shards.
+#: Triples that a task gathers before it sends their counts.
+BUFFERED_TRIPLES = 2_000_000
+#: What begins with words that each occur so often is spread over all shards.
 SPREAD_COUNT = 500_000
 
 #: What the numbers of a block are: occurrences of a word, different words before it, different
-#: words after it that followed once, twice or more often, or how many pairs occur 1 to 4 times.
-WORD_COUNTS, SEEN_BEFORE, *FOLLOWERS, PAIR_COUNTS = range(6)
+#: pairs of a word before and one after it, different words after it whose pair was seen after one,
+#: two or more words, or how many pairs were seen after 1 to 4 words.  For two words that are spread:
+#: their occurrences, and different words after them that followed once, twice or more often.  Last,
+#: how many triples occur 1 to 4 times, and pairs themselves.
+WORD_COUNTS, SEEN_BEFORE, AROUND, *FOLLOWERS, PAIR_COUNTS = range(7)
+CONTEXT_COUNTS, *CONTEXT_FOLLOWERS, TRIPLE_COUNTS, PAIRS = range(7, 13)
+_CONTEXT = ["counts", "once", "twice", "often"]
 _BLOCKS = "shard int, kind int, keys binary, numbers binary"
-_PAIRS = "shard int, firsts binary, runs binary, seconds binary, numbers binary"
+_TRIPLES = "shard int, firsts binary, runs binary, befores binary, seconds binary, numbers binary"
+_PARTS = "shard int, kind int, keys binary, runs binary, seconds binary, numbers binary"
 
 
 class Model(NamedTuple):
@@ -62,6 +71,7 @@ class Model(NamedTuple):
     tokens: int
     known: int  # different tokens
     pairs: int  # different pairs
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_rest: float  # what the discounts leave of p(w)
@@ -85,6 +95,13 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], tokens[:-1]]) if len(tokens) else tokens
 
 
+def _two_before(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token two places before each, END where the text has none."""
+    found = _before(_before(tokens))
+    found[bounds[:-1]] = END
+    return found
+
+
 def _add_up(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, where each first occurs, and the sums of their numbers."""
     order = np.argsort(keys, kind="stable")
@@ -102,6 +119,13 @@ def _pair_shard(firsts: np.ndarray, pairs: np.ndarray, spread: np.ndarray, shard
     return _word_shard(np.where(np.isin(firsts, spread), pairs, firsts), shards)
 
 
+def _triple_shard(
+    befores: np.ndarray, firsts: np.ndarray, triples: np.ndarray, spread: np.ndarray, shards: int
+) -> np.ndarray:
+    often = np.isin(befores, spread) & np.isin(firsts, spread)
+    return _word_shard(np.where(often, triples, chain(befores, firsts)), shards)
+
+
 def _rows(schema: str, columns: list[list]) -> pa.RecordBatch:
     names = [x.split() for x in schema.split(", ")]
     kinds = {"int": pa.int32(), "binary": pa.binary()}
@@ -148,37 +172,42 @@ def _frequent_words(counts: DataFrame, least: int) -> np.ndarray:
     return np.sort(np.array([x.word for x in found], np.int64).view(np.uint64))
 
 
-def _count_pairs(texts: DataFrame, spread: np.ndarray, shards: int) -> DataFrame:
-    """How often each task saw each pair, in rows for the shards."""
+def _pack(shard: np.ndarray, firsts: np.ndarray, *others: np.ndarray) -> list[list]:
+    """Columns of rows for the shards: its number, different first words, how often each comes, and the others in that order."""
+    order = np.lexsort((firsts, shard))
+    shard, firsts, *others = (x[order] for x in (shard, firsts, *others))
+    found, at = np.unique(shard, return_index=True)
+    columns = [found, *([] for _ in range(2 + len(others)))]
+    for a, b in zip(at, np.append(at[1:], len(shard))):
+        words, runs = np.unique(firsts[a:b], return_counts=True)
+        for column, x in zip(columns[1:], (words, runs.astype(np.uint32), *(y[a:b] for y in others))):
+            column.append(x.tobytes())
+    return columns
 
-    def send(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        firsts, seconds = (np.concatenate(x) for x in zip(*gathered))
-        pairs, at, numbers = _add_up(chain(firsts, seconds), np.ones(len(firsts), np.int64))
-        firsts, seconds = firsts[at], seconds[at]
-        shard = _pair_shard(firsts, pairs, spread, shards)
-        order = np.lexsort((firsts, shard))
-        firsts, seconds, numbers, shard = firsts[order], seconds[order], numbers[order], shard[order]
-        found, at = np.unique(shard, return_index=True)
-        columns = [found, [], [], [], []]
-        for a, b in zip(at, np.append(at[1:], len(shard))):
-            words, runs = np.unique(firsts[a:b], return_counts=True)
-            for column, x in zip(columns[1:], (words, runs.astype(np.uint32), seconds[a:b], numbers[a:b].astype(np.uint32))):
-                column.append(x.tobytes())
-        return _rows(_PAIRS, columns)
+
+def _count_triples(texts: DataFrame, spread: np.ndarray, shards: int) -> DataFrame:
+    """How often each task saw each triple, in rows for the shards."""
+
+    def send(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        befores, firsts, seconds = (np.concatenate(x) for x in zip(*gathered))
+        triples, at, numbers = _add_up(chain(chain(befores, firsts), seconds), np.ones(len(firsts), np.int64))
+        befores, firsts, seconds = befores[at], firsts[at], seconds[at]
+        shard = _triple_shard(befores, firsts, triples, spread, shards)
+        return _rows(_TRIPLES, _pack(shard, firsts, befores, seconds, numbers.astype(np.uint32)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
-            for _, tokens, _ in _tokens(batch.column(0), 4 << 20):
-                gathered.append((_before(tokens), tokens))
+            for _, tokens, bounds in _tokens(batch.column(0), 4 << 20):
+                gathered.append((_two_before(tokens, bounds), _before(tokens), tokens))
                 size += len(tokens)
-                if size >= BUFFERED_PAIRS:
+                if size >= BUFFERED_TRIPLES:
                     yield send(gathered)
                     gathered, size = [], 0
         if size:
             yield send(gathered)
 
-    return texts.mapInArrow(count, _PAIRS)
+    return texts.mapInArrow(count, _TRIPLES)
 
 
 def _store(folder: str, name: str, array: np.ndarray) -> None:
@@ -229,22 +258,80 @@ def _uri(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/+", "file:///", store.makeQualified(hadoop).toString())
 
 
-def _store_pairs(pairs: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Store each shard's pairs; return, as blocks, what follows from them for single words."""
+def _by_follower(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys, the sums of their numbers, and how many of these are 1, 2 and more."""
+    found, each = np.unique(keys, return_inverse=True)
+    level = np.minimum(numbers, 3)
+    sums = [np.bincount(each, numbers, len(found)), *(np.bincount(each[level == i], minlength=len(found)) for i in (1, 2, 3))]
+    return found, [x.astype(np.int64) for x in sums]
+
+
+def _store_triples(triples: DataFrame, spread: np.ndarray, folder: str, shards: int) -> DataFrame:
+    """Store each shard's triples and the two words that they begin with; return what follows for pairs, and for words that are spread."""
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         firsts = np.repeat(_join(table, "firsts", np.uint64), _join(table, "runs", np.uint32))
+        befores, seconds = _join(table, "befores", np.uint64), _join(table, "seconds", np.uint64)
+        numbers = _join(table, "numbers", np.uint32).astype(np.int64)
+        found, at, numbers = _add_up(chain(chain(befores, firsts), seconds), numbers)
+        befores, firsts, seconds = befores[at], firsts[at], seconds[at]
+        shard = key[0].as_py()
+        _store(folder, f"triples-{shard}", found)
+        _store(folder, f"triple-counts-{shard}", numbers.astype(np.uint32))
+
+        contexts, often = chain(befores, firsts), np.isin(befores, spread) & np.isin(firsts, spread)
+        whole, sums = _by_follower(contexts[~often], numbers[~often])
+        for name, array in zip(["contexts", *(f"context-{x}" for x in _CONTEXT)], [whole, *(x.astype(np.uint32) for x in sums)]):
+            _store(folder, f"{name}-{shard}", array)
+        parts, sums = _by_follower(contexts[often], numbers[often])
+        blocks = [_blocks(kind, parts, x, shards) for kind, x in zip((CONTEXT_COUNTS, *CONTEXT_FOLLOWERS), sums)]
+        blocks.append(_rows(_BLOCKS, [[0], [TRIPLE_COUNTS], [b""], [_by_number(numbers).tobytes()]]))
+
+        pairs, at, numbers = _add_up(chain(firsts, seconds), np.ones(len(firsts), np.int64))
+        firsts, seconds = firsts[at], seconds[at]
+        found, *columns = _pack(_pair_shard(firsts, pairs, spread, shards), firsts, seconds, numbers.astype(np.uint32))
+        rows = [_rows(_PARTS, [found, [PAIRS] * len(found), *columns])]
+        for x in blocks:
+            none = [None] * len(x)
+            rows.append(_rows(_PARTS, [x.column(0), x.column(1), x.column(2), none, none, x.column(3)]))
+        return pa.Table.from_batches(rows)
+
+    return materialize(triples.groupBy("shard").applyInArrow(merge, _PARTS), "pair-parts")
+
+
+def _store_spread(blocks: DataFrame, folder: str) -> None:
+    """Store what is known of two words whose triples are spread."""
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        kinds = table.column("kind").to_numpy()
+        contexts = np.unique(_join(table, "keys", np.uint64))
+        _store(folder, f"spread-{key[0].as_py()}", contexts)
+        for name, kind in zip(_CONTEXT, (CONTEXT_COUNTS, *CONTEXT_FOLLOWERS)):
+            part = table.filter(pa.array(kinds == kind))
+            at = np.searchsorted(contexts, _join(part, "keys", np.uint64))
+            sums = np.bincount(at, _join(part, "numbers", np.int64), len(contexts))
+            _store(folder, f"spread-{name}-{key[0].as_py()}", sums)
+        return pa.table({"contexts": pa.array([len(contexts)], pa.int64())})
+
+    blocks.groupBy("shard").applyInArrow(merge, "contexts bigint").collect()
+
+
+def _store_pairs(pairs: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Store after how many words each pair was seen; return, as blocks, what follows for single words."""
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        firsts = np.repeat(_join(table, "keys", np.uint64), _join(table, "runs", np.uint32))
         seconds = _join(table, "seconds", np.uint64)
         found, at, numbers = _add_up(chain(firsts, seconds), _join(table, "numbers", np.uint32).astype(np.int64))
         shard = key[0].as_py()
         _store(folder, f"pairs-{shard}", found)
         _store(folder, f"pair-counts-{shard}", numbers.astype(np.uint32))
+        words, sums = _by_follower(firsts[at], numbers)
         blocks = [
             _blocks(SEEN_BEFORE, *np.unique(seconds[at], return_counts=True), shards),
             _rows(_BLOCKS, [[0], [PAIR_COUNTS], [b""], [_by_number(numbers).tobytes()]]),
+            *(_blocks(kind, words, x, shards) for kind, x in zip((AROUND, *FOLLOWERS), sums)),
         ]
-        for i, kind in enumerate(FOLLOWERS, 1):
-            blocks.append(_blocks(kind, *np.unique(firsts[at][np.minimum(numbers, 3) == i], return_counts=True), shards))
         return pa.Table.from_batches(blocks)
 
     return materialize(pairs.groupBy("shard").applyInArrow(merge, _BLOCKS), "word-parts")
@@ -258,12 +345,12 @@ def _store_words(blocks: DataFrame, folder: str, discounts: np.ndarray) -> list:
         part = lambda kind: table.filter(pa.array(kinds == kind))
         words = np.unique(_join(part(WORD_COUNTS), "keys", np.uint64))
         columns = []
-        for kind in (WORD_COUNTS, SEEN_BEFORE, *FOLLOWERS):
+        for kind in (WORD_COUNTS, SEEN_BEFORE, AROUND, *FOLLOWERS):
             at = np.searchsorted(words, _join(part(kind), "keys", np.uint64))
             columns.append(np.bincount(at, _join(part(kind), "numbers", np.int64), len(words)))
-        counts, seen, *followers = columns
-        rest = sum(d * n for d, n in zip(discounts[1:], followers)) / counts
-        for name, array in (("words", words), ("word-counts", counts), ("word-seen", seen), ("word-rest", rest)):
+        counts, seen, around, *followers = columns
+        rest = sum(d * n for d, n in zip(discounts[1:], followers)) / around
+        for name, array in (("words", words), ("word-counts", counts), ("word-seen", seen), ("word-around", around), ("word-rest", rest)):
             _store(folder, f"{name}-{key[0].as_py()}", array)
         numbers = [int(counts.sum()), len(words), int(seen.sum()), *map(int, _by_number(seen.astype(np.int64)))]
         return pa.table({"numbers": pa.array([numbers], pa.list_(pa.int64()))})
@@ -287,16 +374,21 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
 
     counts = _count_words(texts, shards)
     spread = _frequent_words(counts, SPREAD_COUNT)
-    parts = _store_pairs(_count_pairs(texts, spread, shards), folder, shards)
-    by_number = [np.frombuffer(x.numbers, np.int64) for x in parts.where(F.col("kind") == PAIR_COUNTS).collect()]
-    pair_discounts = _discounts(np.sum(by_number, axis=0) if by_number else np.zeros(4))
+    found = _store_triples(_count_triples(texts, spread, shards), spread, folder, shards)
+    _store_spread(found.where(F.col("kind").between(CONTEXT_COUNTS, CONTEXT_FOLLOWERS[-1])), folder)
+    parts = _store_pairs(found.where(F.col("kind") == PAIRS), folder, shards)
+
+    def discounts(rows: DataFrame, kind: int) -> np.ndarray:
+        by_number = [np.frombuffer(x.numbers, np.int64) for x in rows.where(F.col("kind") == kind).select("numbers").collect()]
+        return _discounts(np.sum(by_number, axis=0) if by_number else np.zeros(4))
+
+    triple_discounts, pair_discounts = discounts(found, TRIPLE_COUNTS), discounts(parts, PAIR_COUNTS)
     sizes = _store_words(counts.unionByName(parts.where(F.col("kind") != PAIR_COUNTS)), folder, pair_discounts)
     tokens, known, pairs, *by_number = np.sum([x.numbers for x in sizes], axis=0).tolist() if sizes else [0] * 7
     word_discounts = _discounts(np.array(by_number))
     taken = word_discounts[1:] @ [by_number[0], by_number[1], known - by_number[0] - by_number[1]]
-    return Model(
-        folder, shards, spread, tokens, known, pairs, pair_discounts, word_discounts, taken / pairs if pairs else 1.0
-    )
+    rest = taken / pairs if pairs else 1.0
+    return Model(folder, shards, spread, tokens, known, pairs, triple_discounts, pair_discounts, word_discounts, rest)
 
 
 def _look_up(model: Model, shard: np.ndarray, keys: np.ndarray, name: str, columns: list[str]) -> list[np.ndarray]:
@@ -316,11 +408,11 @@ def _look_up(model: Model, shard: np.ndarray, keys: np.ndarray, name: str, colum
     return found
 
 
-def _probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, how often the model has seen it, and its probability after the one before."""
+def _probabilities(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, how often the model has seen it, and its probability after the two before."""
     words, each = np.unique(tokens, return_inverse=True)
-    counts, seen, rest = _look_up(
-        model, _word_shard(words, model.shards), words, "words", ["word-counts", "word-seen", "word-rest"]
+    counts, seen, around, rest = _look_up(
+        model, _word_shard(words, model.shards), words, "words", ["word-counts", "word-seen", "word-around", "word-rest"]
     )
     alone = model.word_rest / (model.known + 1)
     if model.pairs:
@@ -333,8 +425,21 @@ def _probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.nda
     shard = _pair_shard(before[first], pairs, model.spread, model.shards)
     (times,) = _look_up(model, shard, pairs, "pairs", ["pair-counts"])
     kept = (times - model.pair_discounts[np.minimum(times, 3).astype(int)])[pair_of]
-    known = counts[context] > 0
-    return counts[each], kept / np.maximum(counts[context], 1) + np.where(known, rest[context], 1.0) * alone[each]
+    known = around[context] > 0
+    after_one = kept / np.maximum(around[context], 1) + np.where(known, rest[context], 1.0) * alone[each]
+
+    two_before = _two_before(tokens, bounds)
+    contexts, context = np.unique(chain(two_before, before), return_inverse=True)
+    shard = _word_shard(contexts, model.shards)
+    whole = _look_up(model, shard, contexts, "contexts", [f"context-{x}" for x in _CONTEXT])
+    parts = _look_up(model, shard, contexts, "spread", [f"spread-{x}" for x in _CONTEXT])
+    total, *followers = (a + b for a, b in zip(whole, parts))  # each is in one of them
+    rest = np.where(total > 0, sum(d * n for d, n in zip(model.triple_discounts[1:], followers)) / np.maximum(total, 1), 1.0)
+    triples, first, triple_of = np.unique(chain(contexts[context], tokens), return_index=True, return_inverse=True)
+    shard = _triple_shard(two_before[first], before[first], triples, model.spread, model.shards)
+    (times,) = _look_up(model, shard, triples, "triples", ["triple-counts"])
+    kept = (times - model.triple_discounts[np.minimum(times, 3).astype(int)])[triple_of]
+    return counts[each], kept / np.maximum(total, 1)[context] + rest[context] * after_one
 
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -348,7 +453,7 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, tokens, bounds in _tokens(batch.column(1), 4 << 20):
-                counts, chances = _probabilities(model, tokens)
+                counts, chances = _probabilities(model, tokens, bounds)
                 base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.known + 1)))
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 total, size = add(np.log10(chances)), np.diff(bounds)

@@ -134,6 +134,20 @@ def hourly_counts_stream(spark: SparkSession, feed_dir: str, out_dir: str, check
     return read_batches(spark, deltas).groupBy("window_start", "district").agg(F.sum("reports").cast("bigint").alias("reports"))
 
 
+def newest_before(per_arrival: DataFrame) -> DataFrame:
+    """Add `_before` to rows of (ingested_at, _max): the greatest `_max` of strictly earlier arrivals.
+
+    Each arrival time comes once.  One task orders the hours; the arrivals of each hour are ordered apart.
+    """
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    timed = per_arrival.withColumn("_hour", F.floor(F.unix_seconds("ingested_at") / 3600))
+    hours = timed.groupBy("_hour").agg(F.max("_max").alias("_newest"))
+    hours = hours.select("_hour", F.max("_newest").over(earlier(Window.orderBy("_hour"))).alias("_hours_before"))
+    within = F.max("_max").over(earlier(Window.partitionBy("_hour").orderBy("ingested_at")))
+    joined = timed.withColumn("_within", within).join(hours, "_hour")
+    return joined.select("ingested_at", "_max", F.greatest("_within", "_hours_before").alias("_before"))
+
+
 def late_reports_stream(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, days: int = 30
 ) -> DataFrame:
@@ -156,9 +170,7 @@ def late_reports_stream(
         if prior is not None:
             per_arrival = per_arrival.unionByName(prior.select("ingested_at", F.col("seen").alias("_max")))
             per_arrival = per_arrival.groupBy("ingested_at").agg(F.max("_max").alias("_max"))
-        order = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-        running = per_arrival.withColumn("_before", F.max("_max").over(order))
-        seen = rows.join(running.select("ingested_at", "_before"), "ingested_at")
+        seen = rows.join(newest_before(per_arrival).select("ingested_at", "_before"), "ingested_at")
         late = seen.where(F.col("_before").isNotNull() & (F.col("occ") < F.col("_before") - F.expr(f"INTERVAL {days} DAYS")))
         write_batch(
             late.select(
@@ -171,9 +183,10 @@ def late_reports_stream(
             batch_id,
         )
         # Two rows are enough for later batches: the newest event before the last arrival, and at it.
-        last = F.max("ingested_at").over(Window.partitionBy())
+        last = per_arrival.agg(F.max("ingested_at").alias("_end"))
         newest = (
-            per_arrival.withColumn("_last", F.col("ingested_at") == last)
+            per_arrival.crossJoin(F.broadcast(last))
+            .withColumn("_last", F.col("ingested_at") == F.col("_end"))
             .groupBy("_last")
             .agg(F.max("ingested_at").alias("ingested_at"), F.max("_max").alias("seen"))
             .drop("_last")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from starmart.operators import broadcast_if_small, count_distinct_by, expand_dimension
 from starmart.plans.warehouse.fact import KEY_COLUMNS
 from starmart.plans.warehouse.loads import build_warehouse, fact_without_key, incident_fact
-from starmart.sources import read_table, write_table
+from starmart.plans.warehouse.stored import open_star, warehouse_store
+from starmart.sources import write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
 from starmart.sources.storage import materialize
 
@@ -252,10 +253,11 @@ def yearbook_totals(spark: SparkSession, source_dir: str, database: str = DEFAUL
     the `by_` columns tell them apart.
     """
     build_warehouse(spark, source_dir, database)
-    rows = read_table(spark, "fact_incident", database).where(_known_case())
+    fact, dims = open_star(warehouse_store(spark, database))
+    rows = fact.where(_known_case())
     rows = rows.select("case_number", "date_key", "location_key", "offense_key", (F.col("arrest_count") > 0).alias("_arrest"))
     for name, key, attribute in (("date", "date_key", "year"), ("location", "location_key", "district"), ("offense", "offense_key", "primary_type")):
-        dim = read_table(spark, f"dim_{name}", database).select(key, attribute)
+        dim = getattr(dims, name).select(key, attribute)
         rows = rows.join(broadcast_if_small(dim), key, "left")
     split = ("year", "district", "primary_type")
     by_case = rows.groupBy("case_number", *split).agg(F.bool_or("_arrest").alias("_arrested"))

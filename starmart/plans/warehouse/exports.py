@@ -17,11 +17,10 @@ def read_exports(spark: SparkSession, export_dir: str, keep: tuple[str, ...] = (
 
     Columns bind by header name (any case, any order); unknown columns are
     ignored and every value is converted to its declared type, NULL when it
-    does not fit.  Empty text is NULL.  The city's fields hold no line breaks,
-    so each file is read by as many tasks as its size asks for.
+    does not fit.  Empty text is NULL.
     """
     tables = {
-        name: read_csv(spark, os.path.join(export_dir, name), SOURCE_SCHEMAS[name], CSV_HEADERS[name], keep, True, False)
+        name: read_csv(spark, os.path.join(export_dir, name), SOURCE_SCHEMAS[name], CSV_HEADERS[name], keep, True)
         for name in ("crimes", "arrests", "victims", "stations")
     }
     return Sources(**tables)

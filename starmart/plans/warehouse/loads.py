@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import replace
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,10 @@ from starmart.plans.warehouse.dimensions import (
     dim_time,
     dim_victim,
 )
+from starmart.plans.warehouse.exports import read_exports
+from starmart.plans.warehouse.stored import store_star, warehouse_store
 from starmart.sources import SOURCE_SCHEMAS, checkpoint_stage, load_sources, scratch_path, write_table
-from starmart.sources.catalog import DEFAULT_DATABASE, ensure_database
+from starmart.sources.catalog import DEFAULT_DATABASE
 from starmart.sources.storage import file_system, materialize, path_exists, stage_complete
 from starmart.sources.tables import Sources
 
@@ -162,31 +165,32 @@ WAREHOUSE_TABLES = [
 def build_warehouse(spark: SparkSession, source_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Full refresh of the eight tables; one row per table with its row count.
 
-    Dimensions are written first and the fact is built from the stored
-    dimensions, so its keys are those of the tables next to it.
+    Readers that open the star (``stored.open_star``) find all tables of one
+    load at any moment; the catalog's tables follow once the load is complete.
     """
-    ensure_database(spark, database)
-    src = load_sources(spark, source_dir)
-    built = build_dimensions(spark, src)
-    stored = {name: write_table(df, name, database) for name, df in built.as_tables().items()}
-    dims = Dimensions(
-        date=stored["dim_date"],
-        time=stored["dim_time"],
-        station=stored["dim_station"],
-        location=stored["dim_location"],
-        offense=stored["dim_offense"],
-        arrest=stored["dim_arrest"],
-        victim=stored["dim_victim"],
-    )
-    stored["fact_incident"] = write_table(F_.fact_incident(src, dims), "fact_incident", database)
-    counts = [
-        stored[name].agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name in WAREHOUSE_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    store = warehouse_store(spark, database)
+    version = store_star(store, load_sources(spark, source_dir))
+    store.register(database)
+    store.forget()
+    stored = store.tables(version)
+    counts = (stored[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in WAREHOUSE_TABLES)
+    return reduce(DataFrame.unionByName, counts)
+
+
+def warehouse_from_exports(spark: SparkSession, export_dir: str, database: str = DEFAULT_DATABASE) -> int:
+    """Load the whole star from the city's CSV exports, replacing what an earlier load stored.
+
+    ``export_dir`` holds the headered exports ``crimes``, ``arrests``,
+    ``victims`` and ``stations``, each a file or a folder of files.  Returns the
+    version of the warehouse, for ``stored.open_star``.
+    """
+    exports = read_exports(spark, export_dir)
+    typed = {name: materialize(getattr(exports, name), "exports", name) for name in SOURCE_SCHEMAS}  # parse each file once
+    store = warehouse_store(spark, database)
+    version = store_star(store, Sources(**typed))
+    store.register(database)
+    store.forget()
+    return version
 
 
 FINISHED = "_FINISHED"

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_timestamp
 from starmart.operators import unique_key
 from starmart.operators.versions import latest_per_key, upsert_latest, validity_intervals
-from starmart.sources import read_source, read_table, write_table
+from starmart.sources import read_source, write_table
 from starmart.sources.catalog import DEFAULT_DATABASE
+from starmart.sources.storage import materialize
+from starmart.sources.versions import TableStore
 
 
 def version_order(df: DataFrame | None = None) -> Column:
@@ -82,9 +84,25 @@ def merge_crimes(current: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert_latest(current, current_crimes(batch), "crime_id", version_order)
 
 
-def merge_into_table(spark: SparkSession, batch: DataFrame, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Merge ``batch`` into the stored current-records table in place."""
-    return write_table(merge_crimes(read_table(spark, table, database), batch), table, database)
+CURRENT = "crimes_current"
+
+
+def merge_into_store(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Merge a batch of crime rows into the stored table of current records, and return that.
+
+    Only the parts of the table that hold a record of the batch are read and
+    written anew.  The first batch makes the table.  Merging a batch again, or
+    an older one later, changes no row.
+    """
+    table = store.stored().get(CURRENT)
+    latest = materialize(current_crimes(batch), "batch")
+    if table is None:
+        table = store.write(CURRENT, latest, "crime_id")
+    else:
+        table = store.rewrite(CURRENT, table, latest, lambda rows: merge_crimes(rows, latest))
+    store.commit({CURRENT: table})
+    store.forget()
+    return store.read(table)
 
 
 def tag_rows(crimes: DataFrame) -> DataFrame:

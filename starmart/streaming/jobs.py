@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from starmart.functions import parse_timestamp
-from starmart.operators.versions import latest_per_key
 from starmart.plans.quality.checks import crime_rule_violations
-from starmart.plans.records.current import current_crimes, version_order
+from starmart.plans.records.current import CURRENT, merge_into_store
 from starmart.sources.schemas import SOURCE_SCHEMAS
+from starmart.sources.versions import TableStore
 from starmart.streaming.feed import crime_stream, read_batches, run_to_end, write_batch
 
 
@@ -57,27 +57,14 @@ def ingest_stream(spark: SparkSession, feed_dir: str, stations: DataFrame, out_d
 def current_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Upsert each micro-batch into the current-records table keyed by crime_id.
 
-    The table is stored as snapshots ``table/batch_id=<n>``; batch ``n`` merges
-    its rows into snapshot ``n-1`` (older versions never replace newer ones)
-    and writes snapshot ``n``, so a replayed batch rebuilds the same snapshot.
+    The table is stored in parts under ``out_dir``, and a batch rewrites only
+    those that hold its records.  Older versions never replace newer ones, so a
+    batch that is replayed after a stop changes nothing more.
     """
-    table = os.path.join(out_dir, "current")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = read_batches(spark, table)
-        latest = current_crimes(batch)
-        if previous is not None:
-            prior = previous.where(F.col("batch_id") < batch_id)
-            last = prior.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                stored = prior.where(F.col("batch_id") == last).drop("batch_id")
-                latest = latest_per_key(stored.unionByName(latest), "crime_id", version_order())
-        write_batch(latest, table, batch_id)
-
-    run_to_end(crime_stream(spark, feed_dir).writeStream.foreachBatch(handle), checkpoint_dir)
-    snapshots = read_batches(spark, table)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == last).drop("batch_id")
+    store = TableStore(spark, os.path.join(out_dir, "current"))
+    writer = crime_stream(spark, feed_dir).writeStream.foreachBatch(lambda batch, batch_id: merge_into_store(store, batch) and None)
+    run_to_end(writer, checkpoint_dir)
+    return store.tables()[CURRENT]
 
 
 def dedupe_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:

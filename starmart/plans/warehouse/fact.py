@@ -15,14 +15,16 @@ Two plans produce it:
   before any other factor multiplies the rows; then the factor tables are
   joined on case.  All joins share the case-number partitioning, so only each
   new factor is shuffled, and no final DISTINCT is needed because a product of
-  distinct sets is distinct.  A case with very many rows is salted: its rows
-  spread over several tasks and the other factors of that case are copied
-  to each, so one hot case does not pin the join to one task.
+  distinct sets is distinct.
+
+In both, a case with very many fact rows is spread over several tasks by the
+size of its product (see ``operators.products``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from starmart.functions import crime_minute, date_to_key, minutes_between, parse_timestamp, time_parts
 from starmart.operators import attach_group_measure, dense_key, lookup_key, zero_if_unknown
 from starmart.operators.joins import broadcast_if_small
+from starmart.operators.products import ROWS_PER_TASK, join_groups
 from starmart.sources.storage import materialize
 from starmart.plans.warehouse.dimensions import (
     ARREST_ATTRS,
@@ -123,15 +126,34 @@ def case_arrest_times(crimes: DataFrame, arrests: DataFrame) -> DataFrame:
 # The staged chain: one factor per stage.
 
 
-def _attach(stage: DataFrame, factor: DataFrame) -> DataFrame:
+def crowded_cases(src: Sources, rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """Known cases (case_number) that could have more than ``rows_per_task`` fact rows, or None.
+
+    Each factor of a case has at most as many values as the case has rows in a
+    feed.  So one narrow count over the feeds finds every case worth sizing.
+    """
+    feeds = [src.crimes, src.arrests, src.victims]
+    counts = reduce(
+        DataFrame.unionByName,
+        [df.select("case_number", *[F.lit(int(i == j)).alias(f"n{j}") for j in range(3)]) for i, df in enumerate(feeds)],
+    )
+    most = F.pow("n0", F.lit(4)) * 2 * F.pow(F.col("n1") + 1, F.lit(2)) * (F.col("n2") + 1)
+    crowded = (
+        counts.where("case_number IS NOT NULL").groupBy("case_number").agg(*[F.sum(f"n{j}").alias(f"n{j}") for j in range(3)])
+        .where((F.col("n0") > 0) & (most > rows_per_task))
+        .select("case_number")
+    )
+    crowded = materialize(crowded, "fact", "crowded")
+    return None if crowded.isEmpty() else crowded
+
+
+def _attach(stage: DataFrame, factor: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Pair each stage row with every value its case has in ``factor``.
 
     Stage rows and factor rows are distinct, so their product per case is
     distinct too; the NULL case matches nothing and keeps a NULL value.
     """
-    value = [c for c in factor.columns if c != "case_number"]
-    joined = stage.join(factor, stage["case_number"] == factor["case_number"], "left")
-    return joined.select(stage["*"], *[factor[c] for c in value])
+    return join_groups([stage, factor], "case_number", crowded, "left")
 
 
 def fact_date_time(crimes: DataFrame) -> DataFrame:
@@ -139,34 +161,34 @@ def fact_date_time(crimes: DataFrame) -> DataFrame:
     return date_time_pairs(crimes)
 
 
-def fact_location(stage1: DataFrame, crimes: DataFrame, dims: Dimensions) -> DataFrame:
+def fact_location(stage1: DataFrame, crimes: DataFrame, dims: Dimensions, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 2: every location key of the case."""
-    return _attach(stage1, case_locations(crimes, dims.location))
+    return _attach(stage1, case_locations(crimes, dims.location), crowded)
 
 
-def fact_arrest(stage2: DataFrame, crimes: DataFrame, arrests: DataFrame, dims: Dimensions) -> DataFrame:
+def fact_arrest(stage2: DataFrame, crimes: DataFrame, arrests: DataFrame, dims: Dimensions, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 3: every arrest-profile key of the case."""
-    return _attach(stage2, case_arrest_profiles(crimes, arrests, dims.arrest))
+    return _attach(stage2, case_arrest_profiles(crimes, arrests, dims.arrest), crowded)
 
 
-def fact_station(stage3: DataFrame, crimes: DataFrame, dims: Dimensions) -> DataFrame:
+def fact_station(stage3: DataFrame, crimes: DataFrame, dims: Dimensions, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 4: the station key of every district the case's crime rows name."""
-    return _attach(stage3, case_stations(crimes, dims.station))
+    return _attach(stage3, case_stations(crimes, dims.station), crowded)
 
 
-def fact_offense(stage4: DataFrame, crimes: DataFrame, dims: Dimensions) -> DataFrame:
+def fact_offense(stage4: DataFrame, crimes: DataFrame, dims: Dimensions, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 5: every offense key of the case."""
-    return _attach(stage4, case_offenses(crimes, dims.offense))
+    return _attach(stage4, case_offenses(crimes, dims.offense), crowded)
 
 
-def fact_victim(stage5: DataFrame, crimes: DataFrame, victims: DataFrame, dims: Dimensions) -> DataFrame:
+def fact_victim(stage5: DataFrame, crimes: DataFrame, victims: DataFrame, dims: Dimensions, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 6: every victim-profile key of the case."""
-    return _attach(stage5, case_victims(crimes, victims, dims.victim))
+    return _attach(stage5, case_victims(crimes, victims, dims.victim), crowded)
 
 
-def fact_arrest_delay(stage6: DataFrame, crimes: DataFrame, arrests: DataFrame) -> DataFrame:
+def fact_arrest_delay(stage6: DataFrame, crimes: DataFrame, arrests: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 7: minutes to each arrest time of the case; NULLs become -1."""
-    timed = _attach(stage6, case_arrest_times(crimes, arrests))
+    timed = _attach(stage6, case_arrest_times(crimes, arrests), crowded)
     delay = minutes_between(crime_minute("time_key", "date_key"), "arrested_at")
     out = timed.select(
         "case_number",
@@ -176,22 +198,21 @@ def fact_arrest_delay(stage6: DataFrame, crimes: DataFrame, arrests: DataFrame)
     return out.distinct()
 
 
-def _with_distinct_count(df: DataFrame, key: str, name: str) -> DataFrame:
+def _with_distinct_count(df: DataFrame, key: str, name: str, crowded: DataFrame | None) -> DataFrame:
     """Add the number of distinct ``key`` values of the row's case (0 on -1)."""
     counts = df.select("case_number", key).distinct().groupBy("case_number").agg(F.count("*").alias(name))
-    joined = df.join(counts, df["case_number"] == counts["case_number"], "left").select(df["*"], counts[name])
     filled = F.coalesce(F.col(name), F.lit(1).cast("bigint"))
-    return joined.withColumn(name, zero_if_unknown(filled, key))
+    return _attach(df, counts, crowded).withColumn(name, zero_if_unknown(filled, key))
 
 
-def fact_arrest_count(stage7: DataFrame) -> DataFrame:
+def fact_arrest_count(stage7: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 8: distinct arrest-profile keys of the case, 0 where the key is -1."""
-    return _with_distinct_count(stage7, "arrest_key", "arrest_count")
+    return _with_distinct_count(stage7, "arrest_key", "arrest_count", crowded)
 
 
-def fact_victim_count(stage8: DataFrame) -> DataFrame:
+def fact_victim_count(stage8: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Stage 9: distinct victim-profile keys of the case, 0 where the key is -1."""
-    return _with_distinct_count(stage8, "victim_key", "victim_count")
+    return _with_distinct_count(stage8, "victim_key", "victim_count", crowded)
 
 
 STAGES = [
@@ -207,76 +228,38 @@ STAGES = [
 ]
 
 
-def run_stage(name: str, previous: DataFrame | None, src: Sources, dims: Dimensions) -> DataFrame:
-    """Compute one named stage from the previous stage's rows."""
-    if name == "fact_date_time":
-        return fact_date_time(src.crimes)
-    if name == "fact_location":
-        return fact_location(previous, src.crimes, dims)
-    if name == "fact_arrest":
-        return fact_arrest(previous, src.crimes, src.arrests, dims)
-    if name == "fact_station":
-        return fact_station(previous, src.crimes, dims)
-    if name == "fact_offense":
-        return fact_offense(previous, src.crimes, dims)
-    if name == "fact_victim":
-        return fact_victim(previous, src.crimes, src.victims, dims)
-    if name == "fact_arrest_delay":
-        return fact_arrest_delay(previous, src.crimes, src.arrests)
-    if name == "fact_arrest_count":
-        return fact_arrest_count(previous)
-    if name == "fact_victim_count":
-        return fact_victim_count(previous)
-    raise ValueError(f"unknown stage {name!r}")
+def run_stage(
+    name: str, previous: DataFrame | None, src: Sources, dims: Dimensions, crowded: DataFrame | None = None
+) -> DataFrame:
+    """Compute one named stage from the previous stage's rows; ``crowded`` as from :func:`crowded_cases`."""
+    makers = {
+        "fact_date_time": lambda: fact_date_time(src.crimes),
+        "fact_location": lambda: fact_location(previous, src.crimes, dims, crowded),
+        "fact_arrest": lambda: fact_arrest(previous, src.crimes, src.arrests, dims, crowded),
+        "fact_station": lambda: fact_station(previous, src.crimes, dims, crowded),
+        "fact_offense": lambda: fact_offense(previous, src.crimes, dims, crowded),
+        "fact_victim": lambda: fact_victim(previous, src.crimes, src.victims, dims, crowded),
+        "fact_arrest_delay": lambda: fact_arrest_delay(previous, src.crimes, src.arrests, crowded),
+        "fact_arrest_count": lambda: fact_arrest_count(previous, crowded),
+        "fact_victim_count": lambda: fact_victim_count(previous, crowded),
+    }
+    return makers[name]()
 
 
 def staged_fact(src: Sources, dims: Dimensions, upto: str = "fact_victim_count") -> DataFrame:
-    """Run the stage chain lazily up to and including ``upto``."""
-    df = None
-    for name in STAGES:
-        df = run_stage(name, df, src, dims)
-        if name == upto:
-            return df
-    raise ValueError(f"unknown stage {upto!r}")
+    """Run the stage chain up to and including ``upto``."""
+    df, crowded = None, crowded_cases(src)
+    for name in STAGES[: STAGES.index(upto) + 1]:
+        df = run_stage(name, df, src, dims, crowded)
+        if crowded is not None:
+            df = materialize(df, "fact", name)  # the next stage sizes it before joining it
+    return df
 
 
 # ---------------------------------------------------------------------------
 # The one-plan fact.
 
 
-# A case whose (time, date, delay) rows exceed this many is spread over
-# several tasks: its rows are salted and the other factors of that case are
-# copied once per salt value.
-ROWS_PER_TASK = 2_000_000
-
-
-def salt_hot_cases(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """(case_number, _buckets) of cases with more than ``rows_per_task`` rows.
-
-    The count is a partial aggregate, so even a case holding a third of the
-    table reaches the reducers as one partial count per input partition.
-    """
-    counts = rows.groupBy("case_number").agg(F.count("*").alias("_n"))
-    buckets = F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int")
-    return counts.where(F.col("_n") > rows_per_task).select("case_number", buckets.alias("_buckets"))
-
-
-def _salted(left: DataFrame, hot: DataFrame, spread_on: list[str]) -> DataFrame:
-    """Give each row of a hot case a salt from its own values (0 elsewhere)."""
-    h = broadcast_if_small(hot.withColumnRenamed("case_number", "_hot_case"))
-    joined = left.join(h, left["case_number"] == h["_hot_case"], "left").drop("_hot_case")
-    salt = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*spread_on), F.col("_buckets")).cast("int"))
-    return joined.withColumn("_salt", salt).drop("_buckets")
-
-
-def _replicated(factor: DataFrame, hot: DataFrame) -> DataFrame:
-    """Copy each row of a hot case once per salt value (salt 0 elsewhere)."""
-    h = broadcast_if_small(hot.withColumnRenamed("case_number", "_hot_case"))
-    joined = factor.join(h, factor["case_number"] == h["_hot_case"], "left").drop("_hot_case")
-    salts = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
-    return joined.withColumn("_salt", F.explode(salts)).drop("_buckets")
-
-
 def fact_rows(
     src: Sources, dims: Star, rows_per_task: int = ROWS_PER_TASK, columns: Sequence[str] = FACT_COLUMNS
 ) -> DataFrame:
@@ -288,15 +271,15 @@ def fact_rows(
     """
     columns = [c for c in FACT_COLUMNS if c == "case_number" or c in columns]
     crimes, arrests = src.crimes, src.arrests
+    crowded = crowded_cases(src, rows_per_task)
     minus_one = F.lit(-1).cast("bigint")
     pairs = date_time_pairs(crimes)
 
     times = pairs.where(F.col("case_number").isNotNull())
     if "minutes_to_arrest" in columns:
         delay = minutes_between(crime_minute("time_key", "date_key"), "arrested_at")
-        times = times.join(case_arrest_times(crimes, arrests), "case_number", "left").withColumn(
-            "minutes_to_arrest", F.coalesce(delay, F.lit(-1.0))
-        )
+        times = join_groups([times, case_arrest_times(crimes, arrests)], "case_number", crowded, rows_per_task=rows_per_task)
+        times = times.withColumn("minutes_to_arrest", F.coalesce(delay, F.lit(-1.0)))
     times = times.withColumns({k: F.coalesce(k, minus_one) for k in ("time_key", "date_key")})
     of_times = [c for c in ("time_key", "date_key", "minutes_to_arrest") if c in columns]
     times = times.select("case_number", *of_times).distinct()
@@ -325,18 +308,9 @@ def fact_rows(
             factor = make().select("case_number", *kept)
             factors.append(factor if len(kept) == len(gives) else factor.distinct())
 
-    # Times are the widest per-case factor: store them once, then find the
-    # hot cases on the stored rows (a short list, broadcast by file size).
-    times = materialize(times, "fact", "times")
-    hot = materialize(salt_hot_cases(times, rows_per_task), "fact", "hot_cases")
-    if hot.isEmpty():
-        known_rows = times
-        for factor in factors:
-            known_rows = known_rows.join(factor, "case_number")
-    else:
-        known_rows = _salted(times, hot, of_times or ["case_number"])
-        for factor in factors:
-            known_rows = known_rows.join(_replicated(factor, hot), ["case_number", "_salt"])
+    if crowded is not None:
+        times = materialize(times, "fact", "times")  # sized first, then joined
+    known_rows = join_groups([times, *factors], "case_number", crowded, rows_per_task=rows_per_task)
 
     zero = F.lit(0).cast("bigint")
     without_case = {

@@ -252,9 +252,9 @@ def checkpointed_fact_load(
         "victim": lambda: dim_victim(src.victims),
     }
     dims = Dimensions(**{k: staged(f"dim_{k}", make) for k, make in makers.items()})
-    previous = None
+    previous, crowded = None, F_.crowded_cases(src)
     for name in F_.STAGES:
-        previous = staged(name, lambda n=name, p=previous: F_.run_stage(n, p, src, dims))
+        previous = staged(name, lambda n=name, p=previous: F_.run_stage(n, p, src, dims, crowded))
         if name == stop_after:
             return previous
     fact = write_table(F_.with_incident_key(previous), "fact_incident", database)

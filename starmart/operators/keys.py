@@ -34,16 +34,14 @@ def dense_key(df: DataFrame, name: str, order_by: Sequence, partitions: int | No
     row count of each range partition (one number per partition) reaches the
     driver.
     """
-    spark = df.sparkSession
     order = _ordering(order_by)
-    if partitions is None:
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(cap, 1 + estimated_bytes(df) // _BYTES_PER_PARTITION)
-    if partitions > 1:
+    if (partitions or 1 + estimated_bytes(df) // _BYTES_PER_PARTITION) > 1:
         # Range partitioning samples its input in a separate job first; store
         # the input once so the sample and the shuffle read files instead of
-        # computing the upstream plan twice.
+        # computing the upstream plan twice.  Its files also tell its true size.
         df = materialize(df, "keys", name, "input")
+    if partitions is None:
+        partitions = 1 + estimated_bytes(df) // _BYTES_PER_PARTITION
     mid = F.monotonically_increasing_id()
     ranged = (
         df.repartitionByRange(max(1, partitions), *order)

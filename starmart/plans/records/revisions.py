@@ -80,4 +80,4 @@ def restated_months(crimes: DataFrame) -> DataFrame:
 
 def monthly_count_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late and corrected reports changed each month's counts."""
-    return restated_months(read_source(spark, source_dir, "crimes"))
+    return restated_months(read_source(spark, source_dir, "crimes", wall_clock=True))

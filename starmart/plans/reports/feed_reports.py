@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import parse_timestamp
+from starmart.operators.medians import exact_median
 from starmart.plans.records.current import current_crimes
 from starmart.sources import load_sources, read_source
+from starmart.sources.storage import materialize
 
 
 def victims_by_age_sex(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,3 +103,22 @@ def arrest_flag_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(~F.col("flagged") & (F.col("arrests") > 0), F.lit("arrest_without_flag"))
     )
     return joined.select("case_number", kind.alias("kind"), "arrests").where(F.col("kind").isNotNull())
+
+
+def arrest_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from an arrest to the arrival of its record, per charge type, and the records still missing."""
+    arrests = read_source(spark, source_dir, "arrests").select("arrest_id", "charge_type", parse_timestamp("arrested_text").alias("arrested_at"))
+    arrivals = spark.read.schema("arrest_id bigint, arrived_at timestamp_ntz").parquet(f"{source_dir}/arrest_arrivals.parquet")
+    first = arrivals.groupBy("arrest_id").agg(F.min("arrived_at").alias("arrived_at"))
+    lag = F.timestamp_diff("MICROSECOND", "arrested_at", "arrived_at") / 86_400_000_000
+    rows = materialize(arrests.join(first, "arrest_id", "left").select("charge_type", "arrived_at", lag.alias("lag")), "arrivals")
+    counts = rows.groupBy("charge_type").agg(
+        F.count("*").alias("arrests"),
+        F.count_if(F.col("arrived_at").isNull()).alias("pending"),
+        F.count("lag").alias("lags"),
+        F.avg("lag").alias("mean_days"),
+        F.max("lag").alias("max_days"),
+    )
+    medians = exact_median(rows.where("lag IS NOT NULL"), "charge_type", "lag").withColumnRenamed("charge_type", "_type")
+    joined = counts.join(medians, F.col("charge_type").eqNullSafe(F.col("_type")), "left")
+    return joined.select("charge_type", "arrests", "pending", "lags", "mean_days", F.col("_median").alias("median_days"), "max_days")

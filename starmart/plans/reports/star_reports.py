@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import broadcast_if_small, count_distinct_by, expand_dimension
+from starmart.operators.medians import exact_median
 from starmart.plans.warehouse.fact import KEY_COLUMNS
 from starmart.plans.warehouse.loads import build_warehouse, fact_without_key, incident_fact
 from starmart.plans.warehouse.stored import open_star, warehouse_store
@@ -108,29 +109,6 @@ def approx_delay_quantiles_by_type(spark: SparkSession, source_dir: str, accurac
     )
 
 
-def exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle ones.
-
-    Values are first counted per (group, value), so the ordered scan per group
-    runs over distinct values with their multiplicities rather than raw rows.
-    """
-    counted = values.groupBy(group, value).agg(F.count("*").alias("_n"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        group,
-        value,
-        (F.sum("_n").over(w) - F.col("_n") + 1).alias("_first"),
-        F.sum("_n").over(w).alias("_last"),
-        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
-    )
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.ceil((F.col("_total") + 1) / 2)
-    picks = ranked.where(
-        ((F.col("_first") <= lo) & (F.col("_last") >= lo)) | ((F.col("_first") <= hi) & (F.col("_last") >= hi))
-    )
-    return picks.groupBy(group).agg(F.first("_total").alias("_total"), F.avg(value).alias("_median"))
-
-
 def median_arrest_delay_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median minutes to arrest per district of the location."""
     fact, dims = fact_without_key(spark, source_dir, "location_key", "minutes_to_arrest")

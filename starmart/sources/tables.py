@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from starmart.sources.schemas import SOURCE_SCHEMAS
 
@@ -20,13 +21,19 @@ class Sources:
     stations: DataFrame
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, wall_clock: bool = False) -> DataFrame:
     """Scan ``<source_dir>/<name>.parquet`` with the feed's declared schema.
 
     Parquet binds the declared columns by name, so extra columns are skipped
-    and Catalyst prunes unused ones at the scan.
+    and Catalyst prunes unused ones at the scan.  With ``wall_clock``,
+    timestamps are read as the local times that the feed means, whatever the
+    session's time zone, to be compared with times in text.
     """
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(os.path.join(source_dir, f"{name}.parquet"))
+    schema = SOURCE_SCHEMAS[name]
+    if wall_clock:
+        local = {TimestampType(): TimestampNTZType()}
+        schema = StructType([StructField(f.name, local.get(f.dataType, f.dataType)) for f in schema.fields])
+    return spark.read.schema(schema).parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:

@@ -5,10 +5,10 @@ from starmart.plans.quality import checks
 from starmart.plans.records import current, revisions
 from starmart.plans.reports import feed_reports, star_reports
 from starmart.plans.sketches import estimates
-from starmart.plans.spatial import geo, series
+from starmart.plans.spatial import geo, repeats, series
 from starmart.plans.warehouse import dimensions, exports, loads
 
-MODULES = [dimensions, loads, exports, star_reports, feed_reports, current, revisions, checks, estimates, geo, series, zones, arrest_model, forecast]
+MODULES = [dimensions, loads, exports, star_reports, feed_reports, current, revisions, checks, estimates, geo, repeats, series, zones, arrest_model, forecast]
 
 
 def job(name: str):

@@ -1,9 +1,10 @@
 """Token ids of whole text columns.
 
 Most words of a corpus repeat, so each worker encodes a piece of text once and
-remembers its ids.  A piece is a run of white space with the word after it.
-No token of the tokenizers used here spans a place where white space follows a
-word, so the ids of a text are those of its pieces in order.
+remembers its ids.  A piece is a run of white space with the letters or digits
+after it, or the signs behind a word.  No token of the tokenizers used here spans
+a place where white space follows a word, or a sign an ASCII letter or digit, so
+the ids of a text are those of its pieces in order.
 """
 
 from __future__ import annotations
@@ -13,10 +14,15 @@ import functools
 import numpy as np
 from tokenizers import Tokenizer
 
-from starmart.llm.words import WHITE_SPACE, Texts, Words, hash_words, portions, text_index
+from starmart.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Texts, Words, hash_words, portions, text_index
 
 #: Pieces remembered by a worker at most; it starts anew beyond them.
 REMEMBERED_PIECES = 800_000
+#: Stands between pieces that are encoded together.
+MARK = " \x01"
+
+_SIGN = NOT_ALPHANUMERIC & ~WHITE_SPACE
+_LETTER_OR_DIGIT = ~NOT_ALPHANUMERIC & (np.arange(256) < 0x80)
 
 
 def _other_white_space(texts: Texts) -> np.ndarray:
@@ -32,7 +38,7 @@ def _other_white_space(texts: Texts) -> np.ndarray:
 
 
 def _pieces(texts: Texts) -> Words:
-    """Cuts each text wherever ASCII white space follows something else.
+    """Cuts each text wherever ASCII white space follows something else, or a sign a letter or digit.
 
     A text with other white space stays whole: there, a cut could part a run of white space.
     """
@@ -40,6 +46,7 @@ def _pieces(texts: Texts) -> Words:
     white = WHITE_SPACE[data]
     begins = white.copy()
     begins[1:] &= ~white[:-1]
+    begins[1:] |= _SIGN[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
     for i in _other_white_space(texts):
         begins[offsets[i] : offsets[i + 1]] = False
     begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
@@ -53,6 +60,7 @@ class PieceEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.mark = self._encode([MARK])[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -60,11 +68,25 @@ class PieceEncoder:
         self.begins = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.int32, int(sizes.sum()))])
+        """Encode new pieces, most of them as one text, which takes half the time."""
+        # The mark parts pieces that begin with white space and end with something else.
+        joined = np.array([p[0] in " \t\n\v\f\r" and not p[-1].isspace() and MARK[-1] not in p for p in pieces])
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        hashes, pieces = hashes[order], [pieces[i] for i in order]
+        together = int(joined.sum())
+        (ids,) = self._encode(["".join(p + MARK for p in pieces[:together])])
+        ends = np.flatnonzero(ids == self.mark[-1]) + 1
+        apart = self._encode(pieces[together:])
+        sizes = np.concatenate([np.diff(ends, prepend=0) - len(self.mark), np.fromiter(map(len, apart), np.int64, len(apart))])
+        begins = np.concatenate([ends - np.diff(ends, prepend=0), len(ids) + np.cumsum(sizes[together:]) - sizes[together:]])
+        begins += len(self.ids)
+        self.ids = np.concatenate([self.ids, ids, *apart])
+        order = np.argsort(hashes)
+        hashes, begins, sizes = hashes[order], begins[order], sizes[order]
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.begins, self.sizes = np.insert(self.begins, at, begins), np.insert(self.sizes, at, sizes)

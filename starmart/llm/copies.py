@@ -35,41 +35,49 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     each other.  Rows without an id are left out and repeated ids are one
     document (see `identified`); an empty table gives no rows.
     """
-    texts = identified(docs, id_column, text_column)
-    no_group = F.lit(None).cast(texts.schema["doc_id"].dataType)
-    rest = texts.select("doc_id", no_group.alias("keep_id"), F.col("text").cast("binary").alias("rest"))
-    ended, size = [], FIRST_BLOCK_BYTES
+    texts = identified(docs, id_column, text_column).select("doc_id", F.col("text").cast("binary").alias("text"))
+    groups_so_far, ended, begin, size = None, [], 1, FIRST_BLOCK_BYTES
     with temporary_tables(docs.sparkSession, "copies") as store:
-        while not ended or not rest.isEmpty():
-            split = rest.select(
-                "doc_id",
-                F.col("keep_id").alias("parent"),
-                F.substring("rest", 1, size).alias("block"),
-                (F.length("rest") <= size).alias("ended"),
-                F.expr(f"substring(rest, {size + 1})").alias("rest"),
+        while groups_so_far is None or not groups_so_far.isEmpty():
+            # Each round reads its block from the documents; only ids and groups are stored between rounds.
+            blocks = texts.select(
+                "doc_id", F.expr(f"substring(text, {begin}, {size})").alias("block"), (F.length("text") < begin + size).alias("ended")
             )
+            if groups_so_far is None:
+                blocks = blocks.withColumn("parent", F.lit(None).cast(texts.schema["doc_id"].dataType))
+            else:
+                blocks = blocks.join(broadcast_if_small(groups_so_far), "doc_id")
             groups = store(
-                split.groupBy("parent", "block", "ended")
+                blocks.groupBy("parent", "block", "ended")
                 .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                 .where("group_size > 1")
             )
-            same = F.expr("s.parent <=> g.parent AND s.block = g.block AND s.ended = g.ended")
+            same = F.expr("b.parent <=> g.parent AND b.block = g.block AND b.ended = g.ended")
             members = store(
-                split.alias("s")
-                .join(broadcast_if_small(groups).alias("g"), same)
-                .select("doc_id", "g.keep_id", "group_size", "s.ended", "rest")
+                blocks.alias("b").join(broadcast_if_small(groups).alias("g"), same).select("doc_id", "g.keep_id", "group_size", "b.ended")
             )
             ended.append(members.where("ended").select("doc_id", "keep_id", "group_size"))
-            rest = members.where("NOT ended").select("doc_id", "keep_id", "rest")
-            size = min(size * BLOCK_GROWTH, LARGEST_BLOCK_BYTES)
+            groups_so_far = members.where("NOT ended").select("doc_id", F.col("keep_id").alias("parent"))
+            begin, size = begin + size, min(size * BLOCK_GROWTH, LARGEST_BLOCK_BYTES)
         return materialize(reduce(DataFrame.unionByName, ended), "copies")
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """`docs` without the rows whose text a document of larger id repeats exactly."""
+    """`docs` without the rows whose text a document of larger id repeats exactly.
+
+    Where rows repeat an id, only its greatest text was compared, so only rows
+    with that text go.
+    """
     groups = copy_groups(docs, id_column, text_column)
     dropped = materialize(groups.where("doc_id <> keep_id").select(F.col("doc_id").alias(id_column)), "dropped")
-    return docs.join(broadcast_if_small(dropped), id_column, "left_anti")
+    repeated = docs.groupBy(id_column).count().where("count > 1").select(id_column).join(dropped, id_column, "left_semi")
+    repeated = materialize(repeated, "repeated")
+    if repeated.isEmpty():
+        return docs.join(broadcast_if_small(dropped), id_column, "left_anti")
+    compared = identified(docs, id_column, text_column).join(repeated.withColumnRenamed(id_column, "doc_id"), "doc_id", "left_semi")
+    compared = compared.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+    same = (F.col(f"`{id_column}`") == F.col("_id")) & (F.coalesce(F.col(f"`{text_column}`"), F.lit("")) == F.col("_text"))
+    return docs.join(dropped.join(repeated, id_column, "left_anti"), id_column, "left_anti").join(compared, same, "left_anti")
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, copy_groups(docs).collect())) == [(1, 2, 2), (2, 2, 2)]
 
 
+def test_other_texts_of_a_repeated_id_stay(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "B"), (2, "a"), (3, None), (4, "")], "doc_id bigint, text string")
+    assert sorted(map(tuple, drop_copies(docs).collect())) == [(1, "B"), (2, "a"), (4, "")]
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     docs = with_odd_columns(spark, _rows())
     kept = drop_copies(docs)

@@ -41,22 +41,28 @@ def extend_dim_location_table(spark: SparkSession, crimes_batch: DataFrame, data
     return spark.table(table)
 
 
-def extend_dimensions(dims: Dimensions, everything: Sources, new: Sources) -> Dimensions:
-    """Dimensions grown by the members that new feed rows introduce."""
-    location = dims.location.unionByName(extend_location(dims.location, new.crimes))
-    offense = dims.offense.unionByName(
-        extend_dense_key(dims.offense, new.crimes.select(*OFFENSE_ATTRS), "offense_key", OFFENSE_ATTRS)
-    )
+def new_members(dims: Dimensions, everything: Sources, new: Sources) -> dict[str, DataFrame]:
+    """The members that new feed rows add to each extracted dimension, keyed after the stored ones.
+
+    Of ``everything``, only the rows of cases in ``new`` matter.
+    """
     touched = _touched_cases(new)
     pairs = arrest_pairs(_only(everything.crimes, touched), _only(everything.arrests, touched))
-    arrest = dims.arrest.unionByName(
-        extend_dense_key(dims.arrest, pairs.select(*ARREST_ATTRS), "arrest_key", ARREST_ATTRS)
-    )
-    victim_new = extend_dense_key(
+    victims = extend_dense_key(
         dims.victim.select(*VICTIM_ATTRS, "victim_key"), new.victims.select(*VICTIM_ATTRS), "victim_key", VICTIM_ATTRS
     )
-    victim = dims.victim.unionByName(victim_new.withColumn("is_victim", F.lit(True)).select(*dims.victim.columns))
-    return Dimensions(dims.date, dims.time, dims.station, location, offense, arrest, victim)
+    return {
+        "location": extend_location(dims.location, new.crimes),
+        "offense": extend_dense_key(dims.offense, new.crimes.select(*OFFENSE_ATTRS), "offense_key", OFFENSE_ATTRS),
+        "arrest": extend_dense_key(dims.arrest, pairs.select(*ARREST_ATTRS), "arrest_key", ARREST_ATTRS),
+        "victim": victims.withColumn("is_victim", F.lit(True)).select(*dims.victim.columns),
+    }
+
+
+def extend_dimensions(dims: Dimensions, everything: Sources, new: Sources) -> Dimensions:
+    """Dimensions grown by the members that new feed rows introduce."""
+    grown = {name: getattr(dims, name).unionByName(members) for name, members in new_members(dims, everything, new).items()}
+    return Dimensions(dims.date, dims.time, dims.station, **grown)
 
 
 def _touched_cases(new: Sources) -> DataFrame:

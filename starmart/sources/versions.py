@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import broadcast_if_small, estimated_bytes
+from starmart.operators.joins import estimated_bytes
 from starmart.sources.catalog import ensure_database, qualified
-from starmart.sources.storage import file_system, path_exists
+from starmart.sources.storage import file_system
 
 # Folders and version files that this process has written, which it may remove.
 _MADE: set[str] = set()
@@ -37,7 +37,10 @@ LEAST_PARTS = 16
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the rows of a table are: a folder for each part, or for all under the part -1."""
+    """Where the rows of a table are: a folder for each part.
+
+    A table without a key has the part -1, and -2, -3 and so on for rows added later.
+    """
 
     schema: str
     folders: dict[int, str]
@@ -106,13 +109,22 @@ class TableStore:
         found = [status.getPath().getName() for status in files.listStatus(root) if status.isDirectory()]
         return StoredTable(schema, {int(part.removeprefix("part=")): f"{folder}/{part}" for part in found if "=" in part}, key, parts)
 
+    def append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
+        """Store more rows of a table without a key, beside those it has."""
+        (folder,) = self.write(name, rows).folders.values()
+        return StoredTable(table.schema, table.folders | {min(table.folders) - 1: folder})
+
+    def parts_with(self, table: StoredTable, keys: DataFrame) -> list[int]:
+        """The parts of a table that can hold any of `keys`, which has the table's key as a column."""
+        return [r[0] for r in keys.select(part_of(table.key, table.parts)).distinct().collect()]  # at most one row for each part
+
     def rewrite(self, name: str, table: StoredTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> StoredTable:
         """Store what `change` makes of the parts that hold any of `keys`; all other parts stay as they are.
 
         `keys` has the table's key as a column.  `change` gets all rows of these
         parts and must return rows of the same parts.
         """
-        touched = [r[0] for r in keys.select(part_of(table.key, table.parts)).distinct().collect()]  # at most one row for each part
+        touched = self.parts_with(table, keys)
         fresh = self.write(name, change(self.read(table, touched)), table.key, table.parts)
         kept = {part: folder for part, folder in table.folders.items() if part not in touched}
         return StoredTable(table.schema, kept | fresh.folders, table.key, table.parts)
@@ -180,13 +192,13 @@ class TableStore:
         """Name the tables of the last version in the session's catalog, for SQL.
 
         The catalog changes table by table; who needs all of one version reads `tables`.
-        A table in parts has its part as another column.
+        A table in several folders has the part as another column.
         """
         ensure_database(self.spark, database)
         for name, table in self.stored().items():
             full, schema = qualified(database, name), StructType.fromJson(json.loads(table.schema))
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-            if table.key is None:
+            if table.folders.keys() == {-1}:
                 self.spark.catalog.createTable(full, path=os.path.join(self.root, table.folders[-1]), source="parquet", schema=schema)
                 continue
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -292,64 +292,3 @@ def hot_block_stream(
     return final.join(alerts.select("block_address", "window_start"), ["block_address", "window_start"], "left_semi").select(
         "block_address", "window_start", "window_end", "reports"
     )
-
-
-def fact_maintenance_stream(
-    spark: SparkSession,
-    feed_dir: str,
-    arrests: DataFrame,
-    victims: DataFrame,
-    stations: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-) -> DataFrame:
-    """Keep the incident fact current as crime rows stream in.
-
-    Each micro-batch appends its crime rows to ``crimes`` (all rows seen so
-    far), grows the extracted dimensions with the members it introduces (keys
-    of existing members never change), recomputes the fact rows of the cases
-    it touches from all their rows, and writes new snapshots of the
-    dimensions and the fact under ``batch_id=<n>``.  A replayed batch
-    rebuilds the same snapshots from snapshot ``n-1``.  Returns the fact rows
-    (without the dense ``incident_key``, which a full load assigns).
-    """
-    from starmart.plans.warehouse import fact as fact_plan
-    from starmart.plans.warehouse.dimensions import Dimensions, build_dimensions, dim_date, dim_time, dim_station
-    from starmart.plans.warehouse.incremental import _only, extend_dimensions, refresh_fact_rows
-    from starmart.sources.tables import Sources
-
-    crimes_path = os.path.join(out_dir, "crimes")
-    fact_path = os.path.join(out_dir, "fact")
-    dim_paths = {k: os.path.join(out_dir, f"dim_{k}") for k in ("location", "offense", "arrest", "victim")}
-    station = dim_station(stations)
-    calendar, clock = dim_date(spark), dim_time(spark)
-
-    def snapshot(path: str, batch_id: int) -> DataFrame | None:
-        stored = read_batches(spark, path, before=batch_id)
-        if stored is None:
-            return None
-        last = stored.agg(F.max("batch_id")).first()[0]
-        return None if last is None else stored.where(F.col("batch_id") == last).drop("batch_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, crimes_path, batch_id)
-        seen = read_batches(spark, crimes_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        everything = Sources(seen, arrests, victims, stations)
-        cases = batch.select("case_number").distinct()
-        new = Sources(batch, _only(arrests, cases), _only(victims, cases), stations)
-        previous_fact = snapshot(fact_path, batch_id)
-        if previous_fact is None:
-            built = build_dimensions(spark, Sources(batch, new.arrests, new.victims, stations))
-            dims = Dimensions(calendar, clock, station, built.location, built.offense, built.arrest, built.victim)
-            rows = fact_plan.fact_rows(everything, dims)
-        else:
-            stored = {k: snapshot(p, batch_id) for k, p in dim_paths.items()}
-            prior = Dimensions(calendar, clock, station, stored["location"], stored["offense"], stored["arrest"], stored["victim"])
-            dims = extend_dimensions(prior, everything, new)
-            rows = refresh_fact_rows(previous_fact, everything, new, dims)
-        for k, p in dim_paths.items():
-            write_batch(getattr(dims, k), p, batch_id)
-        write_batch(rows, fact_path, batch_id)
-
-    run_to_end(crime_stream(spark, feed_dir).writeStream.foreachBatch(handle), checkpoint_dir)
-    return snapshot(fact_path, 1 << 62)

@@ -39,6 +39,9 @@ GRAM_WORDS = 5
 #: Links have at least this many hundredths of their n-grams in common.
 SIMILAR_PERCENT = 80
 
+#: Bytes of text whose n-grams are hashed at once.
+PORTION_BYTES = 1 << 19
+
 _CELL_BITS = 20  # size of the table of counts
 _RANGES = 16  # parts of a set that the suffix filter counts
 _LEADS = 16  # where more documents share an n-gram, all are compared with so many of them first
@@ -47,7 +50,7 @@ _LEADS = 16  # where more documents share an n-gram, all are compared with so ma
 def _sets(column: pa.Array, gram: int) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct n-grams; a text with fewer words has one."""
     texts = texts_of(column)
-    for first, end in portions(texts.offsets):
+    for first, end in portions(texts.offsets, PORTION_BYTES):
         begin = texts.offsets[first]
         part = Texts(texts.data[begin : texts.offsets[end]], texts.offsets[first : end + 1] - begin)
         words = find_words(part, WHITE_SPACE)

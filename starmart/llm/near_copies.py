@@ -5,15 +5,18 @@ documents are joined on a prefix of each set in rare-first order.  Length,
 positional and suffix filters remove most of the joined pairs; what is left is
 verified once per pair, on the sets themselves.
 
-Most n-grams are shared by few documents, whose pairs are all looked at.  Groups
-of near copies may be large, though, and all their pairs are not needed to know
-what hangs together.  Where an n-gram has many documents, each is compared with
-a few leads first.  Then only the documents outside the n-gram's largest
+Nearly all n-grams are in one document only.  One grouped pass over the prefixes
+finds the others, with the two documents of those that have just two.  Groups of
+near copies may be large, and all their pairs are not needed to know what hangs
+together.  Where an n-gram has more documents, each is compared with the one of
+smallest id first.  Then only the documents outside the n-gram's largest
 component so far are compared with the rest.  Every pair that could still join
 two components is looked at, so the components are exact.
 
 How rare an n-gram is comes from a table of counts of fixed size over all
-documents.  Any order gives the same links; this one gives few candidates.
+documents.  Cells hold many n-grams each, so the counts themselves are compared,
+not their magnitudes: a passage that many documents share still stands out.  Any
+order gives the same links; this one gives few candidates.
 """
 
 from __future__ import annotations
@@ -43,8 +46,7 @@ SIMILAR_PERCENT = 80
 PORTION_BYTES = 1 << 19
 
 _CELL_BITS = 20  # size of the table of counts
-_RANGES = 16  # parts of a set that the suffix filter counts
-_LEADS = 16  # where more documents share an n-gram, all are compared with so many of them first
+_RANGE_MEMBERS = 8  # the suffix filter counts the members of a set in ranges of about so many
 
 
 def _sets(column: pa.Array, gram: int) -> Iterator[np.ndarray]:
@@ -73,9 +75,15 @@ def _cells(grams: np.ndarray) -> np.ndarray:
 
 
 def gram_rarity(texts: DataFrame, gram: int) -> np.ndarray:
-    """For each cell of the table, the magnitude of the number of documents with an n-gram in it."""
+    """For each cell of the table, how many n-grams of documents fall into it."""
     counts = count_cells(texts, lambda batch: map(_cells, _sets(batch.column(1), gram)), 1 << _CELL_BITS)
-    return np.log2(counts + 1).astype(np.uint8)
+    return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+
+
+def _range_counts(grams: np.ndarray) -> np.ndarray:
+    """Members in each range of a set; the number of ranges is a power of two that grows with the set."""
+    ranges = 1 << (len(grams) // _RANGE_MEMBERS).bit_length()
+    return np.bincount((grams & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges)
 
 
 def gram_sets(texts: DataFrame, gram: int, percent: int) -> DataFrame:
@@ -89,10 +97,10 @@ def gram_sets(texts: DataFrame, gram: int, percent: int) -> DataFrame:
                 n = len(grams)
                 sizes.append(n)
                 signatures.append((int(mix(grams).sum()), int(np.bitwise_xor.reduce(grams))))
-                ranges.append(np.bincount((grams & np.uint64(_RANGES - 1)).astype(np.int64), minlength=_RANGES))
+                ranges.append(_range_counts(grams))
                 rare_first = np.argsort(rarity.value[_cells(grams)], kind="stable")
                 prefixes.append(grams[rare_first[: n - -(-percent * n // 100) + 1]])
-            lengths = np.cumsum([0, *map(len, prefixes)])
+            lists = lambda parts: np.cumsum([0, *map(len, parts)]).astype(np.int32)
             signatures = np.array(signatures, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -100,13 +108,8 @@ def gram_sets(texts: DataFrame, gram: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int32()),
                     pa.array(signatures[:, 0]),
                     pa.array(signatures[:, 1]),
-                    pa.ListArray.from_arrays(
-                        np.arange(0, _RANGES * len(sizes) + 1, _RANGES, np.int32),
-                        np.concatenate([np.zeros(0, np.int32), *ranges]).astype(np.int32),
-                    ),
-                    pa.ListArray.from_arrays(
-                        lengths.astype(np.int32), np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
-                    ),
+                    pa.ListArray.from_arrays(lists(ranges), np.concatenate([np.zeros(0, np.int32), *ranges]).astype(np.int32)),
+                    pa.ListArray.from_arrays(lists(prefixes), np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)),
                 ],
                 ["doc_id", "size", "sum", "xor", "ranges", "prefix"],
             )
@@ -121,28 +124,32 @@ def _least_shared(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
-def _could_match(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters on two entries of the same n-gram."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    rest = F.least(size_a - F.col(f"{a}.position"), size_b - F.col(f"{b}.position"))
+def _could_match(size_a: Column, size_b: Column, rest: Column, percent: int) -> Column:
+    """Length and positional filters; `rest` is the fewest members that a side has from a shared n-gram on."""
     return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent) & (
         rest >= _least_shared(size_a, size_b, percent)
     )
 
 
+def _most_shared(a: Column, b: Column) -> Column:
+    """The most members that two sets can share, given their counts by range."""
+
+    def folded(x: Column, y: Column) -> Column:
+        """`x` with as many ranges as `y`, where it has twice as many."""
+        halves = F.slice(x, F.lit(1), F.size(y)), F.slice(x, F.size(y) + 1, F.size(y))
+        return F.when(F.size(x) > F.size(y), F.zip_with(*halves, lambda u, v: u + v)).otherwise(x)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda u, v: F.least(u, v)), F.lit(0), lambda total, u: total + u)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, gram: int, percent: int, store: Store) -> DataFrame:
     """Those of the distinct pairs (src, dst) whose sets are similar enough; stored."""
     sides = {x: sets.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("ranges").alias(f"{x}_ranges")) for x in ("src", "dst")}
-    common = F.aggregate(
-        F.zip_with("src_ranges", "dst_ranges", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x
-    )
-    # Suffix filter: sets share no more members than the smaller part of each range has.
-    pairs = store(
-        pairs.join(sides["src"], "src")
-        .join(sides["dst"], "dst")
-        .where(common >= _least_shared(F.col("src_size"), F.col("dst_size"), percent))
-        .select("src", "dst")
-    )
+    sizes = F.col("src_size"), F.col("dst_size")
+    # Sets of similar sizes have equally many ranges, or one has twice as many.
+    pairs = pairs.join(sides["src"], "src").join(sides["dst"], "dst").where(_could_match(*sizes, F.least(*sizes), percent))
+    common = _most_shared(F.col("src_ranges"), F.col("dst_ranges"))
+    pairs = store(pairs.where(common >= _least_shared(*sizes, percent)).select("src", "dst"))
     needed = store(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +176,8 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, gram: int, per
     return store(both.mapInArrow(compare, f"src {id_type}, dst {id_type}"))
 
 
-def _pairs(a: str, b: str) -> list[Column]:
-    ids = F.col(f"{a}.doc_id"), F.col(f"{b}.doc_id")
-    return [F.least(*ids).alias("src"), F.greatest(*ids).alias("dst")]
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
 
 def near_copy_groups(
@@ -208,39 +214,42 @@ def near_copy_groups(
 
 def _links(texts: DataFrame, sets: DataFrame, repeats: DataFrame, gram: int, percent: int, store: Store) -> DataFrame:
     """Links (src, dst) between different sets, enough to connect all that hang together."""
-    grams = sets.join(broadcast_if_small(repeats), "doc_id", "left_anti").select(
+    entries = sets.join(broadcast_if_small(repeats), "doc_id", "left_anti").select(
         "doc_id", "size", F.posexplode("prefix").alias("position", "gram")
     )
-    shared = store(grams.groupBy("gram").count().where("count > 1"))
-    entries = store(grams.join(shared, "gram"))
-    few, many = entries.where(F.col("count") <= _LEADS + 1), entries.where(F.col("count") > _LEADS + 1)
-    same_gram = F.col("a.gram") == F.col("b.gram")
-
-    of_few = few.alias("a").join(
-        few.alias("b"), same_gram & (F.col("a.doc_id") < F.col("b.doc_id")) & _could_match("a", "b", percent)
+    left = F.col("size") - F.col("position")
+    shared = entries.groupBy("gram").agg(
+        F.count("*").alias("n"),
+        F.min("doc_id").alias("lead"),
+        F.max("doc_id").alias("other"),
+        F.min("size").alias("least"),
+        F.max("size").alias("greatest"),
+        F.min(left).alias("rest"),
     )
-    entry = F.struct("doc_id", "size", "position")
-    leads = F.array_distinct(F.array(*[F.min_by(entry, F.xxhash64("doc_id", F.lit(i))) for i in range(_LEADS)]))
-    leads = store(many.groupBy("gram").agg(leads.alias("leads")))
-    of_many = many.join(leads, "gram").select(entry.alias("a"), F.explode("leads").alias("b"))
-    of_many = of_many.where("a.doc_id <> b.doc_id").where(_could_match("a", "b", percent))
-    first = store(of_few.select(*_pairs("a", "b")).unionByName(of_many.select(*_pairs("a", "b"))).distinct())
+    shared = store(shared.where("n > 1"))
+    of_two = shared.where("n = 2").where(_could_match(F.col("least"), F.col("greatest"), F.col("rest"), percent))
+    many = store(entries.join(broadcast_if_small(store(shared.where("n > 2").select("gram", "lead"))), "gram"))
+    first = of_two.select(*_pair("lead", "other")).unionByName(many.where("doc_id <> lead").select(*_pair("doc_id", "lead")))
+    first = store(first.distinct())
     links = verified(first, sets, texts, gram, percent, store)
     if many.isEmpty():
         return links
 
     found = store(connected_components(many.select(F.col("doc_id").alias("id")), links))
-    placed = store(many.join(broadcast_if_small(found), F.col("doc_id") == F.col("id")).drop("id"))
+    placed = store(many.join(broadcast_if_small(found), F.col("doc_id") == F.col("id")).drop("id", "lead"))
     sizes = placed.groupBy("gram", "component").agg(F.count("*").alias("n"))
     largest = F.max_by("component", F.struct("n", "component")).alias("largest")
     apart = store(sizes.groupBy("gram").agg(largest, F.count("*").alias("components")).where("components > 1"))
-    placed = store(placed.join(apart, "gram"))
-    rest = placed.alias("a").join(
+    placed = store(placed.join(broadcast_if_small(apart), "gram"))
+    rest = F.least(*(F.col(f"{x}.size") - F.col(f"{x}.position") for x in "ab"))
+    pairs = placed.alias("a").join(
         placed.where("component <> largest").alias("b"),
-        same_gram & (F.col("a.component") != F.col("b.component")) & _could_match("a", "b", percent),
+        (F.col("a.gram") == F.col("b.gram"))
+        & (F.col("a.component") != F.col("b.component"))
+        & _could_match(F.col("a.size"), F.col("b.size"), rest, percent),
     )
-    rest = store(rest.select(*_pairs("a", "b")).distinct().join(first, ["src", "dst"], "left_anti"))
-    return links.unionByName(verified(rest, sets, texts, gram, percent, store))
+    pairs = store(pairs.select(*_pair("a.doc_id", "b.doc_id")).distinct().join(first, ["src", "dst"], "left_anti"))
+    return links.unionByName(verified(pairs, sets, texts, gram, percent, store))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

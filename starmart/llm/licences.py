@@ -26,44 +26,92 @@ NOTICES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Further notices, reported beside the ones above.
+#: Further notices, reported beside the ones above.  Of those that start at one word, the longest counts.
 MORE_NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "redistribution and use in source and binary forms": "bsd",
+    "boost software license": "bsl",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "common development and distribution license": "cddl",
+    "european union public licence": "eupl",
+    "server side public license": "sspl",
+    "business source license": "busl",
+    "sil open font license": "ofl",
+    "open database license": "odbl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "released into the public domain": "public-domain",
+    "creative commons zero": "cc0",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
     "all rights reserved": "all-rights-reserved",
 }
 #: Words of the tags that a licence expression follows.
 TAGS = ("spdx license identifier",)
 
+#: Identifiers that a licence expression may name, in lower case and without `+`, `-only` and `-or-later`.
+LICENCES = frozenset(
+    """
+    0bsd afl-3.0 agpl-1.0 agpl-3.0 apache-1.0 apache-1.1 apache-2.0 apsl-2.0 artistic-1.0 artistic-2.0 blueoak-1.0.0
+    bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-3-clause bsd-3-clause-clear bsd-4-clause bsl-1.0 busl-1.1
+    cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 cpl-1.0 ecl-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.1 gfdl-1.2 gfdl-1.3
+    gpl-1.0 gpl-2.0 gpl-3.0 hpnd isc lgpl-2.0 lgpl-2.1 lgpl-3.0 lppl-1.3c mit mit-0 mpl-1.0 mpl-1.1 mpl-2.0 ms-pl ms-rl
+    mulanpsl-2.0 ncsa odbl-1.0 ofl-1.1 openssl osl-3.0 php-3.01 postgresql psf-2.0 python-2.0 sspl-1.0 unlicense upl-1.0
+    vim w3c wtfpl x11 zlib zpl-2.1
+    """.split()
+) | {
+    f"cc-by{terms}-{version}"
+    for terms in ("", "-sa", "-nd", "-nc", "-nc-sa", "-nc-nd")
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+}
+
 #: How freely a text under a licence may be used, by the start of its label; 1 is without conditions.
 OPENNESS = {
     "public-domain": 1.0,
     "cc0": 1.0,
     "unlicense": 1.0,
+    "0bsd": 1.0,
+    "wtfpl": 1.0,
     "mit": 0.9,
     "bsd": 0.9,
     "isc": 0.9,
     "apache": 0.9,
+    "bsl": 0.9,
+    "zlib": 0.9,
     "cc-by-nc": 0.2,
     "cc-by-nd": 0.2,
     "cc-by-sa": 0.5,
     "cc-by": 0.8,
     "mpl": 0.6,
+    "epl": 0.6,
+    "cddl": 0.6,
     "lgpl": 0.6,
     "gpl": 0.4,
     "agpl": 0.3,
+    "sspl": 0.2,
+    "busl": 0.2,
     "all-rights-reserved": 0.0,
 }
 UNKNOWN_OPENNESS = 0.5
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[\s:\"'*/#-]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+_VERSIONS = re.compile(r"(\+|-only|-or-later)$")
+_TOKEN = re.compile(r"[ \t\f\v:\"'*/#-]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 
 FINDINGS = "array<struct<label:string,first_word:bigint,openness:double,listed:boolean>>"
 
@@ -73,13 +121,19 @@ def openness(label: str) -> float:
     return next((value for start, value in OPENNESS.items() if label.startswith(start)), UNKNOWN_OPENNESS)
 
 
-def evaluate(expression: str) -> tuple[list[str], float]:
-    """The licences that a licence expression names, and how freely the text may be used.
+def is_licence(token: str) -> bool:
+    """Whether a word in lower case is one of `LICENCES`, perhaps with later versions."""
+    return _VERSIONS.sub("", token) in LICENCES
+
+
+def evaluate(text: str, begin: int = 0, end: int | None = None) -> tuple[list[str], float]:
+    """The licences that the licence expression at `begin` names, and how freely the text may be used.
 
     `OR` leaves the choice, so the freest side counts; under `AND` the strictest
     does; `WITH` adds an exception, which halves what is missing to free use.
-    The expression ends where its grammar does; `([], UNKNOWN_OPENNESS)` if it
-    names nothing.
+    The expression ends where its grammar does, at the latest with its line or
+    at `end`.  Words that are no known licence give no label; `([],
+    UNKNOWN_OPENNESS)` if it names none.
     """
     labels: list[str] = []
     values: list[float] = []
@@ -89,13 +143,13 @@ def evaluate(expression: str) -> tuple[list[str], float]:
         operator, right, left = waiting.pop(), values.pop(), values.pop()
         values.append(max(left, right) if operator == "or" else min(left, right) if operator == "and" else (1 + left) / 2)
 
-    at, operand_next = 0, True
-    while found := _TOKEN.match(expression, at):
+    at, end, operand_next = begin, len(text) if end is None else end, True
+    while found := _TOKEN.match(text, at, end):
         token = found[1].lower().rstrip(".:")
         if operand_next and token == "(":
             waiting.append(token)
         elif operand_next and token != ")" and token not in _PRECEDENCE:
-            if not waiting or waiting[-1] != "with":
+            if is_licence(token) and (not waiting or waiting[-1] != "with"):
                 labels.append(token)
             values.append(openness(token))
             operand_next = False
@@ -116,7 +170,7 @@ def evaluate(expression: str) -> tuple[list[str], float]:
             waiting.pop()
         else:
             apply()
-    return labels, values[-1] if values else UNKNOWN_OPENNESS
+    return labels, values[-1] if labels else UNKNOWN_OPENNESS
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -135,19 +189,27 @@ def _automaton() -> ahocorasick.Automaton:
 
 def _findings(raw: np.ndarray, spaced: str, automaton: ahocorasick.Automaton) -> list[dict]:
     """Licences named in one text; `spaced` has its words between single blanks."""
-    found, word, counted = [], 0, 0
+    found, more, tags, word, counted = [], {}, [], 0, 0
     for end, (length, size, label, listed) in automaton.iter(spaced):
         begin = end - length
         word += spaced.count(" ", counted, begin) if begin >= counted else -spaced.count(" ", begin, counted)
         counted = begin
-        if label:
-            found.append({"label": label, "first_word": word, "openness": openness(label), "listed": listed})
-            continue
+        if listed:
+            found.append((label, word, openness(label), True))
+        elif label:
+            more[word] = label  # a longer notice ends later and takes the place of a shorter one
+        else:
+            tags.append((word, word + size - 1))
+    found += [(label, word, openness(label), False) for word, label in more.items()]
+    if tags:
         words = find_words(Texts(raw, np.array([0, len(raw)])), NOT_ALPHANUMERIC)
-        after = raw[words.ends[word + size - 1] :].tobytes().split(b"\n", 1)[0].decode("utf-8", "replace")
-        labels, value = evaluate(after)
-        found += [{"label": x, "first_word": word, "openness": value, "listed": False} for x in labels]
-    return found
+        text = raw.tobytes().decode("latin-1")  # one character a byte
+        # An expression reaches up to the next tag at most, so no part of a text is read twice.
+        ends = [int(words.starts[first]) for first, _ in tags[1:]] + [len(text)]
+        for (first, last), end in zip(tags, ends):
+            labels, value = evaluate(text, int(words.ends[last]), end)
+            found += [(label, first, value, False) for label in labels]
+    return [dict(zip(("label", "first_word", "openness", "listed"), x)) for x in sorted(found, key=lambda x: x[1])]
 
 
 def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

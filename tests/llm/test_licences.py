@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from starmart.llm.licences import UNKNOWN_OPENNESS, evaluate, find_licences
+from starmart.llm.licences import MORE_NOTICES, NOTICES, UNKNOWN_OPENNESS, document_licences, evaluate, find_licences
 from tests.llm.texts import ALPHANUMERIC_WORDS, ODD_TEXTS, with_odd_columns, words
 
 
@@ -18,6 +20,10 @@ from tests.llm.texts import ALPHANUMERIC_WORDS, ODD_TEXTS, with_odd_columns, wor
         ("MIT AND", ["mit"], 0.9),
         ("OR MIT", [], UNKNOWN_OPENNESS),
         ("", [], UNKNOWN_OPENNESS),
+        ("NONE", [], UNKNOWN_OPENNESS),
+        ("see LICENSE file", [], UNKNOWN_OPENNESS),
+        ("Own-Terms OR LGPL-2.1+", ["lgpl-2.1+"], 0.6),
+        ("MIT\nOR ISC", ["mit"], 0.9),
     ],
 )
 def test_expressions(expression, labels, openness):
@@ -40,3 +46,32 @@ def test_notices_and_tags_in_texts(spark):
     assert named(2) == [("mit", 0, False), ("gpl-2.0-only", 0, False)]
     assert named(3) == [("cc-by-nc", 0, True), ("cc-by-nc", 3, True)]
     assert all(r.n_words == len(words(texts[i], ALPHANUMERIC_WORDS)) for i, r in found.items())
+
+
+def test_notices_match_a_plain_search(spark, scratch_dir):
+    # Made-up texts: notices, whole or cut short, between the words that they are made of.
+    rng = random.Random(5)
+    phrases = NOTICES | MORE_NOTICES
+    pieces = [p.split() for p in phrases] + [p.split()[:-1] for p in phrases] + [["the"], ["license"], ["é"]]
+    texts = [rng.choice([" ", ", ", "\n"]).join(w for _ in range(30) for w in rng.choice(pieces)).title() for _ in range(80)]
+    texts += ODD_TEXTS
+    with_odd_columns(spark, list(enumerate(texts))).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in document_licences(spark, scratch_dir).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        w = words(text, ALPHANUMERIC_WORDS)
+        at = lambda group: [(k, len(p), x) for p, x in group.items() for k in range(len(w)) if w[k : k + len(p.split())] == p.split()]
+        base = at(NOTICES)
+        longest = {k: x for k, _, x in sorted(at(MORE_NOTICES))}
+        places = [k for k, _, _ in base]
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(w), len(base), min(places, default=None), max(places, default=None))
+        assert r.base_labels == ",".join(sorted({x for _, _, x in base}))
+        assert r.labels == ",".join(sorted({x for _, _, x in base} | set(longest.values())))
+        assert 0 <= r.score <= 1
+
+
+def test_a_text_with_very_many_tags(spark):
+    text = "SPDX-License-Identifier: MIT OR " * 100_000
+    found = find_licences(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).selectExpr("size(findings) AS n").first()
+    assert found.n == 100_000

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions import parse_timestamp
 from starmart.operators.grid import nearest_site
 from starmart.plans.records.current import current_crimes
-from starmart.plans.spatial import geo, series
+from starmart.plans.spatial import geo, repeats, series
 from starmart.plans.warehouse.dimensions import dim_location
 from starmart.sources import read_source
 from tests.conftest import data_root
@@ -111,3 +114,16 @@ def test_nearest_station_without_any_located_record(spark):
     sites = spark.createDataFrame([("1", 5.0, 5.0)], "name string, x double, y double")
     (row,) = nearest_site(points, sites, ["name"]).select("crime_id", "nearest.name", "nearest.distance").collect()
     assert tuple(row) == (1, None, None)
+
+
+def test_pairs_are_counted_once_whichever_cells_they_lie_in(spark):
+    records = [(x, y, day) for x in (0, 90, 110, 210) for y in (-60, 5, 105) for day in (2, 3, 4, 7)] * 2
+    table = spark.createDataFrame([("THEFT", *r) for r in records], "primary_type string, x int, y int, day int")
+    counted = repeats.count_pairs(table, ["primary_type"], 100, 2)
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
+    near = Counter()
+    for a, b in combinations(records, 2):
+        apart = math.dist(a[:2], b[:2])
+        if apart <= 100 and abs(a[2] - b[2]) <= 2:
+            near[math.ceil(apart / 100), abs(a[2] - b[2])] += 1
+    assert {(r.distance_band, r.days_apart): r.pairs for r in counted.collect()} == near

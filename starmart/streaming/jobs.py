@@ -3,7 +3,8 @@
 Each ``*_stream`` function runs its query until the feed currently available
 is consumed (``availableNow``), can be called again after new files arrive
 or after a crash, and returns its result table.  ``out_dir`` holds the
-job's tables and ``checkpoint_dir`` its progress and state.
+job's tables and ``checkpoint_dir`` its progress and state.  A batch takes
+``files_per_batch`` new files of the feed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from starmart.sources.versions import TableStore
 from starmart.streaming.feed import crime_stream, read_batches, run_to_end, write_batch
 
 
-def ingest_stream(spark: SparkSession, feed_dir: str, stations: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, feed_dir: str, stations: DataFrame, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Type every arriving row; clean rows to ``typed``, rule breakers to ``quarantine``.
 
     Returns one row per input row: crime_id, occurred_at, updated_at,
@@ -41,7 +44,7 @@ def ingest_stream(spark: SparkSession, feed_dir: str, stations: DataFrame, out_d
         write_batch(checked.where(F.size("reasons") > 0), quarantine_path, batch_id)
         checked.unpersist()
 
-    run_to_end(crime_stream(spark, feed_dir).writeStream.foreachBatch(handle), checkpoint_dir)
+    run_to_end(crime_stream(spark, feed_dir, files_per_batch).writeStream.foreachBatch(handle), checkpoint_dir)
     cols = ["crime_id", "occurred_at", "updated_at", "ingested_at"]
     parts = []
     for path, flag in ((typed_path, False), (quarantine_path, True)):
@@ -54,7 +57,9 @@ def ingest_stream(spark: SparkSession, feed_dir: str, stations: DataFrame, out_d
     return out
 
 
-def current_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def current_stream(
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Upsert each micro-batch into the current-records table keyed by crime_id.
 
     The table is stored in parts under ``out_dir``, and a batch rewrites only
@@ -62,12 +67,14 @@ def current_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_
     batch that is replayed after a stop changes nothing more.
     """
     store = TableStore(spark, os.path.join(out_dir, "current"))
-    writer = crime_stream(spark, feed_dir).writeStream.foreachBatch(lambda batch, batch_id: merge_into_store(store, batch) and None)
+    writer = crime_stream(spark, feed_dir, files_per_batch).writeStream.foreachBatch(lambda batch, batch_id: merge_into_store(store, batch) and None)
     run_to_end(writer, checkpoint_dir)
     return store.tables()[CURRENT]
 
 
-def dedupe_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def dedupe_stream(
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Each record version (crime_id, updated_text) once, with first arrival and copies.
 
     New versions are emitted to ``versions`` the first time they are seen;
@@ -86,7 +93,7 @@ def dedupe_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_d
         write_batch(agg, arrivals_path, batch_id)
         agg.unpersist()
 
-    run_to_end(crime_stream(spark, feed_dir).writeStream.foreachBatch(handle), checkpoint_dir)
+    run_to_end(crime_stream(spark, feed_dir, files_per_batch).writeStream.foreachBatch(handle), checkpoint_dir)
     return (
         read_batches(spark, arrivals_path)
         .groupBy("crime_id", "updated_text")
@@ -94,7 +101,9 @@ def dedupe_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_d
     )
 
 
-def hourly_counts_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def hourly_counts_stream(
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Distinct records per (hour window, district), late rows included.
 
     ``dropDuplicates`` keeps the (window, district, crime_id) keys already
@@ -104,7 +113,7 @@ def hourly_counts_stream(spark: SparkSession, feed_dir: str, out_dir: str, check
     deltas = os.path.join(out_dir, "deltas")
     occurred = parse_timestamp("occurred_text")
     keys = (
-        crime_stream(spark, feed_dir)
+        crime_stream(spark, feed_dir, files_per_batch)
         .where(occurred.isNotNull())
         .select(
             F.window(occurred.cast("timestamp"), "1 hour").start.alias("window_start"),
@@ -136,7 +145,7 @@ def newest_before(per_arrival: DataFrame) -> DataFrame:
 
 
 def late_reports_stream(
-    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, days: int = 30
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, days: int = 30, files_per_batch: int = 1
 ) -> DataFrame:
     """Rows arriving more than ``days`` behind the newest event seen before them.
 
@@ -181,7 +190,7 @@ def late_reports_stream(
         write_batch(newest, seen_path, batch_id)
         rows.unpersist()
 
-    run_to_end(crime_stream(spark, feed_dir).writeStream.foreachBatch(handle), checkpoint_dir)
+    run_to_end(crime_stream(spark, feed_dir, files_per_batch).writeStream.foreachBatch(handle), checkpoint_dir)
     late = read_batches(spark, late_path)
     return late.drop("batch_id") if late is not None else spark.createDataFrame(
         [], "crime_id bigint, updated_text string, ingested_at timestamp, lateness_minutes double"
@@ -213,7 +222,9 @@ def case_status(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def case_status_stream(spark: SparkSession, feed_dirs: dict[str, str], out_dir: str, checkpoint_dir: str) -> DataFrame:
+def case_status_stream(
+    spark: SparkSession, feed_dirs: dict[str, str], out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Follow crime, arrest and victim rows as they arrive, and keep each case's numbers up to date.
 
     ``feed_dirs`` names the folder of each feed in ``CASE_FEEDS``.  Every feed is
@@ -226,7 +237,7 @@ def case_status_stream(spark: SparkSession, feed_dirs: dict[str, str], out_dir:
         schema = SOURCE_SCHEMAS[name]
         if arrival not in schema.fieldNames():
             schema = StructType([*schema.fields, StructField(arrival, TimestampType())])
-        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed_dirs[name])
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dirs[name])
 
         def handle(batch: DataFrame, batch_id: int, name=name, record_id=record_id, arrival=arrival) -> None:
             known = batch.where(F.col("case_number").isNotNull())
@@ -237,7 +248,7 @@ def case_status_stream(spark: SparkSession, feed_dirs: dict[str, str], out_dir:
 
 
 def hot_block_stream(
-    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, threshold: int = 10
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, threshold: int = 10, files_per_batch: int = 1
 ) -> DataFrame:
     """Alerts for blocks with ``threshold`` or more records in a sliding 24-hour window.
 
@@ -253,7 +264,7 @@ def hot_block_stream(
     hour = F.date_trunc("hour", F.col("_occ"))
     starts = F.sequence(hour - F.expr("INTERVAL 23 HOURS"), hour, F.expr("INTERVAL 1 HOUR"))
     keys = (
-        crime_stream(spark, feed_dir)
+        crime_stream(spark, feed_dir, files_per_batch)
         .select("block_address", "crime_id", occurred.cast("timestamp").alias("_occ"))
         .where(F.col("_occ").isNotNull() & F.col("block_address").isNotNull())
         .select("block_address", "crime_id", F.explode(starts).alias("window_start"))

@@ -66,7 +66,13 @@ def apply_batch(store: TableStore, feed: str, batch: DataFrame) -> None:
 
 
 def fact_maintenance_stream(
-    spark: SparkSession, feed_dirs: dict[str, str], stations: DataFrame, out_dir: str, checkpoint_dir: str, parts: int = 16
+    spark: SparkSession,
+    feed_dirs: dict[str, str],
+    stations: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    parts: int = 16,
+    files_per_batch: int = 1,
 ) -> TableStore:
     """Follow the three feeds in ``feed_dirs`` and return the store of the star, for ``open_star``.
 
@@ -79,7 +85,7 @@ def fact_maintenance_stream(
     if not store.versions():
         _start(store, stations, parts)
     for name in FEEDS:
-        rows = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(feed_dirs[name])
+        rows = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dirs[name])
         writer = rows.writeStream.foreachBatch(lambda batch, batch_id, name=name: apply_batch(store, name, batch))
         run_to_end(writer, os.path.join(checkpoint_dir, name))
     return store

@@ -247,59 +247,62 @@ def case_status_stream(
     return case_status(spark, out_dir)
 
 
+_EVENTS = "block_address string, crime_id bigint, hour bigint"
+_ALERTS = "block_address string, window_start timestamp, window_end timestamp, reports bigint"
+
+
+def hot_windows(events: DataFrame, threshold: int, hours: int = 24) -> DataFrame:
+    """Windows of so many hours, one from every hour on, with ``threshold`` or more different records of a block.
+
+    ``events`` has (block_address, crime_id, hour), the hour in seconds.  A record
+    enters a block's count with the first window that holds it and leaves it after
+    the last, so no row is copied to each of its windows.  A record with several
+    times counts once in a window that holds more than one of them.
+    """
+    length = 3600
+    times = Window.partitionBy("block_address", "crime_id").orderBy("hour")
+    first = F.greatest(F.col("hour") - (hours - 1) * length, F.lag("hour").over(times) + length)
+    entered = events.select("block_address", "crime_id", "hour").distinct().withColumn("first", first)
+    changes = F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("n")), F.struct((F.col("hour") + length).alias("at"), F.lit(-1).alias("n")))
+    steps = entered.select("block_address", F.inline(changes)).groupBy("block_address", "at").agg(F.sum("n").alias("n"))
+    along = Window.partitionBy("block_address").orderBy("at")
+    counts = steps.select("block_address", "at", F.lead("at").over(along).alias("next"), F.sum("n").over(along).alias("reports"))
+    starts = F.explode(F.sequence("at", F.col("next") - length, F.lit(length).cast("bigint")))
+    hot = counts.where(F.col("reports") >= threshold).select("block_address", starts.alias("start"), "reports")
+    start, end = (F.timestamp_seconds(F.col("start") + x).alias(n) for n, x in (("window_start", 0), ("window_end", hours * length)))
+    return hot.select("block_address", start, end, "reports")
+
+
 def hot_block_stream(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, threshold: int = 10, files_per_batch: int = 1
 ) -> DataFrame:
     """Alerts for blocks with ``threshold`` or more records in a sliding 24-hour window.
 
-    Windows are 24 hours long and start every hour.  Distinct (block, window,
-    record) keys are kept in the state store; each batch adds its new keys'
-    counts, and a (block, window) is alerted once, in the batch where its
-    running count first reaches the threshold.
+    Windows are 24 hours long and start every hour.  Each batch leaves its
+    records' blocks and hours in ``events``, and counts anew only around these
+    hours.  A (block, window) is alerted once, in the batch where its count first
+    reaches the threshold.  The result has the final counts.
     """
-    counts_path, alerts_path = os.path.join(out_dir, "counts"), os.path.join(out_dir, "alerts")
-    occurred = parse_timestamp("occurred_text")
-    # The 24 hourly window starts covering an event, generated once per row
-    # (a sliding window() would repeat the parsing expression per window).
-    hour = F.date_trunc("hour", F.col("_occ"))
-    starts = F.sequence(hour - F.expr("INTERVAL 23 HOURS"), hour, F.expr("INTERVAL 1 HOUR"))
-    keys = (
-        crime_stream(spark, feed_dir, files_per_batch)
-        .select("block_address", "crime_id", occurred.cast("timestamp").alias("_occ"))
-        .where(F.col("_occ").isNotNull() & F.col("block_address").isNotNull())
-        .select("block_address", "crime_id", F.explode(starts).alias("window_start"))
-        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 24 HOURS"))
-        .dropDuplicates(["block_address", "window_start", "crime_id"])
-    )
+    events_path, alerts_path = os.path.join(out_dir, "events"), os.path.join(out_dir, "alerts")
+    hour = F.unix_seconds(F.date_trunc("hour", parse_timestamp("occurred_text").cast("timestamp")))
+    day = F.floor(F.col("hour") / 86400)
+
+    def stored(path: str, schema: str, before: int | None = None) -> DataFrame:
+        found = read_batches(spark, path, f"{schema}, batch_id bigint", before)
+        return spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch comes out of a stateful operator: materialise it once.
-        delta = batch.groupBy("block_address", "window_start", "window_end").agg(F.count("*").alias("reports")).persist()
-        write_batch(delta, counts_path, batch_id)
-        totals = (
-            read_batches(spark, counts_path)
-            .where(F.col("batch_id") <= batch_id)
-            .join(delta.select("block_address", "window_start"), ["block_address", "window_start"], "left_semi")
-            .groupBy("block_address", "window_start", "window_end")
-            .agg(F.sum("reports").cast("bigint").alias("reports"))
-        )
-        before = F.col("reports") - F.coalesce(F.col("_delta"), F.lit(0))
-        crossing = totals.join(
-            delta.select("block_address", "window_start", F.col("reports").alias("_delta")), ["block_address", "window_start"], "left"
-        ).where((F.col("reports") >= threshold) & (before < threshold))
-        write_batch(crossing.drop("_delta"), alerts_path, batch_id)
-        delta.unpersist()
+        events = batch.select("block_address", "crime_id", hour.alias("hour")).where("hour IS NOT NULL AND block_address IS NOT NULL")
+        write_batch(events.distinct(), events_path, batch_id)
+        seen = stored(events_path, _EVENTS, batch_id + 1).withColumn("day", day)
+        new = read_batches(spark, events_path, f"{_EVENTS}, batch_id bigint").where(F.col("batch_id") == batch_id)
+        around = new.select("block_address", F.explode(F.sequence(day - 1, day + 1)).alias("day")).distinct()
+        hot = hot_windows(seen.join(around, ["block_address", "day"], "left_semi"), threshold)
+        known = stored(alerts_path, _ALERTS, batch_id).select("block_address", "window_start")
+        write_batch(hot.join(known, ["block_address", "window_start"], "left_anti"), alerts_path, batch_id)
 
-    run_to_end(keys.writeStream.outputMode("append").foreachBatch(handle), checkpoint_dir)
-    alerts = read_batches(spark, alerts_path)
-    if alerts is None:
-        return spark.createDataFrame(
-            [], "block_address string, window_start timestamp, window_end timestamp, reports bigint"
-        )
-    # The alert table records the first crossing; report the final counts.
-    final = read_batches(spark, counts_path).groupBy("block_address", "window_start", "window_end").agg(
-        F.sum("reports").cast("bigint").alias("reports")
-    )
-    return final.join(alerts.select("block_address", "window_start"), ["block_address", "window_start"], "left_semi").select(
+    run_to_end(crime_stream(spark, feed_dir, files_per_batch).writeStream.foreachBatch(handle), checkpoint_dir)
+    alerts = stored(alerts_path, _ALERTS).select("block_address", "window_start")
+    return hot_windows(stored(events_path, _EVENTS), threshold).join(alerts, ["block_address", "window_start"], "left_semi").select(
         "block_address", "window_start", "window_end", "reports"
     )

@@ -25,6 +25,7 @@ from starmart.plans.warehouse.dimensions import (
     location_tuples,
 )
 from starmart.sources.catalog import DEFAULT_DATABASE
+from starmart.sources.storage import materialize
 from starmart.sources.tables import Sources
 
 
@@ -91,7 +92,7 @@ def refresh_fact_rows(stored: DataFrame, everything: Sources, new: Sources, dims
     ``everything`` holds all feed rows including the new ones; ``dims`` must
     already contain the new members (see ``extend_dimensions``).
     """
-    touched = _touched_cases(new)
+    touched = materialize(_touched_cases(new), "touched")
     scoped = Sources(
         crimes=_only(everything.crimes, touched),
         arrests=_only(everything.arrests, touched),

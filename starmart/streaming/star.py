@@ -41,7 +41,7 @@ def apply_batch(store: TableStore, feed: str, batch: DataFrame) -> None:
     members are added after the stored ones, whose keys never change.  Rows that
     arrive again change nothing.
     """
-    batch = materialize(batch.distinct(), "batch")
+    batch = materialize(batch, "batch")
     if batch.isEmpty():
         return
     tables = store.stored()

@@ -45,3 +45,14 @@ def test_scan_prunes_columns(spark):
     plan = _physical(fact.date_time_pairs(src.crimes))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "occurred_text" in scan and "block_address" not in scan
+
+
+def test_fact_reads_each_feed_once_for_known_cases(spark):
+    """Beside it, only the rows without a case are read, for their times."""
+    src = load_sources(spark, os.path.join(data_root(), "sf0.001"))
+    dims = build_dimensions(spark, src)
+    plan = _physical(fact.fact_rows(src, dims))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len([line for line in scans if "occurred_text" in line]) == 2
+    assert len([line for line in scans if "arrested_text" in line]) == 1
+    assert not [line for line in scans if "block_address" in line and "occurred_text" not in line]

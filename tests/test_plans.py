@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from starmart.plans.spatial.geo import _located_current
+from starmart.plans.quality.checks import case_conflicts
 from starmart.plans.warehouse import fact
 from starmart.plans.warehouse.dimensions import build_dimensions, location_tuples
 from starmart.operators.grid import pairs_within
@@ -56,3 +57,12 @@ def test_fact_reads_each_feed_once_for_known_cases(spark):
     assert len([line for line in scans if "occurred_text" in line]) == 2
     assert len([line for line in scans if "arrested_text" in line]) == 1
     assert not [line for line in scans if "block_address" in line and "occurred_text" not in line]
+
+
+def test_conflicts_are_counted_only_in_cases_with_several_records(spark):
+    columns = "case_number string, crime_id bigint, offense_code string, occurred_text string, block_address string"
+    rows = [("A", 1, "1", "x", None), ("A", 1, "2", "x", "b"), ("B", 1, "1", "x", "b"), ("B", 2, None, "y", "b"), (None, 1, "1", "x", "b"), (None, 2, "1", "x", "b")]
+    found = case_conflicts(spark.createDataFrame(rows, columns))
+    assert [tuple(r) for r in found.collect()] == [("B", 2, 1, 2, 1)]
+    plan = _physical(found)
+    assert plan.index("Expand") < plan.index("LeftSemi")

@@ -42,8 +42,9 @@ GRAM_WORDS = 5
 #: Links have at least this many hundredths of their n-grams in common.
 SIMILAR_PERCENT = 80
 
-#: Bytes of text whose n-grams are hashed at once.
+#: Bytes of text whose n-grams are hashed at once, and texts whose sets a worker holds at once.
 PORTION_BYTES = 1 << 19
+HELD_TEXTS = 1000
 
 _CELL_BITS = 20  # size of the table of counts
 _RANGE_MEMBERS = 8  # the suffix filter counts the members of a set in ranges of about so many
@@ -70,6 +71,13 @@ def _sets(column: pa.Array, gram: int) -> Iterator[np.ndarray]:
                 yield whole
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `HELD_TEXTS` at most."""
+    for batch in batches:
+        for first in range(0, len(batch), HELD_TEXTS):
+            yield batch.slice(first, HELD_TEXTS)
+
+
 def _cells(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
@@ -91,7 +99,7 @@ def gram_sets(texts: DataFrame, gram: int, percent: int) -> DataFrame:
     rarity = texts.sparkSession.sparkContext.broadcast(gram_rarity(texts, gram))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             sizes, signatures, ranges, prefixes = [], [], [], []
             for grams in _sets(batch.column(1), gram):
                 n = len(grams)
@@ -153,7 +161,7 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, gram: int, per
     needed = store(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             blobs = pa.array([x.tobytes() for x in _sets(batch.column(1), gram)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), blobs], ["doc_id", "grams"])
 

@@ -18,6 +18,8 @@ from starmart.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Texts, Words, hash
 
 #: Pieces remembered by a worker at most; it starts anew beyond them.
 REMEMBERED_PIECES = 800_000
+#: New pieces encoded at a time, as the tokenizer takes some hundred times a text's size while it works.
+LEARNED_PIECES = 4096
 #: Stands between pieces that are encoded together.
 MARK = " \x01"
 
@@ -104,7 +106,9 @@ class PieceEncoder:
         if new.any():
             data = texts.data.tobytes()
             spans = zip(pieces.starts[first[new]], pieces.ends[first[new]])
-            self._learn(hashes[new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
+            learn = [data[a:b].decode("utf-8", "replace") for a, b in spans]
+            for i in range(0, len(learn), LEARNED_PIECES):
+                self._learn(hashes[new][i : i + LEARNED_PIECES], learn[i : i + LEARNED_PIECES])
             at = np.searchsorted(self.hashes, hashes)
         begins, sizes = self.begins[at][each], self.sizes[at][each]
         totals = np.concatenate([[0], np.cumsum(sizes)])

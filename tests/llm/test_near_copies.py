@@ -1,6 +1,8 @@
 import random
 
-from starmart.llm.near_copies import near_copy_groups
+import pyarrow as pa
+
+from starmart.llm.near_copies import HELD_TEXTS, _in_parts, near_copy_groups
 from tests.llm.texts import ODD_TEXTS, with_odd_columns, words
 
 
@@ -39,3 +41,10 @@ def test_groups_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_workers_hold_few_texts_at_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2 * HELD_TEXTS + 1)})
+    parts = list(_in_parts(iter([batch, batch.slice(0, 0)])))
+    assert [len(x) for x in parts] == [HELD_TEXTS, HELD_TEXTS, 1]
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])

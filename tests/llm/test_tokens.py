@@ -1,10 +1,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starmart.llm import packing, token_files
+from starmart.llm import packing, token_files, tokens
+from starmart.llm.words import texts_of
 from tests.llm.texts import ODD_TEXTS, made_up, with_odd_columns
 
 TEXTS = ODD_TEXTS + ["a  b \n c", "tab\t\tz  \n q\u0085 \u0085b", "x　 \ny’s don't", "<|endoftext|> hi"] + [made_up(i, 300) for i in range(12)]
@@ -67,3 +69,13 @@ def test_plans_use_every_piece_and_few_sequences(seed):
     # Lengths over half a sequence can't share one, which bounds any packing from below as well.
     least = max(-(-sum(k * n for k, n in lengths.items()) // 2048), sum(n for k, n in lengths.items() if k > 1024))
     assert sum(times for _, times in patterns) <= 1.12 * least + 1
+
+
+def test_new_pieces_are_encoded_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(tokens, "LEARNED_PIECES", 7)
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    encode, marks = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: marks.extend(t.count(tokens.MARK) for t in texts) or encode(texts))
+    ids, bounds = encoder.encode(texts_of(pa.array(TEXTS)), packing.END_ID)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == _expected(packing.TOKENIZER_FILE, packing.END_ID)
+    assert max(marks) <= 7

@@ -1,14 +1,14 @@
 """Interpolated modified Kneser-Ney trigram model of a corpus.
 
-Each task counts the word triples of its documents and sends every different
-triple once, as arrays of 64-bit word hashes, to one of many shards.  A shard
-holds all triples that begin with the same two words; where both are very
-frequent, their triples are spread over all shards, so that none outgrows the
-others.  The different triples then tell how many words were seen before each
-pair, and the different pairs how many before each word.  Each shard is stored as
-sorted arrays in a shared folder.  Workers map these files into memory to score
-texts, so the model may be larger than their memory, and only the pages that a
-batch of texts needs are read.
+Words get numbers, frequent ones the smallest.  Each task counts the word triples
+of its documents and sends every different triple once, in order and compressed,
+to one of many shards.  A shard holds all triples with the same word in the middle,
+so it also knows how many words were seen before each pair.  Triples around a very
+frequent word are spread over all shards, and only what is known of their pairs is
+put together afterwards.  Each shard is stored as sorted arrays in a shared folder,
+with as few bytes for each number as it needs.  Workers map these files into
+memory to score texts, so the model may be larger than their memory, and only the
+pages that a batch of texts needs are read.
 
 The probability of word w after the words u v is
 
@@ -23,60 +23,92 @@ unknown word.
 from __future__ import annotations
 
 import functools
-import os
+import io
+import math
+import mmap
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import read_table
-from starmart.llm.words import WHITE_SPACE, Texts, chain, find_words, hash_words, portions, text_index, texts_of
+from starmart.llm.words import WHITE_SPACE, Texts, chain, find_words, hash_words, mix, portions, text_index, texts_of
 from starmart.sources.storage import materialize, scratch_path
 
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Bytes of text for each shard.
 SHARD_TEXT_BYTES = 16 << 20
-#: Triples that a task gathers before it sends their counts.
-BUFFERED_TRIPLES = 2_000_000
-#: What begins with words that each occur so often is spread over all shards.
+#: Triples or words that a task gathers before it sends them.
+BUFFERED_ROWS = 2_000_000
+#: What stands around words that occur so often is spread over all shards; rounded up to a power of two.
 SPREAD_COUNT = 500_000
+#: Sums over more followers than this are stored; others are taken when they are needed.
+FEW_FOLLOWERS = 32
+#: Places between the marks that shorten a search.
+MARKED = 16
 
-#: What the numbers of a block are: occurrences of a word, different words before it, different
-#: pairs of a word before and one after it, different words after it whose pair was seen after one,
-#: two or more words, or how many pairs were seen after 1 to 4 words.  For two words that are spread:
-#: their occurrences, and different words after them that followed once, twice or more often.  Last,
-#: how many triples occur 1 to 4 times, and pairs themselves.
-WORD_COUNTS, SEEN_BEFORE, AROUND, *FOLLOWERS, PAIR_COUNTS = range(7)
-CONTEXT_COUNTS, *CONTEXT_FOLLOWERS, TRIPLE_COUNTS, PAIRS = range(7, 13)
-_CONTEXT = ["counts", "once", "twice", "often"]
-_BLOCKS = "shard int, kind int, keys binary, numbers binary"
-_TRIPLES = "shard int, firsts binary, runs binary, befores binary, seconds binary, numbers binary"
-_PARTS = "shard int, kind int, keys binary, runs binary, seconds binary, numbers binary"
+#: What rows for the shards tell.  Each has a key, a second number, and how often both came together:
+#: words (0), triples (the first two words; the last), pairs of a spread word and one after it, sums of
+#: what follows two spread words or one (which sum), different words before a word (0), and how many
+#: triples, pairs or words have the number 1 to 4.
+WORDS, TRIPLES, PAIRS, CONTEXTS, FIRSTS, SEEN_BEFORE, TRIPLE_NUMBERS, PAIR_NUMBERS, WORD_NUMBERS = range(9)
+_ROWS = "shard int, kind int, keys binary, seconds binary, numbers binary"
+_LEVELS = 64
+_U64 = np.uint64
 
+Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-class Model(NamedTuple):
-    """What all workers need to know of a stored model."""
+
+class Vocabulary(NamedTuple):
+    """Where the words of a model are stored, and how they are numbered."""
 
     folder: str
     shards: int
-    spread: np.ndarray  # sorted hashes of the first words that are spread over all shards
+    known: int  # different tokens; stands for all unknown ones
+    spread: int  # words with smaller numbers are spread over all shards
+    begins: np.ndarray  # for each shard and power of two, the first number of the words that occur so often
+
+    @property
+    def bits(self) -> np.uint64:
+        return _U64(self.known.bit_length())
+
+
+class Model(NamedTuple):
+    """What all workers need to know of a stored model."""
+
+    words: Vocabulary
     tokens: int
-    known: int  # different tokens
     pairs: int  # different pairs
+    spread_sums: np.ndarray  # for each spread word, the sums of what follows it
     triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_rest: float  # what the discounts leave of p(w)
 
 
+class Followers(NamedTuple):
+    """Sorted keys for each of some words, with their numbers; `parts` hold the keys' bytes, lowest first."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+    small: np.ndarray  # numbers up to 255, or 0
+    large_at: np.ndarray
+    large: np.ndarray
+    wide_at: np.ndarray  # where long groups begin
+    wide_sums: np.ndarray
+    marks: np.ndarray  # every so many places, the two words that the key begins with
+    parts: list[np.ndarray]
+
+
 def _tokens(column: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, hashes of its words with END after each text, bounds) for portions of the texts."""
     texts = texts_of(column)
@@ -90,150 +122,146 @@ def _tokens(column: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.
         yield first, tokens, bounds
 
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    """The token before each; a text's first follows the END of another text or of none."""
-    return np.concatenate([[END], tokens[:-1]]) if len(tokens) else tokens
+def _before(tokens: np.ndarray, end: int = END) -> np.ndarray:
+    """The token before each; a text's first follows the end of another text or of none."""
+    return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]]) if len(tokens) else tokens
 
 
-def _two_before(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The token two places before each, END where the text has none."""
-    found = _before(_before(tokens))
-    found[bounds[:-1]] = END
+def _two_before(tokens: np.ndarray, bounds: np.ndarray, end: int = END) -> np.ndarray:
+    """The token two places before each, `end` where the text has none."""
+    found = _before(_before(tokens, end), end)
+    found[bounds[:-1]] = end
     return found
 
 
-def _add_up(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, where each first occurs, and the sums of their numbers."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], order[first], np.add.reduceat(numbers[order], first) if len(first) else numbers[:0]
-
-
-def _word_shard(words: np.ndarray, shards: int) -> np.ndarray:
-    """Shards of words are consecutive ranges of their hashes."""
-    return ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def _pair_shard(firsts: np.ndarray, pairs: np.ndarray, spread: np.ndarray, shards: int) -> np.ndarray:
-    return _word_shard(np.where(np.isin(firsts, spread), pairs, firsts), shards)
-
-
-def _triple_shard(
-    befores: np.ndarray, firsts: np.ndarray, triples: np.ndarray, spread: np.ndarray, shards: int
-) -> np.ndarray:
-    often = np.isin(befores, spread) & np.isin(firsts, spread)
-    return _word_shard(np.where(often, triples, chain(befores, firsts)), shards)
-
-
-def _rows(schema: str, columns: list[list]) -> pa.RecordBatch:
-    names = [x.split() for x in schema.split(", ")]
-    kinds = {"int": pa.int32(), "binary": pa.binary()}
-    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, names)], [n for n, _ in names])
-
+def _shard(mixed: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are consecutive ranges of hashes."""
+    return ((mixed >> _U64(32)) * _U64(shards) >> _U64(32)).astype(np.int64)
 
-def _blocks(kind: int, keys: np.ndarray, numbers: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Rows of sorted keys with their numbers, one for each shard that has any."""
-    found, at = np.unique(_word_shard(keys, shards), return_index=True)
-    edges = np.append(at, len(keys))
-    cut = lambda x: [x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-    return _rows(_BLOCKS, [found, [kind] * len(found), cut(keys), cut(numbers.astype(np.int64))])
 
+def _triple_shard(words: Vocabulary, before: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    context = chain(first, before)
+    spread = np.where(before < words.spread, chain(context, second), context)
+    return _shard(np.where(first < words.spread, spread, mix(first)), words.shards)
 
-def _join(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers compressed, with their first bytes side by side, then their second ones and so on."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-def _count_words(texts: DataFrame, shards: int) -> DataFrame:
-    """Store how often each word occurs, as blocks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, tokens, _ in _tokens(batch.column(0), 4 << 20):
-                yield _blocks(WORD_COUNTS, *np.unique(tokens, return_counts=True), shards)
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        words, _, numbers = _add_up(_join(table, "keys", np.uint64), _join(table, "numbers", np.int64))
-        return pa.Table.from_batches([_blocks(WORD_COUNTS, words, numbers, shards)])
+def _expand(blob: bytes) -> np.ndarray:
+    size = int.from_bytes(blob[:8], "little")
+    planes = np.frombuffer(pa.decompress(blob[8:], 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(size)
 
-    return materialize(texts.mapInArrow(count, _BLOCKS).groupBy("shard").applyInArrow(add, _BLOCKS), "word-counts")
 
+def _begins(*columns: np.ndarray) -> np.ndarray:
+    """Where another value begins in any of the columns."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    return np.flatnonzero(changed)
 
-def _frequent_words(counts: DataFrame, least: int) -> np.ndarray:
-    """Words that occur `least` times or more; at most their total divided by `least`."""
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, numbers in zip(batch.column(0), batch.column(1)):
-                often = np.frombuffer(words.as_buffer(), np.uint64)[np.frombuffer(numbers.as_buffer(), np.int64) >= least]
-                yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64))], ["word"])
-
-    found = counts.select("keys", "numbers").mapInArrow(select, "word bigint").collect()
-    return np.sort(np.array([x.word for x in found], np.int64).view(np.uint64))
 
+def _least(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers with as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
-def _pack(shard: np.ndarray, firsts: np.ndarray, *others: np.ndarray) -> list[list]:
-    """Columns of rows for the shards: its number, different first words, how often each comes, and the others in that order."""
-    order = np.lexsort((firsts, shard))
-    shard, firsts, *others = (x[order] for x in (shard, firsts, *others))
-    found, at = np.unique(shard, return_index=True)
-    columns = [found, *([] for _ in range(2 + len(others)))]
-    for a, b in zip(at, np.append(at[1:], len(shard))):
-        words, runs = np.unique(firsts[a:b], return_counts=True)
-        for column, x in zip(columns[1:], (words, runs.astype(np.uint32), *(y[a:b] for y in others))):
-            column.append(x.tobytes())
-    return columns
 
+def _asked(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places where it is named, in order."""
+    order = np.argsort(_least(shard), kind="stable")  # short numbers are sorted much faster
+    begins = _begins(shard[order])
+    return zip(shard[order[begins]].tolist(), np.split(order, begins[1:]))
 
-def _count_triples(texts: DataFrame, spread: np.ndarray, shards: int) -> DataFrame:
-    """How often each task saw each triple, in rows for the shards."""
 
-    def send(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        befores, firsts, seconds = (np.concatenate(x) for x in zip(*gathered))
-        triples, at, numbers = _add_up(chain(chain(befores, firsts), seconds), np.ones(len(firsts), np.int64))
-        befores, firsts, seconds = befores[at], firsts[at], seconds[at]
-        shard = _triple_shard(befores, firsts, triples, spread, shards)
-        return _rows(_TRIPLES, _pack(shard, firsts, befores, seconds, numbers.astype(np.uint32)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, size = [], 0
-        for batch in batches:
-            for _, tokens, bounds in _tokens(batch.column(0), 4 << 20):
-                gathered.append((_two_before(tokens, bounds), _before(tokens), tokens))
-                size += len(tokens)
-                if size >= BUFFERED_TRIPLES:
-                    yield send(gathered)
-                    gathered, size = [], 0
-        if size:
-            yield send(gathered)
-
-    return texts.mapInArrow(count, _TRIPLES)
+def _rows(kind: int, shard: np.ndarray, keys: np.ndarray, seconds: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """A row for each shard; the keys are in order, so that their differences are small."""
+    found, parts = zip(*_asked(shard)) if len(shard) else ((), ())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(found, pa.int32()),
+            pa.array([kind] * len(found), pa.int32()),
+            pa.array([_squeeze(np.diff(keys[x], prepend=_U64(0))) for x in parts], pa.binary()),
+            pa.array([_squeeze(seconds[x]) for x in parts], pa.binary()),
+            pa.array([_squeeze(numbers[x]) for x in parts], pa.binary()),
+        ],
+        ["shard", "kind", "keys", "seconds", "numbers"],
+    )
 
 
-def _store(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array file whole or not at all; a repeated task writes the same once more."""
-    system, path = fs.FileSystem.from_uri(f"{folder}/{name}.npy")
+def _add_up(keys: np.ndarray, seconds: np.ndarray, numbers: np.ndarray) -> Rows:
+    """Sorted distinct pairs of a key and a second number, with the sums of their numbers."""
+    order = np.lexsort((seconds, keys))
+    keys, seconds = keys[order], seconds[order]
+    at = _begins(keys, seconds)
+    return keys[at], seconds[at], np.add.reduceat(numbers[order], at) if len(at) else numbers
+
+
+def _received(table: pa.Table, kind: int) -> Rows:
+    """What all rows of a kind say together."""
+    table = table.filter(pc.equal(table.column("kind"), kind))
+    none = [np.zeros(0, _U64)]
+    read = lambda name: [_expand(x) for x in table.column(name).to_pylist()]
+    keys = [np.cumsum(x, dtype=_U64) for x in read("keys")]
+    return _add_up(*(np.concatenate(none + x) for x in (keys, read("seconds"), read("numbers"))))
+
+
+def _gathered(
+    batches: Iterator[pa.RecordBatch], rows: Callable[[np.ndarray, np.ndarray], Rows]
+) -> Iterator[Rows]:
+    """Adds up what `rows` finds in the tokens of many texts."""
+    found, size = [], 0
+    for batch in batches:
+        for _, tokens, bounds in _tokens(batch.column(0), 4 << 20):
+            found.append(rows(tokens, bounds))
+            size += len(found[-1][0])
+            if size >= BUFFERED_ROWS:
+                yield _add_up(*map(np.concatenate, zip(*found)))
+                found, size = [], 0
+    if size:
+        yield _add_up(*map(np.concatenate, zip(*found)))
+
+
+def _store(folder: str, name: str, arrays: list[np.ndarray]) -> None:
+    """Write a file of arrays whole or not at all; a repeated task writes the same once more."""
+    system, path = fs.FileSystem.from_uri(f"{folder}/{name}")
     part = f"{path}.{uuid.uuid4().hex}"
     with system.open_output_stream(part) as out:
-        np.lib.format.write_array_header_1_0(out, np.lib.format.header_data_from_array_1_0(array))
-        out.write(array.data)
+        for array in map(np.ascontiguousarray, arrays):
+            header = io.BytesIO()
+            np.lib.format.write_array_header_1_0(header, np.lib.format.header_data_from_array_1_0(array))
+            out.write(header.getvalue())
+            out.write(array.tobytes())
+            out.write(bytes(-array.nbytes % 64))
     system.move(part, path)
 
 
 @functools.lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str) -> np.ndarray | None:
-    """A stored array, mapped into memory; None if the shard is empty."""
-    system, path = fs.FileSystem.from_uri(f"{folder}/{name}.npy")
+def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
+    """The arrays of a file, mapped into memory; None if the shard is empty."""
+    system, path = fs.FileSystem.from_uri(f"{folder}/{name}")
     if system.get_file_info(path).type == fs.FileType.NotFound:
         return None
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with tempfile.NamedTemporaryFile() as copy:  # other stores can't be mapped; the file goes with its mapping
-        with system.open_input_stream(path) as source:
-            while block := source.read(1 << 24):
-                copy.write(block)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")
+        with open(path, "rb") as file:
+            data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    else:
+        with tempfile.TemporaryFile() as copy:  # other stores can't be mapped; the file goes with its mapping
+            with system.open_input_stream(path) as source:
+                while block := source.read(1 << 24):
+                    copy.write(block)
+            copy.flush()
+            data = mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ)
+    arrays = []
+    while data.tell() < len(data):
+        np.lib.format.read_magic(data)
+        shape, _, kind = np.lib.format.read_array_header_1_0(data)
+        size = math.prod(shape)
+        arrays.append(np.frombuffer(data, kind, size, data.tell()).reshape(shape))
+        data.seek(size * kind.itemsize + -size * kind.itemsize % 64, 1)
+    return arrays
 
 
 def _by_number(numbers: np.ndarray) -> np.ndarray:
@@ -258,104 +286,175 @@ def _uri(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/+", "file:///", store.makeQualified(hadoop).toString())
 
 
-def _by_follower(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Distinct keys, the sums of their numbers, and how many of these are 1, 2 and more."""
-    found, each = np.unique(keys, return_inverse=True)
+def _sums(group: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    """For each group, the sum of its numbers, and how many of these are 1, 2 and more."""
     level = np.minimum(numbers, 3)
-    sums = [np.bincount(each, numbers, len(found)), *(np.bincount(each[level == i], minlength=len(found)) for i in (1, 2, 3))]
-    return found, [x.astype(np.int64) for x in sums]
+    sums = [np.bincount(group, numbers, size), *(np.bincount(group[level == i], minlength=size) for i in (1, 2, 3))]
+    return np.array(sums).astype(np.int64)
+
+
+def _sum_rows(keys: np.ndarray, sums: np.ndarray) -> Rows:
+    return np.repeat(keys, 4), np.tile(np.arange(4, dtype=_U64), len(keys)), sums.T.reshape(-1)
+
+
+def _number_rows(kind: int, shard: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return _rows(kind, np.full(4, shard), np.zeros(4, _U64), np.arange(4), _by_number(numbers.astype(np.int64)))
+
+
+def _followers(
+    words: np.ndarray, keys: np.ndarray, bits: int, numbers: np.ndarray, groups: np.ndarray, pairs: np.ndarray
+) -> list[np.ndarray]:
+    """The arrays of `Followers`; `groups` are the places where those begin whose sums are needed."""
+    begins, large = _begins(words), np.flatnonzero(numbers > 255)
+    small = numbers.astype(np.uint8)
+    small[large] = 0
+    sizes = np.diff(groups, append=len(words))
+    sums = _sums(np.repeat(np.arange(len(groups)), sizes), numbers, len(groups))
+    wide = sizes > FEW_FOLLOWERS
+    parts, shift = [], 0
+    for size in (8, 4, 2, 1):
+        if -(-bits // 8) & size:
+            parts.append((keys >> _U64(shift)).astype(f"u{size}"))
+            shift += 8 * size
+    bounds = np.append(begins, len(words))
+    return [*map(_least, (words[begins], bounds)), small, *map(_least, (large, numbers[large], groups[wide], sums[:, wide])), pairs[::MARKED], *parts]
+
+
+def _store_words(texts: DataFrame, folder: str, shards: int) -> tuple[Vocabulary, int]:
+    """Store how often each word occurs; return how words are numbered, and how many tokens there are.
+
+    The more frequent a word, the smaller its number, by powers of two.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(tokens: np.ndarray, bounds: np.ndarray) -> Rows:
+            words, numbers = np.unique(tokens, return_counts=True)
+            return words, np.zeros(len(words), _U64), numbers
+
+        for words, *others in _gathered(batches, rows):
+            yield _rows(WORDS, _shard(words, shards), words, *others)
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        words, _, numbers = _received(table, WORDS)
+        level = _level(numbers)
+        order, sizes = np.argsort(level, kind="stable"), np.bincount(level, minlength=_LEVELS)
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        _store(folder, f"words-{key[0].as_py()}", [words, _least(numbers), _least(rank)])
+        columns = [pa.array([x], kind) for x, kind in zip((key[0].as_py(), int(numbers.sum()), sizes), (pa.int32(), pa.int64(), pa.list_(pa.int64())))]
+        return pa.table(columns, ["shard", "tokens", "sizes"])
+
+    sizes, tokens = np.zeros((_LEVELS, shards), np.int64), 0
+    schema = "shard int, tokens bigint, sizes array<bigint>"
+    for x in texts.mapInArrow(count, _ROWS).groupBy("shard").applyInArrow(merge, schema).collect():
+        sizes[::-1, x.shard] = x.sizes
+        tokens += x.tokens
+    begins = (np.cumsum(sizes) - sizes.reshape(-1)).reshape(sizes.shape)[::-1].T
+    often = (SPREAD_COUNT - 1).bit_length()
+    return Vocabulary(folder, shards, int(sizes.sum()), int(sizes[: _LEVELS - often].sum()), begins), tokens
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    """The power of two that each count reaches."""
+    return np.maximum(np.frexp(counts.astype(float))[1] - 1, 0)
+
+
+def _look_up_words(words: Vocabulary, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word, and how often the model has seen it."""
+    numbers, counts = np.full(len(hashes), words.known, _U64), np.zeros(len(hashes), np.int64)
+    for i, asked in _asked(_shard(hashes, words.shards)):
+        if stored := _mapped(words.folder, f"words-{i}"):
+            known, times, rank = stored
+            at = np.minimum(np.searchsorted(known, hashes[asked]), len(known) - 1)
+            hit = known[at] == hashes[asked]
+            asked, at = asked[hit], at[hit]
+            counts[asked] = times[at]
+            numbers[asked] = words.begins[i, _level(counts[asked])] + rank[at]
+    return numbers, counts
+
+
+def _store_triples(texts: DataFrame, words: Vocabulary) -> DataFrame:
+    """Store each shard's triples, and its pairs whose first word isn't spread; return what other shards need of them."""
+    bits, spread = words.bits, words.spread
+    low = (_U64(1) << bits) - _U64(1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(tokens: np.ndarray, bounds: np.ndarray) -> Rows:
+            found, each = np.unique(tokens, return_inverse=True)
+            numbers, _ = _look_up_words(words, found)
+            second, end = numbers[each], numbers[np.searchsorted(found, END)]
+            contexts = (_before(second, end) << bits) | _two_before(second, bounds, end)
+            return contexts, second, np.ones(len(second), _U64)
 
-def _store_triples(triples: DataFrame, spread: np.ndarray, folder: str, shards: int) -> DataFrame:
-    """Store each shard's triples and the two words that they begin with; return what follows for pairs, and for words that are spread."""
+        for contexts, seconds, numbers in _gathered(batches, rows):
+            shard = _triple_shard(words, contexts & low, contexts >> bits, seconds)
+            yield _rows(TRIPLES, shard, contexts, seconds, numbers)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        firsts = np.repeat(_join(table, "firsts", np.uint64), _join(table, "runs", np.uint32))
-        befores, seconds = _join(table, "befores", np.uint64), _join(table, "seconds", np.uint64)
-        numbers = _join(table, "numbers", np.uint32).astype(np.int64)
-        found, at, numbers = _add_up(chain(chain(befores, firsts), seconds), numbers)
-        befores, firsts, seconds = befores[at], firsts[at], seconds[at]
         shard = key[0].as_py()
-        _store(folder, f"triples-{shard}", found)
-        _store(folder, f"triple-counts-{shard}", numbers.astype(np.uint32))
-
-        contexts, often = chain(befores, firsts), np.isin(befores, spread) & np.isin(firsts, spread)
-        whole, sums = _by_follower(contexts[~often], numbers[~often])
-        for name, array in zip(["contexts", *(f"context-{x}" for x in _CONTEXT)], [whole, *(x.astype(np.uint32) for x in sums)]):
-            _store(folder, f"{name}-{shard}", array)
-        parts, sums = _by_follower(contexts[often], numbers[often])
-        blocks = [_blocks(kind, parts, x, shards) for kind, x in zip((CONTEXT_COUNTS, *CONTEXT_FOLLOWERS), sums)]
-        blocks.append(_rows(_BLOCKS, [[0], [TRIPLE_COUNTS], [b""], [_by_number(numbers).tobytes()]]))
-
-        pairs, at, numbers = _add_up(chain(firsts, seconds), np.ones(len(firsts), np.int64))
-        firsts, seconds = firsts[at], seconds[at]
-        found, *columns = _pack(_pair_shard(firsts, pairs, spread, shards), firsts, seconds, numbers.astype(np.uint32))
-        rows = [_rows(_PARTS, [found, [PAIRS] * len(found), *columns])]
-        for x in blocks:
-            none = [None] * len(x)
-            rows.append(_rows(_PARTS, [x.column(0), x.column(1), x.column(2), none, none, x.column(3)]))
-        return pa.Table.from_batches(rows)
+        contexts, seconds, numbers = _received(table, TRIPLES)
+        firsts, befores, groups = contexts >> bits, contexts & low, _begins(contexts)
+        stored = _followers(firsts, (befores << bits) | seconds, 2 * int(bits), numbers, groups, contexts)
+        _store(words.folder, f"triples-{shard}", stored)
+        rows = [_number_rows(TRIPLE_NUMBERS, shard, numbers)]
 
-    return materialize(triples.groupBy("shard").applyInArrow(merge, _PARTS), "pair-parts")
+        both = np.flatnonzero((firsts < spread) & (befores < spread))
+        pairs, group = np.unique(contexts[both], return_inverse=True)
+        rows.append(_rows(CONTEXTS, _shard(mix(np.repeat(pairs, 4)), words.shards), *_sum_rows(pairs, _sums(group, numbers[both], len(pairs)))))
 
+        firsts, seconds, numbers = _add_up(firsts, seconds, np.ones(len(firsts), _U64))
+        cut = np.searchsorted(firsts, _U64(spread))
+        rows.append(_rows(PAIRS, _shard(chain(firsts[:cut], seconds[:cut]), words.shards), firsts[:cut], seconds[:cut], numbers[:cut]))
+        firsts, seconds, numbers = firsts[cut:], seconds[cut:], numbers[cut:]
+        _store(words.folder, f"pairs-{shard}", _followers(firsts, seconds, int(bits), numbers, _begins(firsts), (firsts << bits) | seconds))
+        return pa.Table.from_batches([*rows, _number_rows(PAIR_NUMBERS, shard, numbers), _seen_before(words, seconds)])
 
-def _store_spread(blocks: DataFrame, folder: str) -> None:
-    """Store what is known of two words whose triples are spread."""
+    return materialize(texts.mapInArrow(count, _ROWS).groupBy("shard").applyInArrow(merge, _ROWS), "ngram-parts")
 
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        kinds = table.column("kind").to_numpy()
-        contexts = np.unique(_join(table, "keys", np.uint64))
-        _store(folder, f"spread-{key[0].as_py()}", contexts)
-        for name, kind in zip(_CONTEXT, (CONTEXT_COUNTS, *CONTEXT_FOLLOWERS)):
-            part = table.filter(pa.array(kinds == kind))
-            at = np.searchsorted(contexts, _join(part, "keys", np.uint64))
-            sums = np.bincount(at, _join(part, "numbers", np.int64), len(contexts))
-            _store(folder, f"spread-{name}-{key[0].as_py()}", sums)
-        return pa.table({"contexts": pa.array([len(contexts)], pa.int64())})
 
-    blocks.groupBy("shard").applyInArrow(merge, "contexts bigint").collect()
+def _seen_before(words: Vocabulary, seconds: np.ndarray) -> pa.RecordBatch:
+    found, numbers = np.unique(seconds, return_counts=True)
+    return _rows(SEEN_BEFORE, (found % _U64(words.shards)).astype(np.int64), found, np.zeros(len(found), _U64), numbers)
 
 
-def _store_pairs(pairs: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Store after how many words each pair was seen; return, as blocks, what follows for single words."""
+def _store_spread(parts: DataFrame, words: Vocabulary) -> DataFrame:
+    """Store what all shards together know of pairs whose first word is spread."""
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        firsts = np.repeat(_join(table, "keys", np.uint64), _join(table, "runs", np.uint32))
-        seconds = _join(table, "seconds", np.uint64)
-        found, at, numbers = _add_up(chain(firsts, seconds), _join(table, "numbers", np.uint32).astype(np.int64))
         shard = key[0].as_py()
-        _store(folder, f"pairs-{shard}", found)
-        _store(folder, f"pair-counts-{shard}", numbers.astype(np.uint32))
-        words, sums = _by_follower(firsts[at], numbers)
-        blocks = [
-            _blocks(SEEN_BEFORE, *np.unique(seconds[at], return_counts=True), shards),
-            _rows(_BLOCKS, [[0], [PAIR_COUNTS], [b""], [_by_number(numbers).tobytes()]]),
-            *(_blocks(kind, words, x, shards) for kind, x in zip((AROUND, *FOLLOWERS), sums)),
-        ]
-        return pa.Table.from_batches(blocks)
+        contexts, _, sums = _received(table, CONTEXTS)
+        _store(words.folder, f"contexts-{shard}", [contexts[::4], sums.reshape(-1, 4).T])
+        firsts, seconds, numbers = _received(table, PAIRS)
+        pairs = (firsts << words.bits) | seconds
+        _store(words.folder, f"spread-{shard}", _followers(firsts, seconds, int(words.bits), numbers, _begins(firsts), pairs))
+        found, group = np.unique(firsts, return_inverse=True)
+        to = np.repeat(found % _U64(words.shards), 4).astype(np.int64)
+        sums = _rows(FIRSTS, to, *_sum_rows(found, _sums(group, numbers, len(found))))
+        return pa.Table.from_batches([sums, _number_rows(PAIR_NUMBERS, shard, numbers), _seen_before(words, seconds)])
 
-    return materialize(pairs.groupBy("shard").applyInArrow(merge, _BLOCKS), "word-parts")
+    of_spread = parts.where(F.col("kind").isin(PAIRS, CONTEXTS))
+    return materialize(of_spread.groupBy("shard").applyInArrow(merge, _ROWS), "ngram-spread")
 
 
-def _store_words(blocks: DataFrame, folder: str, discounts: np.ndarray) -> list:
-    """Store each shard's words; return how many tokens and words it has, and how many words were seen after 1 to 4 others."""
+def _store_seen(parts: DataFrame, words: Vocabulary) -> dict[int, Rows]:
+    """Store after how many words each was seen; return the few numbers that concern the whole model."""
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        kinds = table.column("kind").to_numpy()
-        part = lambda kind: table.filter(pa.array(kinds == kind))
-        words = np.unique(_join(part(WORD_COUNTS), "keys", np.uint64))
-        columns = []
-        for kind in (WORD_COUNTS, SEEN_BEFORE, AROUND, *FOLLOWERS):
-            at = np.searchsorted(words, _join(part(kind), "keys", np.uint64))
-            columns.append(np.bincount(at, _join(part(kind), "numbers", np.int64), len(words)))
-        counts, seen, around, *followers = columns
-        rest = sum(d * n for d, n in zip(discounts[1:], followers)) / around
-        for name, array in (("words", words), ("word-counts", counts), ("word-seen", seen), ("word-around", around), ("word-rest", rest)):
-            _store(folder, f"{name}-{key[0].as_py()}", array)
-        numbers = [int(counts.sum()), len(words), int(seen.sum()), *map(int, _by_number(seen.astype(np.int64)))]
-        return pa.table({"numbers": pa.array([numbers], pa.list_(pa.int64()))})
-
-    return blocks.groupBy("shard").applyInArrow(merge, "numbers array<bigint>").collect()
+        shard = key[0].as_py()
+        found, _, numbers = _received(table, SEEN_BEFORE)
+        seen = np.zeros(-(-(words.known - shard) // words.shards), np.int64)
+        seen[(found // _U64(words.shards)).astype(np.int64)] = numbers
+        _store(words.folder, f"seen-{shard}", [_least(seen)])
+        rows = [_number_rows(WORD_NUMBERS, shard, seen)]
+        for kind in (FIRSTS, TRIPLE_NUMBERS, PAIR_NUMBERS):
+            keys, *others = _received(table, kind)
+            rows.append(_rows(kind, np.full(len(keys), shard), keys, *others))
+        total = np.array([numbers.sum()], _U64)
+        rows.append(_rows(SEEN_BEFORE, np.array([shard]), total * _U64(0), total * _U64(0), total))
+        return pa.Table.from_batches(rows)
+
+    found = parts.groupBy("shard").applyInArrow(merge, _ROWS).toArrow()
+    return {x: _received(found, x) for x in (FIRSTS, SEEN_BEFORE, TRIPLE_NUMBERS, PAIR_NUMBERS, WORD_NUMBERS)}
 
 
 def train(docs: DataFrame, text_column: str = "text") -> Model:
@@ -372,74 +471,194 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
 
-    counts = _count_words(texts, shards)
-    spread = _frequent_words(counts, SPREAD_COUNT)
-    found = _store_triples(_count_triples(texts, spread, shards), spread, folder, shards)
-    _store_spread(found.where(F.col("kind").between(CONTEXT_COUNTS, CONTEXT_FOLLOWERS[-1])), folder)
-    parts = _store_pairs(found.where(F.col("kind") == PAIRS), folder, shards)
-
-    def discounts(rows: DataFrame, kind: int) -> np.ndarray:
-        by_number = [np.frombuffer(x.numbers, np.int64) for x in rows.where(F.col("kind") == kind).select("numbers").collect()]
-        return _discounts(np.sum(by_number, axis=0) if by_number else np.zeros(4))
-
-    triple_discounts, pair_discounts = discounts(found, TRIPLE_COUNTS), discounts(parts, PAIR_COUNTS)
-    sizes = _store_words(counts.unionByName(parts.where(F.col("kind") != PAIR_COUNTS)), folder, pair_discounts)
-    tokens, known, pairs, *by_number = np.sum([x.numbers for x in sizes], axis=0).tolist() if sizes else [0] * 7
-    word_discounts = _discounts(np.array(by_number))
-    taken = word_discounts[1:] @ [by_number[0], by_number[1], known - by_number[0] - by_number[1]]
-    rest = taken / pairs if pairs else 1.0
-    return Model(folder, shards, spread, tokens, known, pairs, triple_discounts, pair_discounts, word_discounts, rest)
-
-
-def _look_up(model: Model, shard: np.ndarray, keys: np.ndarray, name: str, columns: list[str]) -> list[np.ndarray]:
-    """The stored numbers of distinct sorted keys, 0 for those not stored."""
-    found = [np.zeros(len(keys)) for _ in columns]
-    order = np.argsort(shard, kind="stable")
-    present, first = np.unique(shard[order], return_index=True)
-    for i, a, b in zip(present, first, np.append(first[1:], len(order))):
-        stored = _mapped(model.folder, f"{name}-{i}")
-        if stored is None or not len(stored):
-            continue
-        asked = order[a:b]
-        at = np.minimum(np.searchsorted(stored, keys[asked]), len(stored) - 1)
-        hit = stored[at] == keys[asked]
-        for column, into in zip(columns, found):
-            into[asked[hit]] = _mapped(model.folder, f"{column}-{i}")[at[hit]]
+    words, tokens = _store_words(texts, folder, shards)
+    parts = _store_triples(texts, words)
+    spread = _store_spread(parts, words)
+    others = parts.where(~F.col("kind").isin(PAIRS, CONTEXTS))
+    found = _store_seen(others.unionByName(spread), words)
+
+    by_number = lambda kind: found[kind][2].astype(np.int64) if len(found[kind][2]) else np.zeros(4, np.int64)
+    pairs = int(found[SEEN_BEFORE][2].sum())
+    once, twice = by_number(WORD_NUMBERS)[:2]
+    word_discounts = _discounts(by_number(WORD_NUMBERS))
+    rest = word_discounts[1:] @ [once, twice, words.known - once - twice] / pairs if pairs else 1.0
+    return Model(
+        words,
+        tokens,
+        pairs,
+        found[FIRSTS][2].reshape(-1, 4).T.astype(np.int64),
+        _discounts(by_number(TRIPLE_NUMBERS)),
+        _discounts(by_number(PAIR_NUMBERS)),
+        word_discounts,
+        rest,
+    )
+
+
+def _segments(stored: Followers, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the keys of each word begin and end."""
+    if not len(stored.words):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    at = np.minimum(np.searchsorted(stored.words, words.astype(stored.words.dtype)), len(stored.words) - 1)
+    hit = stored.words[at] == words
+    return tuple(np.where(hit, stored.bounds[x], 0).astype(np.int64) for x in (at, at + 1))
+
+
+def _keys(stored: Followers, at: np.ndarray) -> np.ndarray:
+    found, shift = np.zeros(len(at), _U64), 0
+    for part in stored.parts:
+        found |= part[at].astype(_U64) << _U64(shift)
+        shift += 8 * part.itemsize
+    return found
+
+
+def _numbers(stored: Followers, at: np.ndarray) -> np.ndarray:
+    found = stored.small[at].astype(np.int64)
+    large = np.flatnonzero(found == 0)
+    found[large] = stored.large[np.searchsorted(stored.large_at, at[large].astype(stored.large_at.dtype))]
+    return found
+
+
+def _first_from(stored: Followers, keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first place between each begin and end whose key isn't smaller, or the end."""
+    found = begins.copy()
+    for step in (1 << i for i in reversed(range(int((ends - begins).max(initial=0)).bit_length()))):
+        left = np.flatnonzero(found + step <= ends)
+        smaller = left[_keys(stored, found[left] + (step - 1)) < keys[left]]
+        found[smaller] += step
+    return found
+
+
+def _near(stored: Followers, pairs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends between the marks around the first place that has these two words or later ones."""
+    mark = np.searchsorted(stored.marks, pairs) * MARKED
+    return np.minimum(np.maximum(begins, mark - MARKED + 1), ends), np.minimum(ends, mark)
+
+
+def _times(stored: Followers, keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of each key that is stored between begin and end, else 0."""
+    at = _first_from(stored, keys, begins, ends)
+    hit = np.flatnonzero(at < ends)
+    hit = hit[_keys(stored, at[hit]) == keys[hit]]
+    found = np.zeros(len(keys), np.int64)
+    found[hit] = _numbers(stored, at[hit])
     return found
 
 
+def _word_times(stored: Followers, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return _times(stored, keys, *_segments(stored, words))
+
+
+def _pair_times(stored: Followers, pairs: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    begins, ends = _segments(stored, firsts)
+    at, _ = _near(stored, pairs, begins, ends)
+    return _times(stored, seconds, at, np.minimum(at + MARKED, ends))
+
+
+def _group_sums(stored: Followers, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sums (see `_sums`) of the numbers in whole groups."""
+    sizes = ends - begins
+    wide = sizes > FEW_FOLLOWERS
+    sizes[wide] = 0
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(group)) + (begins - np.cumsum(sizes) + sizes)[group]
+    sums = _sums(group, _numbers(stored, at), len(sizes))
+    sums[:, wide] = stored.wide_sums[:, np.searchsorted(stored.wide_at, begins[wide].astype(stored.wide_at.dtype))]
+    return sums
+
+
+def _word_sums(stored: Followers, words: np.ndarray) -> np.ndarray:
+    return _group_sums(stored, *_segments(stored, words))
+
+
+def _ask(words: Vocabulary, name: str, shard: np.ndarray, into: np.ndarray, ask: Callable, *columns: np.ndarray) -> None:
+    """Add to `into` what the shards answer."""
+    for i, asked in _asked(shard):
+        if stored := _mapped(words.folder, f"{name}-{i}"):
+            into[..., asked] += ask(Followers(*stored[:8], stored[8:]), *(x[asked] for x in columns))
+
+
+def _context_sums(words: Vocabulary, befores: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sums of what follows each two words, and where their triples begin and end unless both are spread."""
+    sums, bits = np.zeros((6, len(firsts)), np.int64), words.bits
+
+    def whole(stored: Followers, befores: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        begins, ends = _segments(stored, firsts)
+        pairs = (firsts << bits) | befores
+        begins = _first_from(stored, befores << bits, *_near(stored, pairs, begins, ends))
+        last = (befores << bits) | _U64(words.known)  # no stored word has this number
+        near = np.minimum(begins + 3, ends)  # most have few followers
+        found = _first_from(stored, last, begins, near)
+        more = np.flatnonzero((found == near) & (near < ends))
+        found[more] = _first_from(stored, last[more], *_near(stored, pairs[more] + _U64(1), near[more], ends[more]))
+        return np.vstack([_group_sums(stored, begins, found), begins, found])
+
+    both = (befores < words.spread) & (firsts < words.spread)
+    one = np.flatnonzero(~both)
+    found = np.zeros((6, len(one)), np.int64)
+    _ask(words, "triples", _triple_shard(words, befores[one], firsts[one], firsts[one]), found, whole, befores[one], firsts[one])
+    sums[:, one] = found
+    both, contexts = np.flatnonzero(both), (firsts << bits) | befores
+    for i, asked in _asked(_shard(mix(contexts[both]), words.shards)):
+        stored = _mapped(words.folder, f"contexts-{i}")
+        if stored and len(stored[0]):
+            asked = both[asked]
+            at = np.minimum(np.searchsorted(stored[0], contexts[asked]), len(stored[0]) - 1)
+            hit = stored[0][at] == contexts[asked]
+            sums[:4, asked[hit]] = stored[1][:, at[hit]]
+    return sums
+
+
 def _probabilities(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token, how often the model has seen it, and its probability after the two before."""
-    words, each = np.unique(tokens, return_inverse=True)
-    counts, seen, around, rest = _look_up(
-        model, _word_shard(words, model.shards), words, "words", ["word-counts", "word-seen", "word-around", "word-rest"]
-    )
-    alone = model.word_rest / (model.known + 1)
+    words, bits = model.words, model.words.bits
+    found, each = np.unique(tokens, return_inverse=True)
+    number, counts = _look_up_words(words, found)
+    seen = np.zeros(len(found), np.int64)
+    known = np.flatnonzero(number < words.known)
+    for i, asked in _asked((number[known] % _U64(words.shards)).astype(np.int64)):
+        asked = known[asked]
+        seen[asked] = _mapped(words.folder, f"seen-{i}")[0][(number[asked] // _U64(words.shards)).astype(np.int64)]
+    alone = np.full(len(found), model.word_rest / (words.known + 1))
     if model.pairs:
-        alone = alone + (seen - model.word_discounts[np.minimum(seen, 3).astype(int)]) / model.pairs
-    alone = np.broadcast_to(alone, words.shape)
-
-    before = _before(tokens)
-    context = np.searchsorted(words, before)  # END is among the words, as each text has it
-    pairs, first, pair_of = np.unique(chain(before, tokens), return_index=True, return_inverse=True)
-    shard = _pair_shard(before[first], pairs, model.spread, model.shards)
-    (times,) = _look_up(model, shard, pairs, "pairs", ["pair-counts"])
-    kept = (times - model.pair_discounts[np.minimum(times, 3).astype(int)])[pair_of]
-    known = around[context] > 0
-    after_one = kept / np.maximum(around[context], 1) + np.where(known, rest[context], 1.0) * alone[each]
-
-    two_before = _two_before(tokens, bounds)
-    contexts, context = np.unique(chain(two_before, before), return_inverse=True)
-    shard = _word_shard(contexts, model.shards)
-    whole = _look_up(model, shard, contexts, "contexts", [f"context-{x}" for x in _CONTEXT])
-    parts = _look_up(model, shard, contexts, "spread", [f"spread-{x}" for x in _CONTEXT])
-    total, *followers = (a + b for a, b in zip(whole, parts))  # each is in one of them
-    rest = np.where(total > 0, sum(d * n for d, n in zip(model.triple_discounts[1:], followers)) / np.maximum(total, 1), 1.0)
-    triples, first, triple_of = np.unique(chain(contexts[context], tokens), return_index=True, return_inverse=True)
-    shard = _triple_shard(two_before[first], before[first], triples, model.spread, model.shards)
-    (times,) = _look_up(model, shard, triples, "triples", ["triple-counts"])
-    kept = (times - model.triple_discounts[np.minimum(times, 3).astype(int)])[triple_of]
-    return counts[each], kept / np.maximum(total, 1)[context] + rest[context] * after_one
+        alone += (seen - model.word_discounts[np.minimum(seen, 3)]) / model.pairs
+
+    def kept(times: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+        return times - discounts[np.minimum(times, 3)]
+
+    def rest(sums: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+        return np.where(sums[0] > 0, sum(d * n for d, n in zip(discounts[1:], sums[1:])) / np.maximum(sums[0], 1), 1.0)
+
+    end = np.searchsorted(found, END)  # END is among the words, as each text has it
+    before = _before(each, end)
+    sums = np.zeros((4, len(found)), np.int64)
+    spread = number < words.spread
+    _ask(words, "pairs", _shard(mix(number), words.shards), sums, _word_sums, number)
+    sums[:, spread] = model.spread_sums[:, number[spread].astype(np.int64)]
+    pairs, pair_of = np.unique((number[before] << bits) | number[each], return_inverse=True)
+    firsts, seconds = pairs >> bits, pairs & ((_U64(1) << bits) - _U64(1))
+    times = np.zeros(len(pairs), np.int64)
+    cut = np.searchsorted(firsts, _U64(words.spread))
+    _ask(words, "spread", _shard(chain(firsts[:cut], seconds[:cut]), words.shards), times[:cut], _pair_times, pairs[:cut], firsts[:cut], seconds[:cut])
+    _ask(words, "pairs", _shard(mix(firsts[cut:]), words.shards), times[cut:], _pair_times, pairs[cut:], firsts[cut:], seconds[cut:])
+    after_one = kept(times, model.pair_discounts)[pair_of] / np.maximum(sums[0], 1)[before]
+    after_one += rest(sums, model.pair_discounts)[before] * alone[each]
+
+    # The two words before a token are the pair that ends before it; last come those before each text.
+    context = _before(pair_of, len(pairs))
+    context[bounds[:-1]] = len(pairs)
+    firsts, seconds = np.append(firsts, number[end]), np.append(seconds, number[end])
+    *sums, begins, ends = _context_sums(words, firsts, seconds)
+    sums = np.array(sums)
+    befores, firsts, seconds = firsts[context], seconds[context], number[each]
+    shard, keys = _triple_shard(words, befores, firsts, seconds), (befores << bits) | seconds
+    times = np.zeros(len(each), np.int64)
+    both = (befores < words.spread) & (firsts < words.spread)
+    for some, ask, columns in ((both, _word_times, (firsts, keys)), (~both, _times, (keys, begins[context], ends[context]))):
+        answers = np.zeros(int(some.sum()), np.int64)
+        _ask(words, "triples", shard[some], answers, ask, *(x[some] for x in columns))
+        times[some] = answers
+    after_two = kept(times, model.triple_discounts) / np.maximum(sums[0], 1)[context]
+    return counts[each], after_two + rest(sums, model.triple_discounts)[context] * after_one
 
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -454,7 +673,7 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
         for batch in batches:
             for first, tokens, bounds in _tokens(batch.column(1), 4 << 20):
                 counts, chances = _probabilities(model, tokens, bounds)
-                base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.known + 1)))
+                base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.words.known + 1)))
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 total, size = add(np.log10(chances)), np.diff(bounds)
                 columns = [size, add((counts > 0).astype(np.int64)), add(base), total, 10 ** (-total / size)]

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -72,3 +73,10 @@ def test_nothing_to_learn_from(spark):
     model = ngram_model.train(spark.createDataFrame([], "doc_id bigint, text string"))
     (row,) = ngram_model.score(spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), model).collect()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
+
+
+def test_files_take_few_bytes_for_each_triple(spark):
+    texts = [made_up(i, 300) for i in range(200)]
+    model = ngram_model.train(with_odd_columns(spark, list(enumerate(texts))))
+    folder = Path(model.words.folder.removeprefix("file://"))
+    assert sum(x.stat().st_size for x in folder.iterdir()) < 12 * len(PlainModel(texts).triples)

@@ -10,6 +10,7 @@ the ids of a text are those of its pieces in order.
 from __future__ import annotations
 
 import functools
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -56,42 +57,82 @@ def _pieces(texts: Texts) -> Words:
     return Words(starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
 
 
+def ragged(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of ranges with these begins and sizes, one range after the other."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of their pieces."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.normalizer, self.splitter, self.model = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
+        # Tokens that were added as ordinary text are found before the model sees a word.
+        self.ask_model = self.splitter is not None and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
         self.mark = self._encode([MARK])[0]
         self._forget()
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.begins = self.sizes = np.zeros(0, np.int64)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Encode new pieces, most of them as one text, which takes half the time."""
-        # The mark parts pieces that begin with white space and end with something else.
-        joined = np.array([p[0] in " \t\n\v\f\r" and not p[-1].isspace() and MARK[-1] not in p for p in pieces])
-        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
-        hashes, pieces = hashes[order], [pieces[i] for i in order]
-        together = int(joined.sum())
-        (ids,) = self._encode(["".join(p + MARK for p in pieces[:together])])
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """All ids of words with a blank before each, and how many each word has; None if any word is split.
+
+        The model alone takes a third of the time that the whole tokenizer takes.
+        """
+        text = "".join(words)
+        parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text) if self.normalizer else text)
+        if len(parts) != len(words):  # each word gives one part at least
+            return None
+        found = [[token.id for token in self.model.tokenize(part)] for part, _ in parts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+
+    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of any pieces, and how many each has."""
+        # Most are encoded as one text, which takes half the time.  The mark parts pieces that begin
+        # with white space and end with something else.
+        joined = np.array([p[0] in " \t\n\v\f\r" and not p[-1].isspace() and MARK[-1] not in p for p in pieces], bool)
+        (ids,) = self._encode(["".join(pieces[i] + MARK for i in np.flatnonzero(joined))])
         ends = np.flatnonzero(ids == self.mark[-1]) + 1
-        apart = self._encode(pieces[together:])
-        sizes = np.concatenate([np.diff(ends, prepend=0) - len(self.mark), np.fromiter(map(len, apart), np.int64, len(apart))])
-        begins = np.concatenate([ends - np.diff(ends, prepend=0), len(ids) + np.cumsum(sizes[together:]) - sizes[together:]])
-        begins += len(self.ids)
-        self.ids = np.concatenate([self.ids, ids, *apart])
+        apart = self._encode([pieces[i] for i in np.flatnonzero(~joined)])
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[joined] = np.diff(ends, prepend=0) - len(self.mark)
+        sizes[~joined] = [len(x) for x in apart]
+        kept = np.ones(len(ids), bool)
+        for i in range(len(self.mark)):
+            kept[ends - 1 - i] = False
+        order = np.argsort(~joined, kind="stable")
+        begins = np.zeros(len(pieces), np.int64)
+        begins[order] = np.cumsum(sizes[order]) - sizes[order]
+        ids = np.concatenate([ids[kept], *apart])
+        return ids[ragged(begins, sizes)], sizes
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces and remember their ids."""
+        plain = np.array([self.ask_model and p[0] == " " and p[1:].isalpha() for p in pieces], bool)
+        order = np.argsort(~plain, kind="stable")
+        hashes, pieces, words = hashes[order], [pieces[i] for i in order], int(plain.sum())
+        found = []
+        for begin, end, ask in ((0, words, self._word_ids), (words, len(pieces), self._piece_ids)):
+            for i in range(begin, end, LEARNED_PIECES):
+                some = pieces[i : min(i + LEARNED_PIECES, end)]
+                found.append(ask(some) or self._piece_ids(some))
+        ids, sizes = map(np.concatenate, zip(*found))
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, ids])
         order = np.argsort(hashes)
-        hashes, begins, sizes = hashes[order], begins[order], sizes[order]
+        hashes = hashes[order]
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
-        self.begins, self.sizes = np.insert(self.begins, at, begins), np.insert(self.sizes, at, sizes)
+        self.begins, self.sizes = np.insert(self.begins, at, begins[order]), np.insert(self.sizes, at, sizes[order])
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts with `end_id` after each, and where each text's ids begin and end."""
@@ -106,17 +147,14 @@ class PieceEncoder:
         if new.any():
             data = texts.data.tobytes()
             spans = zip(pieces.starts[first[new]], pieces.ends[first[new]])
-            learn = [data[a:b].decode("utf-8", "replace") for a, b in spans]
-            for i in range(0, len(learn), LEARNED_PIECES):
-                self._learn(hashes[new][i : i + LEARNED_PIECES], learn[i : i + LEARNED_PIECES])
+            self._learn(hashes[new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
             at = np.searchsorted(self.hashes, hashes)
         begins, sizes = self.begins[at][each], self.sizes[at][each]
         totals = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.repeat(begins - totals[:-1], sizes) + np.arange(totals[-1])
         bounds = totals[pieces.bounds]
         ends = bounds + np.arange(len(bounds))
         ids = np.full(ends[-1], end_id, np.int32)
-        ids[np.arange(totals[-1]) + text_index(bounds)] = self.ids[source]
+        ids[np.arange(totals[-1]) + text_index(bounds)] = self.ids[ragged(begins, sizes)]
         return ids, ends
 
 

@@ -79,3 +79,21 @@ def test_new_pieces_are_encoded_few_at_a_time(monkeypatch):
     ids, bounds = encoder.encode(texts_of(pa.array(TEXTS)), packing.END_ID)
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == _expected(packing.TOKENIZER_FILE, packing.END_ID)
     assert max(marks) <= 7
+
+
+@pytest.mark.parametrize("module", [packing, token_files])
+def test_only_the_model_is_asked_for_words_that_the_tokenizer_keeps_whole(monkeypatch, module):
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], module.TOKENIZER_FILE))
+    encode, whole = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: whole.extend(texts) or encode(texts))
+
+    def ids(text: str) -> list[int]:
+        whole.clear()
+        found, _ = encoder.encode(texts_of(pa.array([text])), module.END_ID)
+        return found.tolist()
+
+    expected = lambda text: encoder.tokenizer.encode(text, add_special_tokens=False).ids + [module.END_ID]
+    plain = " Plain WORDS éléphant größer слово 日本語"
+    assert ids(plain) == expected(plain) and not any("lain" in x for x in whole)
+    split = " İstanbul other words"  # in small letters, the first has a sign after its i
+    assert ids(split) == expected(split)

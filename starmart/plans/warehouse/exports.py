@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.warehouse.dimensions import build_dimensions
 from starmart.plans.warehouse.fact import fact_incident
@@ -26,13 +27,22 @@ def read_exports(spark: SparkSession, export_dir: str, keep: tuple[str, ...] = (
     return Sources(**tables)
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two DataFrames hold the same multiset of rows (NULLs equal).
+def compare_rows(a: DataFrame, b: DataFrame) -> tuple[int, bool]:
+    """How many rows ``a`` has, and whether ``b`` holds the same multiset of rows (NULLs equal).
 
-    Columns are matched by name.
+    Columns are matched by name.  Each side is read and shuffled once.
     """
-    b = b.select(*a.columns)
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    columns = [F.col(f"`{c}`") for c in a.columns]
+    one, none = F.lit(1), F.lit(0)
+    both = a.select(*columns, one.alias("_in_a"), none.alias("_in_b")).union(b.select(*columns, none, one))
+    counts = both.groupBy(*columns).agg(F.sum("_in_a").alias("_in_a"), F.sum("_in_b").alias("_in_b"))
+    rows, different = counts.agg(F.sum("_in_a"), F.count_if(F.col("_in_a") != F.col("_in_b"))).first()
+    return rows or 0, different == 0
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two DataFrames hold the same multiset of rows; see ``compare_rows``."""
+    return compare_rows(a, b)[1]
 
 
 def export_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
@@ -47,7 +57,7 @@ def export_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
         path = os.path.join(root, name)
         write_csv(df, path)
         back = read_csv(spark, path, df.schema)
-        results.append((name, df.count(), same_rows(df, back)))
+        results.append((name, *compare_rows(df, back)))
     return spark.createDataFrame(results, "table_name string, rows bigint, round_trip boolean")
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starmart.plans.warehouse import exports
 from starmart.sources import read_csv, write_csv
 
 SCHEMA = StructType([StructField("id", LongType()), StructField("note", StringType()), StructField("other", StringType())])
@@ -64,3 +65,24 @@ def test_a_file_without_line_breaks_in_fields_and_an_empty_one(spark, scratch_di
         path = os.path.join(scratch_dir, name)
         write_csv(spark.createDataFrame(some, SCHEMA), path, files=1)
         assert sorted(map(tuple, read_csv(spark, path, SCHEMA).collect())) == some
+
+
+def test_exported_tables_are_read_once_to_compare_them(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(10).mapInArrow(counted, "id bigint")
+    assert [tuple(r) for r in exports.export_tables({"ids": table}, scratch_dir).collect()] == [("ids", 10, True)]
+    assert read.value == 20  # once to write them, once to compare them
+
+
+def test_comparing_rows_counts_copies_and_nulls(spark):
+    rows = lambda *ids: spark.createDataFrame([(i, None) for i in ids], "id int, text string")
+    assert exports.compare_rows(rows(1, 1, 2), rows(2, 1, 1).select("text", "id")) == (3, True)
+    assert exports.compare_rows(rows(1, 1, 2), rows(1, 2, 2)) == (3, False)
+    assert exports.compare_rows(rows(), rows()) == (0, True)
+    assert exports.compare_rows(rows(), rows(1)) == (0, False)

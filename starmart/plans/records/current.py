@@ -9,6 +9,8 @@ the latest arrival (``ingested_at``), then to the greater update text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +81,12 @@ def crime_version_history(spark: SparkSession, source_dir: str, database: str =
     return write_table(history, "crime_version_history", database)
 
 
-def merge_crimes(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of crime rows into a current-records table."""
-    return upsert_latest(current, current_crimes(batch), "crime_id", version_order)
+def merge_crimes(current: DataFrame, latest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Upsert the current versions of a batch (see `current_crimes`) into a current-records table.
+
+    For ``within``, see `upsert_latest`.
+    """
+    return upsert_latest(current, latest, "crime_id", version_order, within)
 
 
 CURRENT = "crimes_current"
@@ -99,7 +104,7 @@ def merge_into_store(store: TableStore, batch: DataFrame) -> DataFrame:
     if table is None:
         table = store.write(CURRENT, latest, "crime_id")
     else:
-        table = store.rewrite(CURRENT, table, latest, lambda rows: merge_crimes(rows, latest))
+        table = store.merge(CURRENT, table, latest, lambda stored, new: merge_crimes(stored, new, ["part", "piece"]))
     store.commit({CURRENT: table})
     store.forget()
     return store.read(table)

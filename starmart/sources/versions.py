@@ -34,6 +34,9 @@ _MADE: set[str] = set()
 PART_BYTES = 256 * 1024 * 1024
 LEAST_PARTS = 16
 
+#: Stored bytes of the pieces that a part is merged in, so that no task has to hold a whole part.
+PIECE_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -105,9 +108,13 @@ class TableStore:
             parts = max(LEAST_PARTS, estimated_bytes(df) // PART_BYTES)
         # Rebalancing splits a part that one key fills, so no task writes it alone.
         df.withColumn("part", part_of(key, parts)).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        files, root = file_system(self.spark, path)
+        return StoredTable(schema, self._parts_in(folder), key, parts)
+
+    def _parts_in(self, folder: str) -> dict[int, str]:
+        """The parts that were written to a folder, each with its own folder there."""
+        files, root = file_system(self.spark, os.path.join(self.root, folder))
         found = [status.getPath().getName() for status in files.listStatus(root) if status.isDirectory()]
-        return StoredTable(schema, {int(part.removeprefix("part=")): f"{folder}/{part}" for part in found if "=" in part}, key, parts)
+        return {int(part.removeprefix("part=")): f"{folder}/{part}" for part in found if "=" in part}
 
     def append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
         """Store more rows of a table without a key, beside those it has."""
@@ -129,6 +136,24 @@ class TableStore:
         kept = {part: folder for part, folder in table.folders.items() if part not in touched}
         return StoredTable(table.schema, kept | fresh.folders, table.key, table.parts)
 
+    def merge(self, name: str, table: StoredTable, rows: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> StoredTable:
+        """Store `rows` merged into the parts that can hold any of their keys; all other parts stay as they are.
+
+        `change` gets the stored rows of these parts and `rows`, both with the
+        columns `part` and `piece`, which follow from the key.  It must shuffle by
+        these two and keep them, so that merging and storing share one shuffle.
+        """
+        touched = self.parts_with(table, rows)
+        stored = self.read(table, touched)
+        pieces = 1 + (estimated_bytes(stored) + estimated_bytes(rows)) // max(1, len(touched)) // PIECE_BYTES
+        place = {"part": part_of(table.key, table.parts), "piece": F.pmod(F.hash(table.key), F.lit(pieces))}
+        folder = f"{name}/{uuid.uuid4().hex}"
+        _MADE.add(os.path.join(self.root, folder))
+        merged = change(stored.withColumns(place), rows.withColumns(place)).drop("piece")
+        merged.write.partitionBy("part").parquet(os.path.join(self.root, folder))
+        kept = {part: old for part, old in table.folders.items() if part not in touched}
+        return StoredTable(table.schema, kept | self._parts_in(folder), table.key, table.parts)
+
     def commit(self, tables: dict[str, StoredTable], after: int | None = None) -> int:
         """Make these tables the next version, for every reader at once, and return its number.
 

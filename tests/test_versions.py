@@ -10,7 +10,8 @@ import textwrap
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.records.current import current_crimes, merge_into_store
+from starmart.operators.versions import upsert_latest
+from starmart.plans.records.current import current_crimes, merge_crimes, merge_into_store
 from starmart.plans.warehouse.exports import same_rows
 from starmart.sources import read_source
 from starmart.sources.versions import TableStore, part_of
@@ -86,3 +87,36 @@ def test_merging_records_again_or_out_of_order_changes_nothing(spark, scratch_di
     for part in (thirds[2], thirds[0], thirds[1], thirds[0]):
         merged = merge_into_store(store, part)
     assert same_rows(merged, current_crimes(crimes))
+
+
+def test_merging_rewrites_only_the_parts_of_its_keys(spark, scratch_dir):
+    store = _store(spark, scratch_dir)
+    before = store.stored()["numbers"]
+    new = spark.createDataFrame([(5, 0), (6, 100), (None, 1)], "id bigint, twice bigint")
+
+    def greatest(stored, rows):
+        return upsert_latest(stored, rows, "id", lambda df: F.col("twice"), ["part", "piece"])
+
+    for _ in range(2):  # merging the rows again changes nothing
+        now = store.merge("numbers", store.stored()["numbers"], new, greatest)
+        store.commit({"numbers": now})
+        rows = {r.id: r.twice for r in store.tables()["numbers"].collect()}
+        assert rows == {i: 2 * i for i in range(100)} | {6: 100, None: 1}
+    touched = {r[0] for r in new.select(part_of("id", 8)).collect()}
+    assert {p for p in range(8) if before.folders.get(p) != now.folders.get(p)} == touched
+    assert store.tables()["numbers"].columns == ["id", "twice"]
+
+
+def test_current_records_are_merged_and_stored_with_one_shuffle(spark, scratch_dir, monkeypatch):
+    crimes = current_crimes(read_source(spark, sf_dir("0.001"), "crimes"))
+    store, plans = TableStore(spark, os.path.join(scratch_dir, "records")), []
+
+    def planned(*args):
+        merged = merge_crimes(*args)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    monkeypatch.setattr("starmart.plans.records.current.merge_crimes", planned)
+    merge_into_store(store, crimes.where("crime_id % 2 = 0"))
+    merge_into_store(store, crimes)
+    assert [plan.count("Exchange") for plan in plans] == [1]

Yearbook (yearbook_totals): count cases from ordered rows instead of copies

Symptom: with little memory, the totals spilled several times their input to disk.
Evidence: finding distinct cases for eight ways to split made many copies of each row and held them in hash tables. Over 950,000 reports with a heap of 1 GB for six tasks, this spilled 198 MB of the 241 MB that the whole job spilled.
Fix: the rows of each case are sorted in three orders, which tell the row that counts for its case in each total. Only the small totals are then held and shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1527 -> 1099 s, shuffle 5.22 -> 4.05 GB, spill 1.32 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 1242 -> 1242 MB; at 6 GB of input CPU 6950 -> 3965 s, shuffle 30.25 -> 24.29 GB, spill 7.70 -> 2.30 GB, read 10.68 -> 10.68 GB, longest task 161 -> 26 s, peak JVM execution memory of a task 2240 -> 1174 MB; with hot keys, at 1 GB of input CPU 1482 -> 1075 s, shuffle 5.55 -> 4.39 GB, spill 0.81 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 1242 -> 1242 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import broadcast_if_small, count_distinct_by, expand_dimension
@@ -237,14 +237,41 @@ def yearbook_totals(spark: SparkSession, source_dir: str, database: str = DEFAUL
     for name, key, attribute in (("date", "date_key", "year"), ("location", "location_key", "district"), ("offense", "offense_key", "primary_type")):
         dim = getattr(dims, name).select(key, attribute)
         rows = rows.join(broadcast_if_small(dim), key, "left")
-    split = ("year", "district", "primary_type")
+    return case_totals(rows, {"year": "by_year", "district": "by_district", "primary_type": "by_type"})
+
+
+def case_totals(rows: DataFrame, split: dict[str, str]) -> DataFrame:
+    """Distinct cases and arrested cases for all eight ways to split them by some of three attributes.
+
+    `rows` has case_number, _arrest and the attributes.  `split` gives, for each
+    attribute, the name of the column that tells whether it splits a row's total.
+
+    A case counts once in a total: with the first of its rows that belong there.
+    The rows of each case are put in three orders, which give the first ones for
+    every way to split.  So no task holds copies of the rows to find distinct cases.
+    """
     by_case = rows.groupBy("case_number", *split).agg(F.bool_or("_arrest").alias("_arrested"))
-    totals = by_case.cube(*split).agg(
-        *[(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(split, ("year", "district", "type"))],
-        F.count_distinct("case_number").alias("cases"),
-        F.count_distinct(F.when(F.col("_arrested"), F.col("case_number"))).alias("arrested_cases"),
-    )
-    return totals.select("by_year", "by_district", "by_type", *split, "cases", "arrested_cases")
+    a, b, c = split
+    counts = {(a, b, c): (F.lit(True), F.col("_arrested"))}
+    # By case alone first, so one shuffle serves all.  Each order starts with the last attribute of
+    # the one before: the optimizer then leaves the ways in this sequence, and sorts only three times.
+    for order, lengths in (((a, b, c), (0, 1, 2)), ((c, a, b), (1, 2)), ((b, c, a), (1, 2))):
+        for n in lengths:
+            way, name = order[:n], "_".join(order[:n])
+            same_total = Window.partitionBy("case_number", *way).orderBy(*order[n:])
+            whole = same_total.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            by_case = by_case.withColumns({f"_first_{name}": F.row_number().over(same_total) == 1, f"_any_{name}": F.max("_arrested").over(whole)})
+            counts[way] = (F.col(f"_first_{name}"), F.col(f"_any_{name}"))
+
+    def entry(way: tuple[str, ...]) -> Column:
+        """What a row gives to the total of its values."""
+        flags = [F.lit(name in way).alias(flag) for name, flag in split.items()]
+        values = [F.when(F.lit(name in way), F.col(name)).alias(name) for name in split]
+        first, arrested = counts[way]
+        return F.struct(*flags, *values, first.alias("_first"), arrested.alias("_arrested"))
+
+    entries = by_case.select(F.inline(F.array(*[entry(way) for way in counts]))).where("_first")
+    return entries.groupBy(*split.values(), *split).agg(F.count("*").alias("cases"), F.count_if("_arrested").alias("arrested_cases"))
 
 
 def fact_rows_per_case(spark: SparkSession, source_dir: str) -> DataFrame:

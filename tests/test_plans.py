@@ -4,10 +4,14 @@ into a single partition."""
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
+from collections import defaultdict
 
 from starmart.plans.spatial.geo import _located_current
 from starmart.plans.quality.checks import case_conflicts
+from starmart.plans.reports.star_reports import case_totals
 from starmart.plans.warehouse import fact
 from starmart.plans.warehouse.dimensions import build_dimensions, location_tuples
 from starmart.operators.grid import pairs_within
@@ -66,3 +70,23 @@ def test_conflicts_are_counted_only_in_cases_with_several_records(spark):
     assert [tuple(r) for r in found.collect()] == [("B", 2, 1, 2, 1)]
     plan = _physical(found)
     assert plan.index("Expand") < plan.index("LeftSemi")
+
+
+def test_case_totals_count_a_case_once_in_each_total(spark):
+    rng = random.Random(3)
+    values = ([None, 2001, 2002], [None, 1, 2, 3], [None, "THEFT", "theft"])
+    rows = [(f"C{rng.randrange(60)}", rng.random() < 0.2, *map(rng.choice, values)) for _ in range(300)]
+    split = {"year": "by_year", "district": "by_district", "primary_type": "by_type"}
+    df = spark.createDataFrame(rows, "case_number string, _arrest boolean, year int, district int, primary_type string")
+    cases, arrested = defaultdict(set), defaultdict(set)
+    for case, arrest, *attributes in rows:
+        for way in itertools.product([True, False], repeat=3):
+            total = (*way, *(value if used else None for value, used in zip(attributes, way)))
+            cases[total].add(case)
+            if arrest:
+                arrested[total].add(case)
+    totals = case_totals(df, split)
+    assert sorted(map(tuple, totals.collect()), key=repr) == sorted(((*k, len(v), len(arrested[k])) for k, v in cases.items()), key=repr)
+    plan = _physical(case_totals(df, split))
+    assert "Expand" not in plan and plan.count(" Sort [") == 3 and plan.count("Exchange hashpartitioning") == 3
+    assert case_totals(df.limit(0), split).count() == 0

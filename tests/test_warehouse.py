@@ -11,8 +11,11 @@ from starmart.plans.quality.checks import source_profile
 from starmart.plans.records.current import tag_rows_unique_id
 from starmart.plans.warehouse import exports, loads
 from starmart.plans.warehouse.fact import KEY_COLUMNS
-from starmart.sources import read_source
+from starmart.plans.warehouse.stored import store_star, warehouse_store
+from starmart.sources import CSV_HEADERS, load_sources, read_source, write_csv
 from starmart.sources.schemas import SOURCE_SCHEMAS
+from starmart.sources.storage import materialize
+from starmart.sources.versions import TableStore
 from tests.conftest import data_root, sf_dir
 
 ODD = os.path.join(data_root(), "odd")
@@ -88,3 +91,22 @@ def test_source_profile_matches_pandas(spark):
         for c in schema.fieldNames():
             want = (len(pdf), int(pdf[c].isna().sum()), int(pdf[c].dropna().nunique()))
             assert got[(name, c)] == want, (name, c)
+
+
+def test_exports_are_parsed_only_for_what_the_star_needs(spark, scratch_dir, monkeypatch):
+    root, parsed = os.path.join(scratch_dir, "exports"), {}
+    src = load_sources(spark, sf_dir("0.001"))
+    for name, headers in CSV_HEADERS.items():
+        write_csv(getattr(src, name), os.path.join(root, name), headers=headers)
+
+    def recorded(df, *parts):
+        parsed[parts[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, *parts)
+
+    monkeypatch.setattr(loads, "materialize", recorded)
+    loads.warehouse_from_exports(spark, root, "wh_exports")
+    assert "Case Number" in parsed["crimes"] and "Updated On" not in parsed["crimes"]
+    whole = TableStore(spark, os.path.join(scratch_dir, "whole"))
+    store_star(whole, exports.read_exports(spark, root))
+    for name, table in warehouse_store(spark, "wh_exports").tables().items():
+        assert exports.same_rows(table, whole.tables()[name]), name
